@@ -51,7 +51,8 @@ def person_dimension_rows(persons: DataFrame, assets: DataFrame) -> DataFrame:
 
     The current row is the one with the latest ``updated_at``; among rows of
     that time that differ, the smallest document (null last), then the smallest
-    city (null last).  The choice is one ``min`` over an ordering struct, a
+    city (null last); remaining ties go to the smallest document type, segment
+    and income, nulls last.  The choice is one ``min`` over an ordering struct, a
     decomposable aggregate, so a person with very many versions is reduced on
     the map side.  Assets of person numbers absent from ``persons`` drop out in
     the left join.
@@ -69,8 +70,11 @@ def person_dimension_rows(persons: DataFrame, assets: DataFrame) -> DataFrame:
                     F.col("document_id"),
                     F.col("city").isNull().alias("city_missing"),
                     F.col("city"),
+                    F.col("document_type").isNull().alias("type_missing"),
                     F.col("document_type"),
+                    F.col("segment").isNull().alias("segment_missing"),
                     F.col("segment"),
+                    F.col("monthly_income").isNull().alias("income_missing"),
                     F.col("monthly_income"),
                 )
             ).alias("p")
@@ -261,7 +265,7 @@ WITH ranked AS (
   SELECT *, ROW_NUMBER() OVER (
     PARTITION BY person_id
     ORDER BY updated_at DESC, document_id ASC NULLS LAST, city ASC NULLS LAST,
-             document_type, segment, monthly_income) AS rn
+             document_type NULLS LAST, segment NULLS LAST, monthly_income NULLS LAST) AS rn
   FROM persons WHERE person_id IS NOT NULL),
 assets AS (
   SELECT person_id, COALESCE(SUM(asset_value), 0) AS asset_total, COUNT(asset_value) AS asset_count

@@ -439,7 +439,7 @@ pd AS (
   SELECT person_id, monthly_income FROM (
     SELECT person_id, monthly_income, ROW_NUMBER() OVER (
       PARTITION BY person_id ORDER BY updated_at DESC, document_id NULLS LAST, city NULLS LAST,
-               document_type, segment, monthly_income) AS rn
+               document_type NULLS LAST, segment NULLS LAST, monthly_income NULLS LAST) AS rn
     FROM persons WHERE person_id IS NOT NULL) WHERE rn = 1),
 assets AS (
   SELECT person_id, COALESCE(SUM(asset_value), 0) AS asset_total FROM declared_assets
@@ -658,7 +658,7 @@ CREDIT_SCORE_SUMMARY_SQL = (
     "      WHERE balance_date = DATE '2024-03-31'), "
     "seg AS (SELECT person_id, segment FROM (SELECT person_id, segment, ROW_NUMBER() OVER ("
     "  PARTITION BY person_id ORDER BY updated_at DESC, document_id NULLS LAST, city NULLS LAST,"
-    "  document_type, segment, monthly_income) AS rn FROM persons WHERE person_id IS NOT NULL) WHERE rn = 1) "
+    "  document_type NULLS LAST, segment NULLS LAST, monthly_income NULLS LAST) AS rn FROM persons WHERE person_id IS NOT NULL) WHERE rn = 1) "
     "SELECT seg.segment, s.pure_predictions, COUNT(*) AS accounts, AVG(s.probabilities_one) AS mean_probability_one, "
     "SUM(b.principal_balance) AS balance_total "
     "FROM s LEFT JOIN b USING (account_id) LEFT JOIN seg ON seg.person_id = b.person_id "

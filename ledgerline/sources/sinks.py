@@ -18,21 +18,31 @@ from pyspark.sql.types import StructType
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("append")
+    writer = rebalanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution merge small outputs into
+    few files per partition and split a very large partition value into
+    several tasks, instead of one file per task and partition.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite exactly the partitions that ``df`` holds rows for; others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite the whole table at ``path``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
