@@ -20,12 +20,43 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def _compatible(found, wanted) -> bool:
-    if found == wanted:
+def _compatible(found: str, wanted) -> bool:
+    if found == wanted.simpleString():
         return True
     # A zone-less timestamp may be stored with either flag by different writers.
-    timestamps = (TimestampType, TimestampNTZType)
-    return isinstance(found, timestamps) and isinstance(wanted, timestamps)
+    return found in ("timestamp", "timestamp_ntz") and isinstance(wanted, (TimestampType, TimestampNTZType))
+
+
+_ARROW_TO_SPARK = {
+    "int8": "tinyint", "int16": "smallint", "int32": "int", "int64": "bigint", "float": "float",
+    "double": "double", "bool": "boolean", "string": "string", "large_string": "string",
+    "binary": "binary", "large_binary": "binary", "date32[day]": "date",
+}
+
+
+def _arrow_type_name(t) -> str:
+    text = str(t)
+    if text.startswith("decimal"):
+        return f"decimal({t.precision},{t.scale})"
+    if text.startswith("timestamp"):
+        return "timestamp" if getattr(t, "tz", None) else "timestamp_ntz"
+    return _ARROW_TO_SPARK.get(text, text)
+
+
+def _stored_types(spark: SparkSession, path: str) -> dict[str, str]:
+    """Column types as stored, from the Parquet footer read on the driver.
+
+    The footer is read with Arrow, which needs no Spark job; where Arrow cannot
+    open the path, Spark's own schema inference is used.
+    """
+    try:
+        import pyarrow.dataset as ds
+
+        arrow = ds.dataset(path, format="parquet", partitioning="hive").schema
+        return {f.name: _arrow_type_name(f.type) for f in arrow}
+    except Exception:
+        stored = spark.read.parquet(path).schema
+        return {f.name: f.dataType.simpleString() for f in stored.fields}
 
 
 def check_columns(spark: SparkSession, path: str, name: str, schema: StructType,
@@ -35,17 +66,16 @@ def check_columns(spark: SparkSession, path: str, name: str, schema: StructType,
     Only the file footer is read; no data is scanned.
     """
     try:
-        stored = spark.read.parquet(path).schema
+        found = _stored_types(spark, path)
     except Exception as exc:  # the path does not exist or is not Parquet
         raise MissingInputError(f"input table {name!r} cannot be read at {path}: {exc}") from exc
-    found = {f.name: f.dataType for f in stored.fields}
     wanted = {f.name: f.dataType for f in schema.fields}
     for column in (required if required is not None else wanted):
         if column not in found:
             raise MissingInputError(f"input table {name!r} lacks required column {column!r}")
         if not _compatible(found[column], wanted[column]):
             raise MissingInputError(
-                f"input table {name!r} column {column!r} is {found[column].simpleString()}, "
+                f"input table {name!r} column {column!r} is {found[column]}, "
                 f"expected {wanted[column].simpleString()}"
             )
 

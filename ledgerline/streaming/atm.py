@@ -110,8 +110,16 @@ def valid_records(records: DataFrame, strict: bool = False) -> DataFrame:
                           cols["text"].alias("text"), cols["valid"].alias("valid")).where("valid").drop("valid")
 
 
-def _text_field(parsed: Column, name: str) -> Column:
-    field = F.try_variant_get(parsed, f"$.{name}", "variant")
+#: Fields of a status message, each read as a ``VARIANT`` so its JSON type can be checked.
+MESSAGE_FIELDS: tuple[str, ...] = ("msg_id", "atm_id", "status", "event_time", "cash_level", "site")
+
+#: Strict JSON: no single quotes, no NaN or Infinity (leading zeros, trailing
+#: commas and unquoted names are refused by default).
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _text(field: Column) -> Column:
+    """The field's text when it is a JSON string, else null."""
     return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
 
 
@@ -123,19 +131,21 @@ def messages(records: DataFrame) -> DataFrame:
 def parse_messages(decoded_rows: DataFrame) -> DataFrame:
     """Status messages: valid records whose text is a JSON object with text atm_id, status, event_time.
 
-    ``event_time`` is ISO-8601 UTC text; ``cash_level`` a number or null.
-    Other records are not messages and drop out.
+    The text is parsed once into a struct of ``VARIANT`` fields; a field counts
+    only when its JSON type is right.  ``event_time`` is ISO-8601 UTC text and
+    ``cash_level`` a number or null.  Other records are not messages and drop
+    out.
     """
-    parsed = F.try_parse_json(F.col("text"))
-    decoded = decoded_rows.withColumn("__v", parsed)
-    fields = decoded.select(
+    schema = ", ".join(f"{n} variant" for n in MESSAGE_FIELDS)
+    parsed = decoded_rows.withColumn("__m", F.from_json(F.col("text"), schema, STRICT_JSON))
+    fields = parsed.select(
         "topic", "partition", "offset", "timestamp",
-        _text_field(F.col("__v"), "msg_id").alias("msg_id"),
-        _text_field(F.col("__v"), "atm_id").alias("atm_id"),
-        _text_field(F.col("__v"), "status").alias("status"),
-        _text_field(F.col("__v"), "event_time").alias("event_time_text"),
-        F.try_variant_get(F.col("__v"), "$.cash_level", "double").alias("cash_level"),
-        _text_field(F.col("__v"), "site").alias("site"),
+        _text(F.col("__m.msg_id")).alias("msg_id"),
+        _text(F.col("__m.atm_id")).alias("atm_id"),
+        _text(F.col("__m.status")).alias("status"),
+        _text(F.col("__m.event_time")).alias("event_time_text"),
+        F.try_variant_get(F.col("__m.cash_level"), "$", "double").alias("cash_level"),
+        _text(F.col("__m.site")).alias("site"),
     ).withColumn("event_time", F.col("event_time_text").try_cast("timestamp"))
     return fields.where(F.col("atm_id").isNotNull() & F.col("status").isNotNull()
                         & F.col("event_time").isNotNull()).drop("event_time_text")

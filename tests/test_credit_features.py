@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import LOOKBACK_NAMES, month_start, window_bounds
 from ledgerline.operators.measures import Measure, multi_window_measures, window_measure
 from ledgerline.plans import credit_features as cf
+from ledgerline.plans import credit_scoring
+from ledgerline.sources.schemas import SCHEMAS
+from ledgerline.sources.tables import MissingInputError, check_columns, read_table
 
 from .helpers import assert_same_rows, duck
 
@@ -91,3 +95,22 @@ def test_days_late_last_quarter_matches_sql(spark, sf_dir):
 def test_feature_queries_match_sql(spark, sf_dir, name):
     sql = getattr(cf, name.upper() + "_SQL")
     assert_same_rows(getattr(cf, name)(spark, sf_dir), duck(sf_dir), sql)
+
+
+def test_missing_table_or_column_fails_before_work(spark, sf_dir, work_dir):
+    with pytest.raises(MissingInputError):
+        read_table(spark, work_dir, "persons")
+    broken = os.path.join(work_dir, "tables")
+    os.makedirs(broken)
+    for name in ["persons", "declared_assets", "deposit_movements", "bureau_reports", "installments",
+                 "repayments", "category_moves"]:
+        os.symlink(os.path.join(sf_dir, f"{name}.parquet"), os.path.join(broken, f"{name}.parquet"))
+    spark.read.parquet(os.path.join(sf_dir, "loan_balances.parquet")).drop("days_past_due").write.parquet(
+        os.path.join(broken, "loan_balances.parquet"))
+    with pytest.raises(MissingInputError, match="days_past_due"):
+        credit_scoring.credit_risk_scoring(spark, broken)
+    retyped = os.path.join(work_dir, "persons_retyped.parquet")
+    spark.read.parquet(os.path.join(sf_dir, "persons.parquet")).withColumn(
+        "person_id", F.col("person_id").cast("string")).write.parquet(retyped)
+    with pytest.raises(MissingInputError, match="person_id"):
+        check_columns(spark, retyped, "persons", SCHEMAS["persons"])
