@@ -5,7 +5,8 @@ the same measures over several windows in a single scan and a single
 ``groupBy``, with one conditional aggregate per window and measure.  All
 aggregates used here are decomposable (or rewritten by Spark into decomposable
 steps), so a key that holds a large share of the rows is pre-aggregated on the
-map side before the shuffle.
+map side before the shuffle.  Exact medians are found by rank over
+range-partitioned values (``operators.quantiles``) and joined on the key.
 
 Semantics kept from the pandas original:
 
@@ -24,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.quantiles import exact_median
+
 AggFunc = str | Callable[[Column], Column]
 
 #: Aggregate names accepted in a measure spec (pandas names).
@@ -61,7 +64,7 @@ def _aggregate(m: Measure, value: Column, in_window: Column) -> Column:
     if func == "max":
         return F.max(value)
     if func == "median":
-        return F.median(value)
+        raise ValueError("median is computed by rank in multi_window_measures")
     if func == "count":
         return F.count(value)
     if func == "size":
@@ -124,13 +127,32 @@ def multi_window_measures(
     if len(windows) > 1 and not _nested(windows):
         base = base.where(any_window)
     aggs = []
+    medians = []
     for w, flag in flags.items():
         present = F.count_if(flag) > 0
         for m in measures:
+            name = name_pattern.format(measure=m.name, window=w)
+            if m.func == "median":
+                medians.append((name, w, m))
+                aggs.append(F.lit(None).cast("double").alias(name))
+                continue
             value = F.when(flag, F.col(m.column)) if m.column is not None else F.when(flag, F.lit(1))
             expr = _aggregate(m, value, flag)
-            aggs.append(F.when(present, expr).alias(name_pattern.format(measure=m.name, window=w)))
-    return base.groupBy(*keys).agg(*aggs)
+            aggs.append(F.when(present, expr).alias(name))
+    out = base.groupBy(*keys).agg(*aggs)
+    for name, w, m in medians:
+        # Exact medians by rank: a key holding many rows is never gathered in one task.
+        s, e = windows[w]
+        rows = base.where((date >= F.lit(s)) & (date <= F.lit(e)))
+        med = exact_median(rows, keys, m.column, out="__median")
+        out = out.drop(name).join(med, keys, "left").withColumnRenamed("__median", name)
+    if medians:
+        out = out.select(*keys, *[a for a in _output_names(windows, measures, name_pattern)])
+    return out
+
+
+def _output_names(windows, measures, name_pattern) -> list[str]:
+    return [name_pattern.format(measure=m.name, window=w) for w in windows for m in measures]
 
 
 def _nested(windows: Mapping[str, tuple[dt.date, dt.date]]) -> bool:

@@ -86,3 +86,24 @@ def test_approximations_within_bounds(spark, sf_dir):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_exact_median_matches_numpy_with_a_hot_group(spark):
+    import random
+
+    import numpy as np
+
+    from ledgerline.operators.quantiles import exact_median
+
+    rng = random.Random(7)
+    rows = [(1, float(rng.randint(0, 500))) for _ in range(3000)]  # one group holds most rows
+    rows += [(k, float(rng.randint(0, 50))) for k in range(2, 40) for _ in range(rng.randint(1, 6))]
+    rows += [(99, None), (98, 5.0), (98, None), (97, 1.0), (97, 3.0)]
+    df = spark.createDataFrame(rows, "k bigint, v double")
+    got = {r.k: r.median for r in exact_median(df, ["k"], "v", partitions=7).collect()}
+    want = {}
+    for k in {k for k, _ in rows}:
+        vals = [v for kk, v in rows if kk == k and v is not None]
+        if vals:
+            want[k] = float(np.median(vals))
+    assert got == want
