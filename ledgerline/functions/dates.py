@@ -83,3 +83,18 @@ def lookback_start(cutoff: Column, name: str) -> Column:
 def lookback_starts(cutoff: Column) -> list[Column]:
     """The six window starts of a cut-off date column, named lm, l60, lq, ls, ly and h."""
     return [lookback_start(cutoff, n).alias(n) for n in LOOKBACK_NAMES]
+
+
+def wall_clock(moment: dt.datetime | dt.date | str) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal of a local wall-clock time.
+
+    Built from ISO text, so neither the Python process's nor the session's
+    time zone can shift it.
+    """
+    if isinstance(moment, dt.datetime):
+        text = moment.isoformat(sep=" ")
+    elif isinstance(moment, dt.date):
+        text = f"{moment.isoformat()} 00:00:00"
+    else:
+        text = str(moment)
+    return F.lit(text).cast("timestamp_ntz")

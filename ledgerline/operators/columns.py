@@ -40,3 +40,20 @@ def label_catalogue(catalogue: DataFrame, label_set: str, json_col: str = "json"
     labels = parsed.select(F.try_element_at(F.get(F.col("c"), 0), F.lit(label_set)).alias("s"))
     return labels.select(F.explode("s.id2label").alias("class_id", "label")).select(
         F.col("class_id").cast("int").alias("class_id"), "label")
+
+
+def filter_date_range(df: DataFrame, date_col: str, start, end) -> DataFrame:
+    """Rows whose date lies in ``[start, end]``, both inclusive; missing dates drop out.
+
+    On a timestamp column a time later than midnight on ``end`` falls outside.
+    """
+    return df.where(F.col(date_col).between(F.lit(start), F.lit(end)))
+
+
+def zero_fill(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Replace missing values of numeric columns with 0; text and date columns stay as they are."""
+    numeric = {"tinyint", "smallint", "int", "bigint", "float", "double"}
+    targets = [f.name for f in df.schema.fields
+               if (columns is None or f.name in columns)
+               and (f.dataType.simpleString() in numeric or f.dataType.simpleString().startswith("decimal"))]
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in targets})

@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from ledgerline.functions.dates import as_date
+from ledgerline.functions.dates import as_date, wall_clock
 from ledgerline.functions.text import (
     canonical_text, normalize_text, normalize_words, split_words, transliterate_text,
 )
@@ -67,7 +67,7 @@ def _midnight(day: dt.date) -> dt.datetime:
 
 
 def _ntz(moment: dt.datetime):
-    return F.lit(moment).cast("timestamp_ntz")
+    return wall_clock(moment)
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import LOOKBACK_NAMES, as_date, lookback_starts, window_bounds
+from ledgerline.functions.dates import LOOKBACK_NAMES, as_date, lookback_starts, wall_clock, window_bounds
 from ledgerline.operators.measures import Measure, multi_window_measures
 from ledgerline.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def person_dimension_rows(persons: DataFrame, assets: DataFrame) -> DataFrame:
     the map side.  Assets of person numbers absent from ``persons`` drop out in
     the left join.
     """
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = wall_clock("1970-01-01 00:00:00")
     newest_first = -F.timestamp_diff("MICROSECOND", epoch, F.col("updated_at"))
     current = (
         persons.where(F.col("person_id").isNotNull())
@@ -176,9 +176,8 @@ def deposit_window_features_as_of(spark: SparkSession, tables_dir: str,
     A rerun months later gives the same rows, because late bookings after
     ``as_of`` are filtered out before the windows are formed.
     """
-    moment = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
     deposits = read_table(spark, tables_dir, "deposit_movements")
-    booked = deposits.where(F.col("booked_at") <= F.lit(moment).cast("timestamp_ntz"))
+    booked = deposits.where(F.col("booked_at") <= wall_clock(as_of))
     return deposit_features(booked, cutoff)
 
 

@@ -238,13 +238,26 @@ def _versioned_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The newest committed version of a view written by ``_versioned_writer``."""
+def read_latest_version(spark: SparkSession, path: str, schema: StructType,
+                        version: int | None = None) -> DataFrame:
+    """The newest committed version of a view written by ``_versioned_writer``.
+
+    ``version`` is the last batch id of the query that wrote it, when known;
+    otherwise the committed versions are listed.
+    """
     full = StructType(schema.fields + [StructField("version", LongType())])
-    versions = sinks.existing_partition_values(spark, path, "version", full)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return sinks.read_partitioned(spark, path, full, version=max(versions)).drop("version")
+    if version is None:
+        versions = sinks.existing_partition_values(spark, path, "version", full)
+        if not versions:
+            return spark.createDataFrame([], schema)
+        version = max(versions)
+    return sinks.read_partitioned(spark, path, full, version=version).drop("version")
+
+
+def last_batch_id(query: StreamingQuery) -> int | None:
+    """Batch id of the query's last micro-batch in this run, if it ran one."""
+    progress = query.lastProgress
+    return None if not progress else int(progress["batchId"])
 
 
 def run_view(view: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
@@ -408,8 +421,9 @@ def _view_job(spark: SparkSession, tables_dir: str, name: str,
     root = new_run_dir(spark, name)
     view = build(messages(file_stream(spark, tables_dir)))
     output = os.path.join(root, "view")
-    _await(run_view(view, output, os.path.join(root, "_checkpoint")))
-    return read_latest_version(spark, output, view.schema)
+    query = run_view(view, output, os.path.join(root, "_checkpoint"))
+    _await(query)
+    return read_latest_version(spark, output, view.schema, last_batch_id(query))
 
 
 def atm_latest_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

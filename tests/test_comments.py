@@ -200,3 +200,15 @@ def test_full_transliteration_is_ascii(spark, sf_dir):
         assert r.comment_clean.isascii()
     df = spark.createDataFrame([("Ωμέγα Straße привет",)], "t string")
     assert df.select(transliterate_text(F.col("t"))).first()[0] == "omega strasse privit"
+
+
+def test_day_bounds_do_not_depend_on_the_session_zone(spark):
+    day = dt.datetime(2024, 1, 2, 0, 0)
+    rows = _responses(spark, [(1, "a", day, 5, "a", day), (2, "b", dt.datetime(2024, 1, 3), 5, "a", day)])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["America/Lima", "Asia/Kolkata", "UTC"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r.RESPONSEID for r in cm.extract_day(rows, "2024-01-03").collect()] == [1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
