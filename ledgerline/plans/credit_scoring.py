@@ -29,7 +29,7 @@ from pyspark.sql.types import (
     DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
-from ledgerline.functions.dates import as_date, month_ends
+from ledgerline.functions.dates import as_date, month_end, month_ends, month_start
 from ledgerline.operators.joins import build_snapshot
 from ledgerline.operators.models import (
     CREDIT_MODEL_INPUTS, STANDIN_CREDIT_MODEL, LogisticModel, ModelFile, model_feature_names,
@@ -711,3 +711,51 @@ SELECT person_id, updated_at,
          AS monthly_income
 FROM persons
 """
+
+
+# ---------------------------------------------------------------- back-testing
+
+def credit_score_backtest(spark: SparkSession, tables_dir: str,
+                          cutoff: dt.date | str = dt.date(2023, 12, 31), horizon_months: int = 6,
+                          default_days: int = 90) -> DataFrame:
+    """How the scores of a cut-off held up: observed defaults per predicted class.
+
+    An account defaults when any of its month-end snapshots in the
+    ``horizon_months`` after the cut-off shows more than ``default_days`` days
+    past due.  Per predicted class: accounts scored, accounts observed in the
+    horizon, defaults, the default rate among observed accounts and the mean
+    predicted probability.  The outcome is one aggregate per account of the
+    later snapshots, joined to the scores on the account key.
+    """
+    cutoff = as_date(cutoff)
+    horizon_end = month_end(month_start(cutoff, -horizon_months))
+    scores = credit_risk_scoring(spark, tables_dir, cutoff)
+    later = read_table(spark, tables_dir, "loan_balances").where(
+        (F.col("balance_date") > F.lit(cutoff)) & (F.col("balance_date") <= F.lit(horizon_end)))
+    outcome = later.groupBy("account_id").agg(
+        F.max(F.coalesce(F.col("days_past_due"), F.lit(0))).alias("worst_days_past_due"))
+    joined = scores.join(outcome, "account_id", "left")
+    observed = F.col("worst_days_past_due").isNotNull()
+    defaulted = F.col("worst_days_past_due") > F.lit(default_days)
+    out = joined.groupBy("pure_predictions").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count_if(observed).alias("observed"),
+        F.count_if(defaulted).alias("defaults"),
+        F.avg("probabilities_one").alias("mean_probability_one"),
+    )
+    return out.withColumn(
+        "default_rate",
+        F.when(F.col("observed") > 0, F.col("defaults") / F.col("observed")).cast("double"),
+    ).select("pure_predictions", "accounts", "observed", "defaults", "default_rate", "mean_probability_one")
+
+
+CREDIT_SCORE_BACKTEST_SQL = (
+    "WITH s AS (" + CREDIT_SCORES_SQL_TEMPLATE.format(cutoff="2023-12-31") + "), "
+    "o AS (SELECT account_id, MAX(COALESCE(days_past_due, 0)) AS worst FROM loan_balances "
+    "      WHERE balance_date > DATE '2023-12-31' AND balance_date <= DATE '2024-06-30' GROUP BY account_id) "
+    "SELECT s.pure_predictions, COUNT(*) AS accounts, COUNT(o.worst) AS observed, "
+    "COUNT(*) FILTER (WHERE o.worst > 90) AS defaults, "
+    "CASE WHEN COUNT(o.worst) > 0 THEN (COUNT(*) FILTER (WHERE o.worst > 90)) / COUNT(o.worst) END AS default_rate, "
+    "AVG(s.probabilities_one) AS mean_probability_one "
+    "FROM s LEFT JOIN o USING (account_id) GROUP BY s.pure_predictions"
+)
