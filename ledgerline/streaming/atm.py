@@ -13,8 +13,11 @@ same columns.  Every job is a checkpointed Structured Streaming query:
   streaming aggregations.  Their state lives in the state store (RocksDB at
   scale) and is pre-aggregated per task before the shuffle, so a chatty ATM
   does not overload one task.  No watermark is set, because late messages
-  must never be dropped; each trigger publishes the complete view as a new
-  version folder, and readers take the newest committed version.
+  must never be dropped.  Views with a bounded number of keys (per ATM, per
+  window, per hour, per day and topic, per outage session) publish the
+  complete view per trigger as a new version folder; views keyed by message
+  id grow with the stream and append only the keys a trigger changed to a
+  change log, which readers reduce to the newest row per key.
 """
 
 from __future__ import annotations
@@ -58,9 +61,9 @@ def kafka_stream(spark: SparkSession, servers: str, topics: Iterable[str] = TOPI
 
 
 def file_stream(spark: SparkSession, tables_dir: str, name: str = "atm_messages",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files ``<name>.parquet`` of ``tables_dir`` with the record schema."""
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
+                max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
+    """Stream the Parquet files ``<name>.parquet`` (or ``pattern``) of ``tables_dir`` with the record schema."""
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", pattern or f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(tables_dir)
@@ -266,6 +269,29 @@ def run_view(view: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
             .foreachBatch(_versioned_writer(output)).trigger(availableNow=True).start())
 
 
+def run_changelog(view: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Run a streaming view whose keys grow without bound, writing only changed keys per trigger.
+
+    Each micro-batch appends the rows it updated as version ``batch_id`` (a
+    replay replaces its own version); ``read_changelog`` keeps, per key, the
+    row of the newest version.
+    """
+    return (view.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(_versioned_writer(output)).trigger(availableNow=True).start())
+
+
+def read_changelog(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """Current view from a change log: per key, the row of its newest version."""
+    full = StructType(schema.fields + [StructField("version", LongType())])
+    try:
+        log = spark.read.schema(full).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("version")).alias("__r"))
+    return latest.select(*keys, *[F.col(f"__r.{v}").alias(v) for v in values])
+
+
 def run_append(rows: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Append every row to a Parquet table; the file sink's log makes restarts exactly-once."""
     return (rows.writeStream.format("parquet").outputMode("append").option("path", output)
@@ -441,14 +467,23 @@ def atm_offline_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _view_job(spark, tables_dir, "atm_offline_sessions", offline_sessions_view)
 
 
+def _changelog_job(spark: SparkSession, tables_dir: str, name: str,
+                   build: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
+    root = new_run_dir(spark, name)
+    view = build(messages(file_stream(spark, tables_dir)))
+    output = os.path.join(root, "changes")
+    _await(run_changelog(view, output, os.path.join(root, "_checkpoint")))
+    return read_changelog(spark, output, view.schema, keys).select(*view.columns)
+
+
 def atm_low_cash_alerts(spark: SparkSession, tables_dir: str, threshold: float = 20000.0) -> DataFrame:
     """Alerts for messages reporting low cash, by status or by a cash level under ``threshold``."""
-    return _view_job(spark, tables_dir, "atm_low_cash", lambda m: low_cash_view(m, threshold))
+    return _changelog_job(spark, tables_dir, "atm_low_cash", lambda m: low_cash_view(m, threshold), ["msg_id"])
 
 
 def atm_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per message id from its first record, with the number of copies."""
-    return _view_job(spark, tables_dir, "atm_dedup", dedup_view)
+    return _changelog_job(spark, tables_dir, "atm_dedup", dedup_view, ["msg_id"])
 
 
 def atm_late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -183,3 +183,32 @@ def test_late_report_and_approx_active(spark, sf_dir, records):
     assert set(got) == set(exact)
     for hour, ids in exact.items():
         assert abs(got[hour] - len(ids)) <= 0.05 * len(ids)
+
+
+def test_changelog_follows_a_copy_that_arrives_later_but_happened_earlier(spark, work_dir):
+    # Made-up ATM records: message m1 is re-sent; the copy in the second file has the earlier broker time.
+    def record(offset, partition, ts, status="LOW_CASH"):
+        body = json.dumps({"msg_id": "m1", "atm_id": "ATM-1", "event_time": "2024-03-05T10:00:00.000Z",
+                           "status": status, "cash_level": 100.0})
+        return (b"ATM-1", body.encode(), "atm-status-01", partition, offset, ts)
+
+    folder = os.path.join(work_dir, "records")
+    late = dt.datetime(2024, 3, 5, 10, 30, tzinfo=UTC)
+    early = dt.datetime(2024, 3, 5, 10, 5, tzinfo=UTC)
+    spark.createDataFrame([record(5, 0, late)], atm.RECORD_SCHEMA).coalesce(1).write.parquet(
+        os.path.join(folder, "a"))
+    spark.createDataFrame([record(3, 1, early)], atm.RECORD_SCHEMA).coalesce(1).write.parquet(
+        os.path.join(folder, "b"))
+    os.makedirs(os.path.join(folder, "all"))
+    for i, sub in enumerate(["a", "b"]):
+        part = [f for f in os.listdir(os.path.join(folder, sub)) if f.endswith(".parquet")][0]
+        os.link(os.path.join(folder, sub, part), os.path.join(folder, "all", f"part-{i}.parquet"))
+    os.utime(os.path.join(folder, "all", "part-1.parquet"), (2e9, 2e9))
+    stream = atm.file_stream(spark, os.path.join(folder, "all"), max_files_per_trigger=1, pattern="part-*.parquet")
+    out = os.path.join(work_dir, "changes")
+    query = atm.run_changelog(atm.dedup_view(atm.messages(stream)), out, os.path.join(work_dir, "ck"))
+    atm._await(query)
+    rows = atm.read_changelog(spark, out, atm.dedup_view(atm.messages(stream)).schema, ["msg_id"]).collect()
+    assert [(r.msg_id, r.partition, r.offset, r.copies) for r in rows] == [("m1", 1, 3, 2)]
+    log = spark.read.parquet(out)
+    assert log.select("version").distinct().count() == 2
