@@ -187,7 +187,7 @@ def comment_scoring(spark: SparkSession, tables_dir: str,
 def run_scoring_backfill(spark: SparkSession, tables_dir: str, target: str,
                          first: dt.date | str, last: dt.date | str,
                          loader: Callable[[], object] = StandInLoader(),
-                         days_per_job: int = 31) -> DataFrame:
+                         days_per_job: int = 92) -> DataFrame:
     """Run the daily scoring for every run date from ``first`` to ``last``.
 
     Run dates whose partition is already published are skipped; the rest are
