@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def attach(fact: DataFrame, features: DataFrame, key: str, null_safe: bool = False) -> DataFrame:
+def attach(fact: DataFrame, features: DataFrame, key: str | Sequence[str], null_safe: bool = False) -> DataFrame:
     """Left-join ``features`` on ``key``; a clash of non-key column names is an error.
 
     A fact row whose key has no match keeps nulls in the attached columns.  With
@@ -15,17 +15,20 @@ def attach(fact: DataFrame, features: DataFrame, key: str, null_safe: bool = Fal
     Duplicate keys on the right multiply fact rows, as any join does; the
     feature builders return one row per key.
     """
-    clash = (set(fact.columns) & set(features.columns)) - {key}
+    keys = [key] if isinstance(key, str) else list(key)
+    clash = (set(fact.columns) & set(features.columns)) - set(keys)
     if clash:
-        raise ValueError(f"columns {sorted(clash)} exist on both sides of the join on {key!r}")
+        raise ValueError(f"columns {sorted(clash)} exist on both sides of the join on {keys}")
     if not null_safe:
-        return fact.join(features, key, "left")
+        return fact.join(features, keys, "left")
+    if len(keys) != 1:
+        raise ValueError("a null-safe join takes a single key")
     right = features.withColumnRenamed(key, "__right_key")
     joined = fact.join(right, fact[key].eqNullSafe(right["__right_key"]), "left")
     return joined.drop("__right_key")
 
 
-def build_snapshot(fact: DataFrame, parts: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+def build_snapshot(fact: DataFrame, parts: Sequence[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:
     """Fold left joins of ``(features, key)`` onto ``fact``.
 
     Parts should be grouped by key: consecutive joins on the same key reuse the

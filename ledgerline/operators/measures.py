@@ -179,3 +179,55 @@ def window_measure(
     pattern = "{measure}" if suffix is None else "{measure}_{window}"
     return multi_window_measures(df, keys, date_col, {suffix or "w": (start, end)}, measures,
                                  name_pattern=pattern)
+
+
+def multi_cutoff_measures(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    date_col: str,
+    cutoffs: Sequence[dt.date],
+    window_months: Mapping[str, int],
+    measures: Sequence[Measure],
+    cutoff_col: str = "cutoff",
+    name_pattern: str = "{measure}_{window}",
+) -> DataFrame:
+    """``multi_window_measures`` for many cut-offs at once, keyed by (keys, cut-off).
+
+    ``window_months`` maps a window name to how many months before the
+    cut-off's month it starts; every window ends at its cut-off.  Each row is
+    expanded to the cut-offs whose widest window contains its date (an array
+    filter over the literal cut-offs, no join), so one scan of the fact serves
+    every cut-off; the result equals running ``multi_window_measures`` per
+    cut-off.  Medians are not supported here.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    _validate(keys, measures)
+    if any(m.func == "median" for m in measures):
+        raise ValueError("medians need one cut-off at a time")
+    date = F.col(date_col)
+    widest = max(window_months.values())
+
+    def start(c: Column, months: int) -> Column:
+        return F.trunc(F.add_months(c, -months), "MM")
+
+    lo = min(cutoffs)
+    first_start = dt.date(lo.year, lo.month, 1)
+    index = first_start.year * 12 + first_start.month - 1 - widest
+    scan_lo = dt.date(index // 12, index % 12 + 1, 1)
+    base = df
+    for k in keys:
+        base = base.where(F.col(k).isNotNull())
+    base = base.where(date.isNotNull() & (date >= F.lit(scan_lo)) & (date <= F.lit(max(cutoffs))))
+    candidates = F.array(*[F.lit(c) for c in sorted(set(cutoffs))])
+    matching = F.filter(candidates, lambda c: (date <= c) & (date >= start(c, widest)))
+    expanded = base.withColumn(cutoff_col, F.explode(matching))
+    cut = F.col(cutoff_col)
+    aggs = []
+    for w, months in window_months.items():
+        flag = (date >= start(cut, months)) & (date <= cut)
+        present = F.count_if(flag) > 0
+        for m in measures:
+            value = F.when(flag, F.col(m.column)) if m.column is not None else F.when(flag, F.lit(1))
+            aggs.append(F.when(present, _aggregate(m, value, flag)).alias(
+                name_pattern.format(measure=m.name, window=w)))
+    return expanded.groupBy(*keys, cutoff_col).agg(*aggs)

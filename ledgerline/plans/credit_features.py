@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import LOOKBACK_NAMES, as_date, lookback_starts, wall_clock, window_bounds
-from ledgerline.operators.measures import Measure, multi_window_measures
+from ledgerline.functions.dates import (
+    LOOKBACK_NAMES, WINDOW_MONTHS_BACK, as_date, lookback_starts, wall_clock, window_bounds,
+)
+from ledgerline.operators.measures import Measure, multi_cutoff_measures, multi_window_measures
 from ledgerline.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.date(2024, 3, 31)
@@ -211,6 +213,46 @@ def category_change_features(spark: SparkSession, tables_dir: str,
     return category_features(read_table(spark, tables_dir, "category_moves"), cutoff)
 
 
+# ---------------------------------------------------------------- many cut-offs at once
+
+#: Feature tables of the snapshot: source table, key, date column, windows and measures.
+FEATURE_SPECS: dict[str, tuple[str, str, str, tuple[str, ...], tuple[Measure, ...]]] = {
+    "deposits": ("deposit_movements", "person_id", "event_date", ("ly", "lq", "l60", "lm"),
+                 (Measure("deposit_sum", "amount", "sum"), Measure("deposit_count", "amount", "count"))),
+    "scores": ("bureau_reports", "person_id", "report_date", ("lq",),
+               (Measure("score_avg", "risk_score", "mean"), Measure("score_max", "risk_score", "max"))),
+    "debt": ("bureau_reports", "document_id", "report_date", ("l90", "ly"),
+             (Measure("debt_sum", "debt_balance", "sum"), Measure("debt_max", "debt_balance", "max"))),
+    "installments": ("installments", "account_id", "due_date", ("lm", "lq", "ls", "ly"),
+                     (Measure("days_late_sum", "days_late", "sum"), Measure("days_late_max", "days_late", "max"),
+                      Measure("amount_due_sum", "amount_due", "sum"))),
+    "repayments": ("repayments", "account_id", "paid_on", ("lm", "lq", "ly"),
+                   (Measure("paid_sum", "amount_paid", "sum"), Measure("paid_count", "amount_paid", "count"))),
+    "categories": ("category_moves", "account_id", "change_date", ("lq", "ly", "h"),
+                   (Measure("category_count", "new_category", "count"),)),
+}
+
+
+def features_for_cutoffs(tables, name: str, cutoffs) -> DataFrame:
+    """One feature table of ``FEATURE_SPECS`` for every cut-off, keyed by (key, ``cutoff``)."""
+    table, key, date_col, windows, measures = FEATURE_SPECS[name]
+    columns = sorted({key, date_col} | {m.column for m in measures})
+    return multi_cutoff_measures(
+        tables[table].select(*columns), key, date_col, [as_date(c) for c in cutoffs],
+        {w: WINDOW_MONTHS_BACK[w] for w in windows}, list(measures))
+
+
+def balance_facts(balances: DataFrame, cutoffs) -> DataFrame:
+    """``balance_fact`` for every cut-off, with the cut-off as column ``cutoff``."""
+    days = [as_date(c) for c in cutoffs]
+    return (
+        balances.where(F.col("balance_date").isin(days))
+        .select("account_id", F.col("balance_date").alias("cutoff"), "person_id", "document_id", "product",
+                "principal_balance", "days_past_due")
+        .dropDuplicates(["account_id", "cutoff"])
+    )
+
+
 def lookback_window_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every distinct snapshot date, the first days of its six calendar windows."""
     balances = read_table(spark, tables_dir, "loan_balances")

@@ -294,18 +294,81 @@ def credit_score_summary(spark: SparkSession, tables_dir: str,
     )
 
 
+def snapshots_from_inputs(tables: Mapping[str, DataFrame], cutoffs) -> DataFrame:
+    """The snapshots of many cut-offs in one plan, with the cut-off as column ``cutoff``.
+
+    Equal to ``snapshot_from_inputs`` per cut-off, but every fact is read once:
+    its rows are expanded to the cut-offs whose windows contain them and
+    aggregated by (key, cut-off).
+    """
+    cutoffs = [as_date(c) for c in cutoffs]
+    fact = cf.balance_facts(tables["loan_balances"], cutoffs).select(
+        "account_id", "cutoff", "person_id", "document_id", "days_past_due")
+    persons = cf.person_dimension_rows(tables["persons"], tables["declared_assets"]).select(
+        "person_id", "monthly_income", "asset_total")
+    joined = build_snapshot(fact, [
+        (persons, "person_id"),
+        (cf.features_for_cutoffs(tables, "deposits", cutoffs), ["person_id", "cutoff"]),
+        (cf.features_for_cutoffs(tables, "scores", cutoffs), ["person_id", "cutoff"]),
+        (cf.features_for_cutoffs(tables, "debt", cutoffs), ["document_id", "cutoff"]),
+        (cf.features_for_cutoffs(tables, "installments", cutoffs), ["account_id", "cutoff"]),
+        (cf.features_for_cutoffs(tables, "repayments", cutoffs), ["account_id", "cutoff"]),
+        (cf.features_for_cutoffs(tables, "categories", cutoffs), ["account_id", "cutoff"]),
+    ])
+    return joined.select("cutoff", *SNAPSHOT_COLUMNS)
+
+
+def score_snapshots(snapshots: DataFrame, n_cutoffs: int,
+                    model: LogisticModel = STANDIN_CREDIT_MODEL) -> DataFrame:
+    """Scores of snapshots of several cut-offs, each cut-off scaled within its own batch.
+
+    The statistics are one row per cut-off, so the table joined back is as
+    small as the number of cut-offs (``n_cutoffs``) and is broadcast.
+    """
+    features = model.features
+    x = snapshots.select(
+        "account_id", "cutoff", F.col("days_past_due").alias("__dpd"),
+        *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
+    aggs = []
+    for i, f in enumerate(features):
+        aggs += [F.avg(f).alias(f"__m{i}"), F.stddev_pop(f).alias(f"__s{i}"),
+                 F.min(f).alias(f"__lo{i}"), F.max(f).alias(f"__hi{i}")]
+    stats = x.groupBy("cutoff").agg(*aggs)
+    if n_cutoffs > 10_000:
+        raise ValueError("too many cut-offs for one batch of statistics")
+    z = x.join(F.broadcast(stats), "cutoff")
+    z = z.withColumns({
+        f"z_{f}": F.when(F.col(f"__lo{i}") == F.col(f"__hi{i}"), F.lit(0.0)).otherwise(
+            (F.col(f) - F.col(f"__m{i}")) / F.col(f"__s{i}"))
+        for i, f in enumerate(features)
+    })
+    return model.score(z).select(
+        "account_id", "pure_predictions", "probabilities_zero", "probabilities_one",
+        F.coalesce(F.col("__dpd"), F.lit(0)).cast("int").alias("days_past_due"),
+        F.col("cutoff").alias("score_date"))
+
+
 def run_score_backfill(spark: SparkSession, tables_dir: str, output_root: str,
-                       first: dt.date | str, last: dt.date | str) -> DataFrame:
-    """Score every month end from ``first`` to ``last`` as its own run and partition.
+                       first: dt.date | str, last: dt.date | str, months_per_job: int = 12) -> DataFrame:
+    """Score every month end from ``first`` to ``last``, each month scaled within its own batch.
 
     Months whose partition is already committed are skipped, so a restart after
-    a stop completes the missing months without touching finished ones.
+    a stop completes the missing months without touching finished ones.  Up to
+    ``months_per_job`` months are scored by one job that reads each fact once;
+    each month still gets its own statistics and its own partition.
     """
     path = os.path.join(output_root, "credit_scores")
     done = sinks.existing_partition_values(spark, path, "score_date", SCORES_SCHEMA)
-    for month in month_ends(first, last):
-        if month not in done:
-            run_credit_scoring(spark, tables_dir, output_root, month)
+    todo = [m for m in month_ends(first, last) if m not in done]
+    tables = credit_inputs(spark, tables_dir) if todo else {}
+    for i in range(0, len(todo), months_per_job):
+        chunk = todo[i:i + months_per_job]
+        snaps = snapshots_from_inputs(tables, chunk)
+        snap_path = os.path.join(output_root, "credit_snapshot")
+        sinks.replace_partitions(snaps, snap_path, ["cutoff"])
+        schema = StructType(snaps.schema.fields[1:] + [StructField("cutoff", DateType())])
+        stored = spark.read.schema(schema).parquet(snap_path).where(F.col("cutoff").isin(chunk))
+        sinks.replace_partitions(score_snapshots(stored, len(chunk)), path, ["score_date"])
     months = month_ends(first, last)
     scores = spark.read.schema(SCORES_SCHEMA).parquet(path)
     return scores.where(F.col("score_date").isin(months)).select(*SCORE_COLUMNS)

@@ -114,3 +114,16 @@ def test_missing_table_or_column_fails_before_work(spark, sf_dir, work_dir):
         "person_id", F.col("person_id").cast("string")).write.parquet(retyped)
     with pytest.raises(MissingInputError, match="person_id"):
         check_columns(spark, retyped, "persons", SCHEMAS["persons"])
+
+
+def test_many_cutoffs_in_one_pass_equal_one_cutoff_at_a_time(spark, sf_dir):
+    tables = credit_scoring.credit_inputs(spark, sf_dir)
+    cutoffs = [D(2023, 12, 31), D(2024, 2, 29), D(2024, 3, 31)]
+    for name, single in [("deposits", cf.deposit_features), ("debt", cf.external_debt_features),
+                         ("categories", cf.category_features), ("installments", cf.installment_features)]:
+        table = cf.FEATURE_SPECS[name][0]
+        multi = cf.features_for_cutoffs(tables, name, cutoffs)
+        for c in cutoffs:
+            got = multi.where(F.col("cutoff") == c).drop("cutoff")
+            want = single(tables[table], c)
+            assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
