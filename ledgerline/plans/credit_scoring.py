@@ -348,6 +348,26 @@ def score_snapshots(snapshots: DataFrame, n_cutoffs: int,
         F.col("cutoff").alias("score_date"))
 
 
+def run_multi_scoring(spark: SparkSession, tables_dir: str, output_root: str, cutoffs) -> DataFrame:
+    """Score several cut-offs in one pass, each within its own batch, and write their partitions.
+
+    The snapshots are written as the cut-offs' partitions first, which cuts the
+    lineage before the statistics and scoring passes.  Returns the written
+    scores of these cut-offs.
+    """
+    cutoffs = sorted({as_date(c) for c in cutoffs})
+    tables = credit_inputs(spark, tables_dir)
+    snaps = snapshots_from_inputs(tables, cutoffs)
+    snap_path = os.path.join(output_root, "credit_snapshot")
+    sinks.replace_partitions(snaps, snap_path, ["cutoff"])
+    schema = StructType(snaps.schema.fields[1:] + [StructField("cutoff", DateType())])
+    stored = spark.read.schema(schema).parquet(snap_path).where(F.col("cutoff").isin(cutoffs))
+    path = os.path.join(output_root, "credit_scores")
+    sinks.replace_partitions(score_snapshots(stored, len(cutoffs)), path, ["score_date"])
+    return (spark.read.schema(SCORES_SCHEMA).parquet(path).where(F.col("score_date").isin(cutoffs))
+            .select(*SCORE_COLUMNS))
+
+
 def run_score_backfill(spark: SparkSession, tables_dir: str, output_root: str,
                        first: dt.date | str, last: dt.date | str, months_per_job: int = 12) -> DataFrame:
     """Score every month end from ``first`` to ``last``, each month scaled within its own batch.
@@ -360,15 +380,8 @@ def run_score_backfill(spark: SparkSession, tables_dir: str, output_root: str,
     path = os.path.join(output_root, "credit_scores")
     done = sinks.existing_partition_values(spark, path, "score_date", SCORES_SCHEMA)
     todo = [m for m in month_ends(first, last) if m not in done]
-    tables = credit_inputs(spark, tables_dir) if todo else {}
     for i in range(0, len(todo), months_per_job):
-        chunk = todo[i:i + months_per_job]
-        snaps = snapshots_from_inputs(tables, chunk)
-        snap_path = os.path.join(output_root, "credit_snapshot")
-        sinks.replace_partitions(snaps, snap_path, ["cutoff"])
-        schema = StructType(snaps.schema.fields[1:] + [StructField("cutoff", DateType())])
-        stored = spark.read.schema(schema).parquet(snap_path).where(F.col("cutoff").isin(chunk))
-        sinks.replace_partitions(score_snapshots(stored, len(chunk)), path, ["score_date"])
+        run_multi_scoring(spark, tables_dir, output_root, todo[i:i + months_per_job])
     months = month_ends(first, last)
     scores = spark.read.schema(SCORES_SCHEMA).parquet(path)
     return scores.where(F.col("score_date").isin(months)).select(*SCORE_COLUMNS)
@@ -385,11 +398,12 @@ def score_change_between_cutoffs(spark: SparkSession, tables_dir: str,
                                  before: dt.date | str = dt.date(2024, 2, 29),
                                  after: dt.date | str = dt.date(2024, 3, 31)) -> DataFrame:
     """Per account scored at both cut-offs, how its default probability and class moved."""
-    root = new_run_dir(spark, "score_change")
-    b = run_credit_scoring(spark, tables_dir, root, before).select(
+    before, after = as_date(before), as_date(after)
+    scores = run_multi_scoring(spark, tables_dir, new_run_dir(spark, "score_change"), [before, after])
+    b = scores.where(F.col("score_date") == F.lit(before)).select(
         "account_id", F.col("probabilities_one").alias("probability_before"),
         F.col("pure_predictions").alias("class_before"))
-    a = run_credit_scoring(spark, tables_dir, root, after).select(
+    a = scores.where(F.col("score_date") == F.lit(after)).select(
         "account_id", F.col("probabilities_one").alias("probability_after"),
         F.col("pure_predictions").alias("class_after"))
     return b.join(a, "account_id", "inner").select(
