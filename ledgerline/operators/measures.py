@@ -8,7 +8,7 @@ steps), so a key that holds a large share of the rows is pre-aggregated on the
 map side before the shuffle.  Exact medians are found by rank over
 range-partitioned values (``operators.quantiles``) and joined on the key.
 
-Semantics kept from the pandas original:
+Semantics:
 
 * rows with a null key or a null date are ignored;
 * a key with no row in a window has null in all of that window's columns

@@ -313,7 +313,7 @@ __all__ = [
 ]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 DAILY_RESPONSE_EXTRACT_SQL = """
 SELECT response_id AS RESPONSEID, comment AS COMENT, response_ts AS DATE, note AS NOTE, channel AS CHANEL

@@ -291,7 +291,7 @@ __all__ = [
 ]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 # Each constant states, for the default cut-off 2024-03-31, what the query of the
 # same name returns.  Window starts for that cut-off: lm 2024-03-01,
 # l60 2024-02-01, lq/l90 2024-01-01, ls 2023-10-01, ly 2023-04-01, h 2021-04-01.

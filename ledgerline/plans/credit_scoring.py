@@ -493,9 +493,9 @@ def score_with_user_model(spark: SparkSession, tables_dir: str, model_path: str,
     return sinks.read_partitioned(spark, path, SCORES_SCHEMA, score_date=cutoff).select(*SCORE_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 # The snapshot and the stand-in scores of one cut-off, stated in SQL with
-# DuckDB's own calendar arithmetic.  ``{cutoff}`` is an ISO date.
+# DuckDB's own calendar arithmetic; tests compare the jobs with these.  ``{cutoff}`` is an ISO date.
 
 _WINDOWS_SQL = """
 w AS (

@@ -172,7 +172,7 @@ def run_table_copy_jdbc(spark: SparkSession, url: str, source_table: str, target
     return rows
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 TABLE_COPY_SQL = "SELECT id, date_ini, date_end, concept FROM source_entries WHERE date_ini = DATE '2023-08-22'"
 

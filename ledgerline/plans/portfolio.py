@@ -251,7 +251,7 @@ def balance_snapshot_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       os.path.join(new_run_dir(spark, "balance_dedup"), "loan_balances"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 _BUCKET_SQL = """CASE WHEN days_past_due IS NULL THEN 'unknown' WHEN days_past_due <= 0 THEN '0'
   WHEN days_past_due <= 30 THEN '1-30' WHEN days_past_due <= 60 THEN '31-60'

@@ -19,7 +19,7 @@ CHAT = {"x": "por", "q": "que", "xq": "porque", "atencioa": "atencion", "rralida
 EXTRA = {"ß": "ss", "æ": "ae", "ø": "o", "œ": "oe", "¿": "?", "¡": "!"}
 
 
-def reference_clean(text):
+def expected_clean(text):
     """The clean-up rules written out in plain Python, word splitting by ``str.split``."""
     if text is None:
         return ""
@@ -30,14 +30,15 @@ def reference_clean(text):
     return " ".join(CHAT.get(w, w) for w in text.split())
 
 
-def reference_logits(clean):
+def expected_logits(clean):
     logits = [0.0] * 11
     for w in clean.split(" ") if clean else []:
         logits[len(w) % 11] += 1
     return logits
 
 
-def test_fixture_cases(spark):
+def test_edge_cases(spark):
+    # Made-up comments with chat words, accents, odd white space and blanks.
     cases = {
         "XQ la  Atencioa": "porque la atencion",
         "Atención\tx\nteléfono": "atencion por telefono",
@@ -54,12 +55,12 @@ def test_fixture_cases(spark):
     assert got == list(cases.values())
 
 
-def test_normalization_matches_reference_and_laws(spark, sf_dir):
+def test_normalization_matches_plain_python_and_laws(spark, sf_dir):
     rows = cm.comment_normalization(spark, sf_dir).collect()
     raw = {r.response_id: r.comment for r in spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).collect()}
     assert len(rows) == spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).count()
     for r in rows:
-        assert r.comment_clean == reference_clean(raw[r.response_id])
+        assert r.comment_clean == expected_clean(raw[r.response_id])
     cleaned = spark.createDataFrame([(r.comment_clean,) for r in rows], "t string")
     twice = cleaned.select(F.col("t"), normalize_text(F.col("t")).alias("again"),
                            normalize_text(F.upper(F.col("t"))).alias("upper_again")).collect()
@@ -74,7 +75,7 @@ def test_classification_matches_reference(spark, sf_dir):
     assert len(out) == sum(1 for r in spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).collect()
                            if r.comment is not None)
     for r in out:
-        logits = reference_logits(reference_clean(raw[r.response_id]))
+        logits = expected_logits(expected_clean(raw[r.response_id]))
         assert list(r.output) == logits
         assert r.pred == logits.index(max(logits))
         assert r.version == "standin-1"
@@ -84,7 +85,7 @@ def test_tokenization(spark, sf_dir):
     vocab = ["por", "que", "porque", "atencion", "realidad", "servicio", "cajero", "tarjeta", "cuenta", "banco"]
     raw = {r.response_id: r.comment for r in spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).collect()}
     for r in cm.comment_tokenization(spark, sf_dir, max_length=5).collect():
-        words = [w for w in reference_clean(raw[r.response_id]).split(" ") if w]
+        words = [w for w in expected_clean(raw[r.response_id]).split(" ") if w]
         assert list(r.token_ids) == [vocab.index(w) + 1 if w in vocab else 0 for w in words][:5]
 
 
@@ -92,7 +93,7 @@ def test_top_words(spark, sf_dir):
     from collections import Counter
     counts = Counter()
     for r in spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).collect():
-        counts.update(w for w in reference_clean(r.comment).split(" ") if w)
+        counts.update(w for w in expected_clean(r.comment).split(" ") if w)
     want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:50]
     got = [(r.word, r.occurrences) for r in cm.comment_top_words(spark, sf_dir).orderBy("rank").collect()]
     assert got == want
@@ -142,6 +143,7 @@ def _responses(spark, rows):
 
 
 def test_statuses_and_row_retry(spark):
+    # Made-up responses: a missing comment, an empty one, a good one and one the flaky model rejects.
     day = dt.datetime(2024, 1, 2, 10)
     rows = _responses(spark, [(1, None, day, 5, "a", day), (2, "", day, 5, "a", day),
                               (3, "all good", day, 5, "a", day), (4, "boom now", day, 5, "a", day)])
@@ -163,7 +165,7 @@ def test_daily_job_replaces_its_date_and_failed_publish_changes_nothing(spark, s
         if r.COMENT is None:
             assert r.error == "1" and r.pred is None
         else:
-            assert list(r.output) == reference_logits(reference_clean(raw[r.RESPONSEID]))
+            assert list(r.output) == expected_logits(expected_clean(raw[r.RESPONSEID]))
     broken = cm.score_extract(cm.extract_day(cm.responses(spark, sf_dir), "2024-01-03"), StandInLoader())
     broken = broken.withColumn("run_date", F.lit(dt.date(2024, 1, 3))).withColumn(
         "COMENT", F.raise_error(F.lit("simulated failure")))

@@ -16,7 +16,7 @@ def _reject_constant(name):
     raise ValueError(f"not strict JSON: {name}")
 
 
-def reference(payload):
+def expected(payload):
     """(reason, {order: amount}) with the rules written out in plain Python."""
     if payload is None:
         return "null", None
@@ -31,15 +31,16 @@ def reference(payload):
     return None, {k: v.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for k, v in value.items()}
 
 
-def test_fixture_payloads(spark):
+def test_edge_payloads(spark):
     enable_last_duplicate_key(spark)
+    # Made-up payloads, several deliberately malformed.
     cases = ['{"1001": 301.27, "1002": 433.21, "1003": 502.22}', "{}", '{"a":1,"a":2}', "{x", None,
              "[1, 2]", "null", '{"a": "3"}', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "", '{"a": 12.34e1}',
              '{\n "a": -5.500\n}']
     df = spark.createDataFrame([(c,) for c in cases], "p string")
     got = df.select(payload_reason(F.col("p")).alias("r"), map_total(order_amounts(F.col("p"))).alias("t")).collect()
     for case, row in zip(cases, got):
-        reason, amounts = reference(case)
+        reason, amounts = expected(case)
         assert row.r == reason, case
         if reason is None:
             assert row.t == sum(amounts.values(), Decimal("0")), case
@@ -47,13 +48,13 @@ def test_fixture_payloads(spark):
     assert got[1].t == Decimal("0") and got[2].t == Decimal("2")
 
 
-def _reference_batches(sf_dir, spark):
+def _stored_batches(sf_dir, spark):
     rows = spark.read.parquet(os.path.join(sf_dir, "order_batches.parquet")).collect()
     return {r.batch_id: (r.run_date, r.payload) for r in rows}
 
 
-def test_order_total_and_lines_match_reference(spark, sf_dir):
-    ref = _reference_batches(sf_dir, spark)
+def test_order_total_and_lines_match_expected(spark, sf_dir):
+    ref = _stored_batches(sf_dir, spark)
     got = {r.batch_id: r for r in od.order_total(spark, sf_dir).collect()}
     assert set(got) == set(ref)
     lines = {}
@@ -61,7 +62,7 @@ def test_order_total_and_lines_match_reference(spark, sf_dir):
         assert (r.batch_id, r.order_id) not in lines
         lines[(r.batch_id, r.order_id)] = r.amount
     for batch_id, (run_date, payload) in ref.items():
-        reason, amounts = reference(payload)
+        reason, amounts = expected(payload)
         row = got[batch_id]
         if reason is None:
             assert row.status == "ok" and row.orders == len(amounts)
@@ -70,14 +71,14 @@ def test_order_total_and_lines_match_reference(spark, sf_dir):
         else:
             assert row.status == "invalid" and row.orders is None and row.total_order_value is None
     invalid = {r.batch_id: r.reason for r in od.order_payload_validation(spark, sf_dir).collect()}
-    assert invalid == {b: reference(p)[0] for b, (_, p) in ref.items() if reference(p)[0] is not None}
+    assert invalid == {b: expected(p)[0] for b, (_, p) in ref.items() if expected(p)[0] is not None}
 
 
 def test_daily_totals_and_top_k(spark, sf_dir):
-    ref = _reference_batches(sf_dir, spark)
+    ref = _stored_batches(sf_dir, spark)
     per_day = {}
     for batch_id, (run_date, payload) in ref.items():
-        reason, amounts = reference(payload)
+        reason, amounts = expected(payload)
         b, v, o, t = per_day.get(run_date, (0, 0, 0, Decimal("0")))
         if reason is None:
             per_day[run_date] = (b + 1, v + 1, o + len(amounts), t + sum(amounts.values(), Decimal("0")))
@@ -86,7 +87,7 @@ def test_daily_totals_and_top_k(spark, sf_dir):
     got = {r.run_date: (r.batches, r.valid_batches, r.orders, r.total_order_value)
            for r in od.daily_order_totals(spark, sf_dir).collect()}
     assert got == per_day
-    lines = [(a, b, o) for b, (_, p) in ref.items() if reference(p)[0] is None for o, a in reference(p)[1].items()]
+    lines = [(a, b, o) for b, (_, p) in ref.items() if expected(p)[0] is None for o, a in expected(p)[1].items()]
     want = sorted(lines, key=lambda x: (-x[0], x[1], x[2].encode()))[:20]
     top = [(r.amount, r.batch_id, r.order_id) for r in od.largest_orders_top_k(spark, sf_dir).orderBy("rank").collect()]
     assert top == want

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query whose result is stated in SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
