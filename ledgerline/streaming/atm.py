@@ -298,7 +298,7 @@ def run_append(rows: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _await(*queries: StreamingQuery) -> None:
+def await_queries(*queries: StreamingQuery) -> None:
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
@@ -306,7 +306,7 @@ def _await(*queries: StreamingQuery) -> None:
 
 
 def ingest(records: DataFrame, root: str, handler: Callable[[DataFrame, int], None] | None = None,
-           strict: bool = False, name: str = "ingestion") -> StreamingQuery:
+           strict: bool = False, name: str = "ingestion", continuous: bool = False) -> StreamingQuery:
     """Decode every record, audit it, set invalid ones aside and hand valid text to ``handler``.
 
     Each micro-batch writes its audit rows, rejects and valid rows under
@@ -340,9 +340,10 @@ def ingest(records: DataFrame, root: str, handler: Callable[[DataFrame, int], No
         finally:
             tagged.unpersist()
 
-    return (records.writeStream.queryName(f"{name}-{os.path.basename(root)}")
-            .option("checkpointLocation", os.path.join(root, "_checkpoint"))
-            .foreachBatch(per_batch).trigger(availableNow=True).start())
+    writer = (records.writeStream.queryName(f"{name}-{os.path.basename(root)}")
+              .option("checkpointLocation", os.path.join(root, "_checkpoint")).foreachBatch(per_batch))
+    writer = writer.trigger(processingTime="30 seconds") if continuous else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 VALID_SCHEMA = StructType([
@@ -388,7 +389,7 @@ def status_event_handler(path: str) -> Callable[[DataFrame, int], None]:
 def atm_message_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream both topics: decode, audit, set bad records aside, pass valid text on."""
     root = new_run_dir(spark, "atm_ingestion")
-    _await(ingest(file_stream(spark, tables_dir), root))
+    await_queries(ingest(file_stream(spark, tables_dir), root))
     return spark.read.schema(VALID_SCHEMA).parquet(os.path.join(root, "valid")).drop("batch_id")
 
 
@@ -396,7 +397,7 @@ def atm_status_handler(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded message of both topics handed to the status handler, which records status events."""
     root = new_run_dir(spark, "atm_handler")
     events = os.path.join(root, "status_events")
-    _await(ingest(file_stream(spark, tables_dir), root, handler=status_event_handler(events)))
+    await_queries(ingest(file_stream(spark, tables_dir), root, handler=status_event_handler(events)))
     return spark.read.schema(EVENT_SCHEMA).parquet(events).drop("batch_id")
 
 
@@ -416,7 +417,7 @@ def atm_topic_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each topic routed to its own output by its own query; the union of both outputs."""
     root = new_run_dir(spark, "atm_routing")
     queries = run_topic_routing(spark, file_stream(spark, tables_dir), root)
-    _await(*queries.values())
+    await_queries(*queries.values())
     schema = StructType(VALID_SCHEMA.fields[:-1])
     parts = [spark.read.schema(schema).parquet(os.path.join(root, "by_topic", t.replace("/", "_")))
              for t in queries]
@@ -429,7 +430,7 @@ def atm_topic_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def atm_message_decode(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Every record's value decoded as UTF-8 with a validity flag."""
     root = new_run_dir(spark, "atm_decode")
-    _await(run_append(decode(file_stream(spark, tables_dir), strict), os.path.join(root, "decoded"),
+    await_queries(run_append(decode(file_stream(spark, tables_dir), strict), os.path.join(root, "decoded"),
                       os.path.join(root, "_checkpoint")))
     return spark.read.schema(DECODE_SCHEMA).parquet(os.path.join(root, "decoded"))
 
@@ -437,7 +438,7 @@ def atm_message_decode(spark: SparkSession, tables_dir: str, strict: bool = Fals
 def atm_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit table of every record received: position, broker time, size and validity."""
     root = new_run_dir(spark, "atm_audit")
-    _await(run_append(audit_rows(file_stream(spark, tables_dir)), os.path.join(root, "audit"),
+    await_queries(run_append(audit_rows(file_stream(spark, tables_dir)), os.path.join(root, "audit"),
                       os.path.join(root, "_checkpoint")))
     return spark.read.schema(AUDIT_SCHEMA).parquet(os.path.join(root, "audit"))
 
@@ -448,7 +449,7 @@ def _view_job(spark: SparkSession, tables_dir: str, name: str,
     view = build(messages(file_stream(spark, tables_dir)))
     output = os.path.join(root, "view")
     query = run_view(view, output, os.path.join(root, "_checkpoint"))
-    _await(query)
+    await_queries(query)
     return read_latest_version(spark, output, view.schema, last_batch_id(query))
 
 
@@ -472,7 +473,7 @@ def _changelog_job(spark: SparkSession, tables_dir: str, name: str,
     root = new_run_dir(spark, name)
     view = build(messages(file_stream(spark, tables_dir)))
     output = os.path.join(root, "changes")
-    _await(run_changelog(view, output, os.path.join(root, "_checkpoint")))
+    await_queries(run_changelog(view, output, os.path.join(root, "_checkpoint")))
     return read_changelog(spark, output, view.schema, keys).select(*view.columns)
 
 

@@ -90,18 +90,18 @@ def test_decode_audit_and_ingestion(spark, sf_dir, records):
 
 def test_ingestion_restart_adds_nothing_and_strict_fails(spark, sf_dir, work_dir):
     root = os.path.join(work_dir, "ingest")
-    atm._await(atm.ingest(atm.file_stream(spark, sf_dir), root))
+    atm.await_queries(atm.ingest(atm.file_stream(spark, sf_dir), root))
     first = spark.read.schema(atm.VALID_SCHEMA).parquet(os.path.join(root, "valid")).count()
-    atm._await(atm.ingest(atm.file_stream(spark, sf_dir), root))
+    atm.await_queries(atm.ingest(atm.file_stream(spark, sf_dir), root))
     assert spark.read.schema(atm.VALID_SCHEMA).parquet(os.path.join(root, "valid")).count() == first
     audit_root = os.path.join(work_dir, "audit")
     for _ in range(2):
-        atm._await(atm.run_append(atm.audit_rows(atm.file_stream(spark, sf_dir)), audit_root,
+        atm.await_queries(atm.run_append(atm.audit_rows(atm.file_stream(spark, sf_dir)), audit_root,
                                   os.path.join(work_dir, "audit_ck")))
     assert spark.read.schema(atm.AUDIT_SCHEMA).parquet(audit_root).count() == \
         spark.read.parquet(os.path.join(sf_dir, "atm_messages.parquet")).count()
     with pytest.raises(Exception):
-        atm._await(atm.ingest(atm.file_stream(spark, sf_dir), os.path.join(work_dir, "strict"), strict=True))
+        atm.await_queries(atm.ingest(atm.file_stream(spark, sf_dir), os.path.join(work_dir, "strict"), strict=True))
     with pytest.raises(Exception):
         atm.atm_message_decode(spark, sf_dir, strict=True)
 
@@ -207,7 +207,7 @@ def test_changelog_follows_a_copy_that_arrives_later_but_happened_earlier(spark,
     stream = atm.file_stream(spark, os.path.join(folder, "all"), max_files_per_trigger=1, pattern="part-*.parquet")
     out = os.path.join(work_dir, "changes")
     query = atm.run_changelog(atm.dedup_view(atm.messages(stream)), out, os.path.join(work_dir, "ck"))
-    atm._await(query)
+    atm.await_queries(query)
     rows = atm.read_changelog(spark, out, atm.dedup_view(atm.messages(stream)).schema, ["msg_id"]).collect()
     assert [(r.msg_id, r.partition, r.offset, r.copies) for r in rows] == [("m1", 1, 3, 2)]
     log = spark.read.parquet(out)
