@@ -139,3 +139,94 @@ def classify_with_model(text: Column, raw: Column, loader: Callable[[], object])
         return pd.DataFrame(rows, columns=["pred", "output", "version", "error", "message"])
 
     return run(text, raw.isNotNull())
+
+
+# ---------------------------------------------------------------- user tokenizers and models
+
+_TOKENIZERS: dict[str, object] = {}
+
+
+def _tokenizer(path: str):
+    tok = _TOKENIZERS.get(path)
+    if tok is None:
+        from tokenizers import Tokenizer
+
+        tok = Tokenizer.from_file(path)
+        _TOKENIZERS[path] = tok
+    return tok
+
+
+def tokenize_text(text: Column, tokenizer_path: str, max_length: int | None = None) -> Column:
+    """Token ids of each text from a saved ``tokenizers`` tokenizer, loaded once per Python worker.
+
+    Without ``max_length`` nothing is cut; with it, the first ``max_length`` ids are kept.
+    """
+
+    @pandas_udf(ArrayType(IntegerType()))
+    def encode(texts: pd.Series) -> pd.Series:
+        tok = _tokenizer(tokenizer_path)
+        present = [t if t is not None else "" for t in texts]
+        ids = [e.ids for e in tok.encode_batch(present)]
+        if max_length is not None:
+            ids = [i[:max_length] for i in ids]
+        return pd.Series([i if t is not None else None for i, t in zip(ids, texts)])
+
+    return encode(text)
+
+
+def read_model_version(path: str) -> str:
+    """The model version: the last non-empty line of its version file, stripped."""
+    with open(path, encoding="utf-8") as handle:
+        lines = [line.strip() for line in handle if line.strip()]
+    if not lines:
+        raise ValueError(f"version file {path} is empty")
+    return lines[-1]
+
+
+def stamp_model_version(df, version: str, column: str = "version"):
+    """Tag every row with the model version."""
+    return df.withColumn(column, F.lit(version))
+
+
+@dataclass(frozen=True)
+class OnnxTextModel:
+    """Loader of a user's sequence-classification model exported to ONNX.
+
+    ``model_path`` is the ONNX graph taking ``input_ids`` and
+    ``attention_mask``; ``tokenizer_path`` a saved ``tokenizers`` tokenizer;
+    ``version_path`` the version file.  Texts are encoded without truncation
+    unless ``max_length`` is set.  Calling the loader returns an object with
+    ``predict(texts)`` and ``version``, as ``classify_with_model`` expects.
+    """
+
+    model_path: str
+    tokenizer_path: str
+    version_path: str
+    max_length: int | None = None
+
+    def __call__(self):
+        try:
+            import onnxruntime
+        except ImportError as exc:
+            raise RuntimeError("scoring an ONNX model needs onnxruntime") from exc
+        return _OnnxRunner(onnxruntime.InferenceSession(self.model_path), _tokenizer(self.tokenizer_path),
+                           read_model_version(self.version_path), self.max_length)
+
+
+class _OnnxRunner:
+    def __init__(self, session, tokenizer, version: str, max_length: int | None):
+        self.session, self.tokenizer, self.version, self.max_length = session, tokenizer, version, max_length
+        self.inputs = {i.name for i in session.get_inputs()}
+
+    def predict(self, texts: Sequence[str]) -> np.ndarray:
+        encoded = [e.ids for e in self.tokenizer.encode_batch(list(texts))]
+        if self.max_length is not None:
+            encoded = [ids[: self.max_length] for ids in encoded]
+        width = max((len(ids) for ids in encoded), default=0) or 1
+        ids = np.zeros((len(encoded), width), dtype="int64")
+        mask = np.zeros((len(encoded), width), dtype="int64")
+        for i, row in enumerate(encoded):
+            ids[i, : len(row)] = row
+            mask[i, : len(row)] = 1
+        feeds = {"input_ids": ids, "attention_mask": mask}
+        return np.asarray(self.session.run(None, {k: v for k, v in feeds.items() if k in self.inputs})[0])

@@ -214,3 +214,26 @@ def test_day_bounds_do_not_depend_on_the_session_zone(spark):
             assert [r.RESPONSEID for r in cm.extract_day(rows, "2024-01-03").collect()] == [1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_user_tokenizer_and_version_file(spark, work_dir):
+    from tokenizers import Tokenizer
+    from tokenizers.models import WordLevel
+    from tokenizers.pre_tokenizers import Whitespace
+
+    from ledgerline.operators.text_models import read_model_version, stamp_model_version, tokenize_text
+
+    vocab = {"[UNK]": 0, "la": 1, "atencion": 2, "por": 3}
+    tok = Tokenizer(WordLevel(vocab, unk_token="[UNK]"))
+    tok.pre_tokenizer = Whitespace()
+    path = os.path.join(work_dir, "tokenizer.json")
+    tok.save(path)
+    df = spark.createDataFrame([("la atencion por favor",), ("",), (None,)], "t string")
+    got = [r[0] for r in df.select(tokenize_text(F.col("t"), path)).collect()]
+    assert got == [[1, 2, 3, 0], [], None]
+    assert [r[0] for r in df.select(tokenize_text(F.col("t"), path, max_length=2)).collect()][0] == [1, 2]
+    version_file = os.path.join(work_dir, "version.txt")
+    with open(version_file, "w") as handle:
+        handle.write("trained 2024-01\n  v3.2  \n\n")
+    assert read_model_version(version_file) == "v3.2"
+    assert stamp_model_version(df, "v3.2").select("version").distinct().first()[0] == "v3.2"
