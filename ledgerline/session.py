@@ -16,12 +16,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings that suit the jobs at scale: adaptive execution with skew-join
-#: splitting and partition coalescing, the RocksDB state store for streaming
-#: state that outgrows the heap, and UTC as the session time zone.
+#: splitting, partition coalescing and skew splitting of rebalanced writes;
+#: session windows merged inside each task before the shuffle; the RocksDB
+#: state store for streaming state that outgrows the heap; and UTC as the
+#: session time zone.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
