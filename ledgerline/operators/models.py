@@ -10,7 +10,6 @@ task.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -93,9 +92,6 @@ class ModelFile:
     def __call__(self):
         return _load_model_cached(self.path)
 
-    def load(self):
-        return _load_model_cached(self.path)
-
 
 _MODEL_CACHE: dict[str, object] = {}
 
@@ -177,7 +173,3 @@ def score_with_model(df: DataFrame, key: str, features: Sequence[str],
             })
 
     return df.select(key, *[F.col(c).cast("double").alias(c) for c in cols]).mapInPandas(run, out_schema)
-
-
-def sigmoid(x: float) -> float:
-    return 1.0 / (1.0 + math.exp(-x))

@@ -148,11 +148,14 @@ def comment_tokenization(spark: SparkSession, tables_dir: str,
     return rows.select("response_id", word_token_ids(words, vocabulary, max_length).alias("token_ids"))
 
 
-def score_extract(extract: DataFrame, loader: Callable[[], object]) -> DataFrame:
-    """Clean, classify and stamp extracted rows; raw comments decide the row status."""
+def score_extract(extract: DataFrame, loader: Callable[[], object], keep: Sequence[str] = ()) -> DataFrame:
+    """Clean, classify and stamp extracted rows; raw comments decide the row status.
+
+    ``keep`` names extra columns of ``extract`` carried to the output.
+    """
     result = classify_with_model(normalize_text(F.col("COMENT")), F.col("COMENT"), loader)
     return extract.withColumn("__r", result).select(
-        *EXTRACT_NAMES.values(), "__r.pred", "__r.output", "__r.version", "__r.error", "__r.message")
+        *EXTRACT_NAMES.values(), "__r.pred", "__r.output", "__r.version", "__r.error", "__r.message", *keep)
 
 
 def publish_scored(spark: SparkSession, scored: DataFrame, target: str, run_dates: Sequence[dt.date]
@@ -207,19 +210,11 @@ def run_scoring_backfill(spark: SparkSession, tables_dir: str, target: str,
         dated = window.withColumn("run_date", F.date_add(F.to_date("response_ts"), 1)).where(
             F.col("run_date").isin(chunk))
         extract = dated.select(*[F.col(s).alias(d) for s, d in EXTRACT_NAMES.items()], "run_date")
-        sinks.replace_partitions(score_extract_keep(extract, loader), target, ["run_date"])
+        sinks.replace_partitions(score_extract(extract, loader, keep=["run_date"]), target, ["run_date"])
     return (spark.read.schema(SCORED_SCHEMA).parquet(target)
             .where(F.col("run_date").isin(all_dates)))
 
 
-def score_extract_keep(extract: DataFrame, loader: Callable[[], object]) -> DataFrame:
-    """As ``score_extract``, keeping the ``run_date`` column."""
-    result = classify_with_model(normalize_text(F.col("COMENT")), F.col("COMENT"), loader)
-    return extract.withColumn("__r", result).select(
-        *EXTRACT_NAMES.values(), "__r.pred", "__r.output", "__r.version", "__r.error", "__r.message",
-        "run_date")
-
-
 def comment_scoring_backfill(spark: SparkSession, tables_dir: str,
                              first: dt.date | str = dt.date(2024, 1, 2),
                              last: dt.date | str = dt.date(2024, 7, 1)) -> DataFrame:

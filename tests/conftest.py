@@ -43,12 +43,6 @@ def sf_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def odd_dir(data_root) -> str:
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
-
-
 @pytest.fixture()
 def work_dir(tmp_path) -> str:
     return str(tmp_path)

@@ -7,7 +7,6 @@ import io
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.operators.columns import label_catalogue, sanitize_names, select_features
 from ledgerline.plans import comments, credit_features, credit_scoring, portfolio
