@@ -43,6 +43,12 @@ def sf_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def any_dir(request, data_root) -> str:
+    """The sf0.01 tables and the small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture()
 def work_dir(tmp_path) -> str:
     return str(tmp_path)

@@ -20,6 +20,20 @@ def records(sf_dir):
     return pq.read_table(os.path.join(sf_dir, "atm_messages.parquet")).to_pylist()
 
 
+def test_status_handler_and_views_on_odd_tables(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    rows = pq.read_table(os.path.join(odd, "atm_messages.parquet")).to_pylist()
+    msgs = _messages(rows)
+    events = atm.atm_status_handler(spark, odd).collect()
+    assert sorted((e.topic, e.partition, e.offset) for e in events) == sorted(
+        (m["topic"], m["partition"], m["offset"]) for m in msgs)
+    first = _first([m for m in msgs if m["msg_id"] is not None])
+    got = {r.msg_id: r.copies for r in atm.atm_message_dedup(spark, odd).collect()}
+    assert set(got) == set(first)
+    latest = {r.atm_id for r in atm.atm_latest_state_upsert(spark, odd).collect()}
+    assert latest == {m["atm_id"] for m in msgs}
+
+
 def _text(value):
     if value is None:
         return None

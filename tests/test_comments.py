@@ -55,7 +55,8 @@ def test_edge_cases(spark):
     assert got == list(cases.values())
 
 
-def test_normalization_matches_plain_python_and_laws(spark, sf_dir):
+def test_normalization_matches_plain_python_and_laws(spark, any_dir):
+    sf_dir = any_dir
     rows = cm.comment_normalization(spark, sf_dir).collect()
     raw = {r.response_id: r.comment for r in spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).collect()}
     assert len(rows) == spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).count()
@@ -69,7 +70,7 @@ def test_normalization_matches_plain_python_and_laws(spark, sf_dir):
         assert r.upper_again == r.t
 
 
-def test_classification_matches_reference(spark, sf_dir):
+def test_classification_matches_plain_python(spark, sf_dir):
     raw = {r.response_id: r.comment for r in spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).collect()}
     out = cm.comment_classification(spark, sf_dir).collect()
     assert len(out) == sum(1 for r in spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).collect()
@@ -89,6 +90,25 @@ def test_tokenization(spark, sf_dir):
         assert list(r.token_ids) == [vocab.index(w) + 1 if w in vocab else 0 for w in words][:5]
 
 
+def test_class_daily_summary(spark, any_dir):
+    from collections import defaultdict
+
+    groups = defaultdict(list)
+    for r in spark.read.parquet(os.path.join(any_dir, "survey_responses.parquet")).collect():
+        if r.comment is None:
+            continue
+        logits = expected_logits(expected_clean(r.comment))
+        groups[(r.response_ts.date(), logits.index(max(logits)))].append(r.note)
+    want = {k: (len(v), (sum(n for n in v if n is not None) / len([n for n in v if n is not None]))
+                if any(n is not None for n in v) else None) for k, v in groups.items()}
+    got = {(r.response_day, r.pred): (r.responses, r.mean_note)
+           for r in cm.comment_class_daily_summary(spark, any_dir).collect()}
+    assert set(got) == set(want)
+    for k, (n, mean) in want.items():
+        assert got[k][0] == n
+        assert (got[k][1] is None and mean is None) or abs(got[k][1] - mean) < 1e-9
+
+
 def test_top_words(spark, sf_dir):
     from collections import Counter
     counts = Counter()

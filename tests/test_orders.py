@@ -74,7 +74,8 @@ def test_order_total_and_lines_match_expected(spark, sf_dir):
     assert invalid == {b: expected(p)[0] for b, (_, p) in ref.items() if expected(p)[0] is not None}
 
 
-def test_daily_totals_and_top_k(spark, sf_dir):
+def test_daily_totals_and_top_k(spark, any_dir):
+    sf_dir = any_dir
     ref = _stored_batches(sf_dir, spark)
     per_day = {}
     for batch_id, (run_date, payload) in ref.items():
