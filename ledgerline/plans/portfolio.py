@@ -354,3 +354,20 @@ GROUP BY person_id
 """
 
 BALANCE_SNAPSHOT_DEDUP_SQL = "SELECT DISTINCT * FROM loan_balances"
+
+# Components by recursive reachability over document-sharing pairs: fine for
+# checking small tables, where the job itself never builds pairs.
+PERSON_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT person_id FROM persons WHERE person_id IS NOT NULL),
+links AS (
+  SELECT DISTINCT person_id, upper(regexp_replace(document_id, '^\\s+|\\s+$', '', 'g')) AS doc
+  FROM persons WHERE person_id IS NOT NULL AND document_id IS NOT NULL),
+pairs AS (
+  SELECT DISTINCT a.person_id AS src, b.person_id AS dst
+  FROM links a JOIN links b ON a.doc = b.doc WHERE a.doc <> ''),
+reach(src, dst) AS (
+  SELECT person_id, person_id FROM nodes
+  UNION
+  SELECT reach.src, pairs.dst FROM reach JOIN pairs ON pairs.src = reach.dst)
+SELECT src AS person_id, MIN(dst) AS cluster_id, COUNT(*) AS cluster_size FROM reach GROUP BY src
+"""
