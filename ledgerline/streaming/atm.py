@@ -495,3 +495,74 @@ def atm_late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def atm_active_count_hourly_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate number of distinct ATMs reporting in each hour of event time."""
     return _view_job(spark, tables_dir, "atm_active_hourly", active_atms_view)
+
+
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
+
+_RECORDS_SQL = """
+rec AS (
+  SELECT topic, "partition", "offset", "timestamp", value, key, TRY(decode(value)) AS text
+  FROM atm_messages)"""
+
+_MESSAGES_SQL = "WITH" + _RECORDS_SQL + """,
+msg AS (
+  SELECT topic, "partition", "offset", "timestamp",
+    CASE WHEN json_type(text, '$.msg_id') = 'VARCHAR' THEN json_extract_string(text, '$.msg_id') END AS msg_id,
+    json_extract_string(text, '$.atm_id') AS atm_id,
+    json_extract_string(text, '$.status') AS status,
+    TRY_CAST(json_extract_string(text, '$.event_time') AS TIMESTAMPTZ) AS event_time,
+    TRY_CAST(json_extract(text, '$.cash_level') AS DOUBLE) AS cash_level
+  FROM rec
+  WHERE text IS NOT NULL AND json_valid(text) AND json_type(text) = 'OBJECT'
+    AND json_type(text, '$.atm_id') = 'VARCHAR' AND json_type(text, '$.status') = 'VARCHAR'
+    AND json_type(text, '$.event_time') = 'VARCHAR'
+    AND TRY_CAST(json_extract_string(text, '$.event_time') AS TIMESTAMPTZ) IS NOT NULL),
+firsts AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY msg_id ORDER BY "timestamp", topic, "partition", "offset") AS rn,
+         COUNT(*) OVER (PARTITION BY msg_id) AS copies
+  FROM msg WHERE msg_id IS NOT NULL)
+"""
+
+ATM_MESSAGE_DECODE_SQL = "WITH" + _RECORDS_SQL + """
+SELECT topic, "partition", "offset", text IS NOT NULL AS valid, text FROM rec"""
+
+ATM_MESSAGE_AUDIT_SQL = "WITH" + _RECORDS_SQL + """
+SELECT topic, "partition", "offset", "timestamp", CAST(octet_length(value) AS INTEGER) AS value_bytes,
+       text IS NOT NULL AS valid FROM rec"""
+
+ATM_MESSAGE_INGESTION_SQL = "WITH" + _RECORDS_SQL + """
+SELECT topic, "partition", "offset", "timestamp", TRY(decode(key)) AS key, text FROM rec WHERE text IS NOT NULL"""
+
+ATM_TOPIC_ROUTING_SQL = ATM_MESSAGE_INGESTION_SQL
+
+ATM_LATEST_STATE_UPSERT_SQL = _MESSAGES_SQL + """
+SELECT atm_id, status, cash_level, event_time, msg_id FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY atm_id ORDER BY event_time DESC, "timestamp" DESC, topic DESC,
+                                                         "partition" DESC, "offset" DESC) AS latest
+  FROM msg) WHERE latest = 1"""
+
+ATM_STATUS_COUNTS_15MIN_SQL = _MESSAGES_SQL + """
+SELECT to_timestamp(floor(epoch(event_time) / 900) * 900) AS window_start, status, COUNT(*) AS messages
+FROM firsts WHERE rn = 1 GROUP BY 1, 2"""
+
+ATM_LOW_CASH_ALERTS_SQL = _MESSAGES_SQL + """
+SELECT msg_id, atm_id, event_time, status, cash_level FROM firsts
+WHERE rn = 1 AND (status = 'LOW_CASH' OR cash_level < 20000)"""
+
+ATM_MESSAGE_DEDUP_SQL = _MESSAGES_SQL + """
+SELECT msg_id, atm_id, topic, "partition", "offset", copies FROM firsts WHERE rn = 1"""
+
+ATM_LATE_MESSAGE_REPORT_SQL = _MESSAGES_SQL + """,
+lags AS (SELECT *, (epoch_us("timestamp") - epoch_us(event_time)) / 1e6 AS lag FROM msg)
+SELECT CAST("timestamp" AS DATE) AS day, topic, COUNT(*) AS late_messages, MAX(lag) AS max_lag_seconds
+FROM lags WHERE lag > 600 GROUP BY 1, 2"""
+
+ATM_OFFLINE_SESSIONS_SQL = _MESSAGES_SQL + """,
+outage AS (SELECT * FROM firsts WHERE rn = 1 AND status IN ('OFFLINE', 'OUT_OF_SERVICE')),
+marked AS (
+  SELECT *, CASE WHEN event_time - LAG(event_time) OVER (PARTITION BY atm_id ORDER BY event_time)
+                      <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM outage),
+numbered AS (SELECT *, SUM(starts) OVER (PARTITION BY atm_id ORDER BY event_time, msg_id) AS session FROM marked)
+SELECT atm_id, MIN(event_time) AS session_start, MAX(event_time) AS session_end, COUNT(*) AS messages
+FROM numbered GROUP BY atm_id, session"""

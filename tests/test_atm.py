@@ -226,3 +226,14 @@ def test_changelog_follows_a_copy_that_arrives_later_but_happened_earlier(spark,
     assert [(r.msg_id, r.partition, r.offset, r.copies) for r in rows] == [("m1", 1, 3, 2)]
     log = spark.read.parquet(out)
     assert log.select("version").distinct().count() == 2
+
+
+@pytest.mark.parametrize("name", [
+    "atm_message_decode", "atm_message_audit", "atm_message_ingestion", "atm_topic_routing",
+    "atm_latest_state_upsert", "atm_status_counts_15min", "atm_low_cash_alerts", "atm_message_dedup",
+    "atm_late_message_report", "atm_offline_sessions",
+])
+def test_stream_results_match_sql(spark, any_dir, name):
+    from .helpers import assert_same_rows, duck
+
+    assert_same_rows(getattr(atm, name)(spark, any_dir), duck(any_dir), getattr(atm, name.upper() + "_SQL"))
