@@ -836,3 +836,20 @@ CREDIT_SCORE_BACKTEST_SQL = (
     "AVG(s.probabilities_one) AS mean_probability_one "
     "FROM s LEFT JOIN o USING (account_id) GROUP BY s.pure_predictions"
 )
+
+
+def _suffixed(sql: str, suffix: str) -> str:
+    """The snapshot statement with every CTE name suffixed, so two cut-offs fit in one statement."""
+    import re
+
+    for name in ("w", "fact", "pd", "assets", "dep", "debt", "score", "inst", "paid", "cat", "snap", "x", "st"):
+        sql = re.sub(rf"\b{name}\b", name + suffix, sql)
+    return sql
+
+
+CREDIT_SCORING_STORED_STATS_SQL = (
+    _suffixed((_SNAPSHOT_CTES + "," + _X_SQL + "," + _STATS_SQL).format(cutoff="2023-12-31"), "_ref")
+    + "," + (_SNAPSHOT_CTES + "," + _X_SQL).format(cutoff="2024-03-31")[len("WITH"):]
+    + "," + _Z_SQL.replace("FROM x, st)", "FROM x, st_ref)")
+    + "," + _P_SQL.format(cutoff="2024-03-31") + "SELECT * FROM scores"
+)

@@ -13,7 +13,7 @@ QUERIES = {
         "credit_feature_snapshot", "credit_risk_scoring", "standardized_snapshot_features",
         "l2_normalized_features", "snapshot_feature_stats", "riskiest_accounts_top_k", "score_preview",
         "credit_score_summary", "score_change_between_cutoffs", "credit_input_validation",
-        "income_mean_impute", "credit_score_backtest",
+        "income_mean_impute", "credit_score_backtest", "credit_scoring_stored_stats",
     ],
 }
 
