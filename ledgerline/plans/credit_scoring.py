@@ -251,12 +251,24 @@ def credit_scoring_stored_stats(spark: SparkSession, tables_dir: str,
     """Score ``cutoff`` with statistics stored from ``reference_cutoff``.
 
     Each score then depends on its own account only, so scoring any subset of
-    accounts gives the same rows for them.
+    accounts gives the same rows for them.  Both snapshots come from one pass
+    over the facts; the reference statistics are stored, read back and applied.
     """
+    cutoff, reference_cutoff = as_date(cutoff), as_date(reference_cutoff)
     root = new_run_dir(spark, "credit_scoring_stored_stats")
-    store_feature_stats(spark, tables_dir, root, reference_cutoff)
+    snaps = snapshots_from_inputs(credit_inputs(spark, tables_dir), sorted({cutoff, reference_cutoff}))
+    snap_path = os.path.join(root, "credit_snapshot")
+    sinks.replace_partitions(snaps, snap_path, ["cutoff"])
+    schema = StructType(snaps.schema.fields[1:] + [StructField("cutoff", DateType())])
+    stored = spark.read.schema(schema).parquet(snap_path)
+    reference = stored.where(F.col("cutoff") == F.lit(reference_cutoff)).drop("cutoff")
+    current = stored.where(F.col("cutoff") == F.lit(cutoff)).drop("cutoff")
+    stats_path = os.path.join(root, "feature_stats")
+    sinks.replace_partitions(stats_frame(reference, reference_cutoff), stats_path, ["cutoff"])
     stats = load_feature_stats(spark, root, reference_cutoff)
-    return run_credit_scoring(spark, tables_dir, root, cutoff, stats=stats)
+    scores_path = os.path.join(root, "credit_scores")
+    sinks.replace_partitions(score_snapshot(current, cutoff, stats=stats), scores_path, ["score_date"])
+    return sinks.read_partitioned(spark, scores_path, SCORES_SCHEMA, score_date=cutoff).select(*SCORE_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports on scores

@@ -118,7 +118,7 @@ def table_copy_idempotent(spark: SparkSession, tables_dir: str, day: str = DEFAU
 
 def run_table_copy_date_range(spark: SparkSession, tables_dir: str, target: str,
                               first: str = "20230801", last: str = "20230831",
-                              days_per_job: int = 7, progress: str | None = None) -> DataFrame:
+                              days_per_job: int = 31, progress: str | None = None) -> DataFrame:
     """Backfill every day from ``first`` to ``last``, one replaceable slice per day.
 
     Days are processed ``days_per_job`` at a time; finished days are recorded
