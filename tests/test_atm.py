@@ -237,3 +237,16 @@ def test_stream_results_match_sql(spark, any_dir, name):
     from .helpers import assert_same_rows, duck
 
     assert_same_rows(getattr(atm, name)(spark, any_dir), duck(any_dir), getattr(atm, name.upper() + "_SQL"))
+
+
+def test_decode_rejects_bad_bytes_and_nulls(spark):
+    # Made-up records: one value that is not UTF-8 (FF 41), one null value and one good value.
+    ts = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    rows = [(None, b"\xffA", "atm-status-01", 0, 1, ts), (None, None, "atm-status-01", 0, 2, ts),
+            (b"ATM-1", b'{"ok": 1}', "atm-status-02", 1, 3, ts)]
+    df = spark.createDataFrame(rows, atm.RECORD_SCHEMA)
+    got = {r.offset: (r.valid, r.text) for r in atm.decode(df).collect()}
+    assert got == {1: (False, None), 2: (False, None), 3: (True, '{"ok": 1}')}
+    with pytest.raises(Exception):
+        atm.decode(df, strict=True).collect()
+    assert atm.decode(df.where("offset = 3"), strict=True).count() == 1
