@@ -177,6 +177,30 @@ def monthly_due_vs_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.coalesce("amount_paid", F.lit(0)).alias("amount_paid"))
 
 
+def installment_payment_timeliness(spark: SparkSession, tables_dir: str,
+                                   as_of: dt.date | str = dt.date(2024, 6, 30)) -> DataFrame:
+    """Per month of due date up to ``as_of``: instalments paid on time, late by bucket, or unpaid.
+
+    A collections report.  Double-loaded instalment rows are copies and count
+    once; every plan version counts.  ``days_late`` is null while an
+    instalment is unpaid, so a due instalment without it is unpaid.
+    """
+    rows = read_table(spark, tables_dir, "installments").where(
+        F.col("due_date").isNotNull() & (F.col("due_date") <= F.lit(as_date(as_of))))
+    unique = rows.dropDuplicates(["account_id", "installment_no", "plan_version"])
+    late = F.col("days_late")
+    return unique.groupBy(month_of(F.col("due_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("installments"),
+        F.count_if(late <= 0).alias("on_time"),
+        F.count_if(late.between(1, 30)).alias("late_1_30"),
+        F.count_if(late.between(31, 60)).alias("late_31_60"),
+        F.count_if(late.between(61, 90)).alias("late_61_90"),
+        F.count_if(late > 90).alias("late_91_plus"),
+        F.count_if(late.isNull()).alias("unpaid"),
+        F.sum("amount_due").alias("amount_due"),
+    )
+
+
 def monthly_deposit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person and month: net amount, inflow, outflow and number of movements."""
     deposits = read_table(spark, tables_dir, "deposit_movements").where(F.col("event_date").isNotNull())
@@ -355,6 +379,22 @@ GROUP BY person_id
 
 BALANCE_SNAPSHOT_DEDUP_SQL = "SELECT DISTINCT * FROM loan_balances"
 
+INSTALLMENT_PAYMENT_TIMELINESS_SQL = """
+WITH u AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY account_id, installment_no, plan_version) AS rn
+    FROM installments WHERE due_date IS NOT NULL AND due_date <= DATE '2024-06-30') WHERE rn = 1)
+SELECT CAST(date_trunc('month', due_date) AS DATE) AS month, COUNT(*) AS installments,
+  COUNT(*) FILTER (WHERE days_late <= 0) AS on_time,
+  COUNT(*) FILTER (WHERE days_late BETWEEN 1 AND 30) AS late_1_30,
+  COUNT(*) FILTER (WHERE days_late BETWEEN 31 AND 60) AS late_31_60,
+  COUNT(*) FILTER (WHERE days_late BETWEEN 61 AND 90) AS late_61_90,
+  COUNT(*) FILTER (WHERE days_late > 90) AS late_91_plus,
+  COUNT(*) FILTER (WHERE days_late IS NULL) AS unpaid,
+  SUM(amount_due) AS amount_due
+FROM u GROUP BY 1
+"""
+
 # Components by recursive reachability over document-sharing pairs: fine for
 # checking small tables, where the job itself never builds pairs.
 PERSON_IDENTITY_CLUSTERS_SQL = """

@@ -17,7 +17,7 @@ SQL_QUERIES = [
     "person_exposure_at_cutoff", "bureau_unmatched_documents", "late_deposit_bookings", "arrears_bucket_summary",
     "arrears_roll_rates", "account_category_at_cutoff", "latest_bureau_position", "monthly_due_vs_paid",
     "monthly_deposit_totals", "deposit_measure_all_functions", "balance_snapshot_dedup",
-    "person_identity_clusters",
+    "person_identity_clusters", "installment_payment_timeliness",
 ]
 
 
