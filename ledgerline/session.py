@@ -18,8 +18,8 @@ from pyspark.sql import SparkSession
 #: Settings that suit the jobs at scale: adaptive execution with skew-join
 #: splitting, partition coalescing and skew splitting of rebalanced writes;
 #: session windows merged inside each task before the shuffle; the RocksDB
-#: state store for streaming state that outgrows the heap; and UTC as the
-#: session time zone.
+#: state store for streaming state that outgrows the heap, committing only
+#: each micro-batch's changes; and UTC as the session time zone.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -29,6 +29,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
