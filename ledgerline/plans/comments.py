@@ -300,12 +300,6 @@ def comment_full_transliteration(spark: SparkSession, tables_dir: str) -> DataFr
         "response_id", transliterate_text(F.col("comment")).alias("comment_clean"))
 
 
-__all__ = [
-    "daily_response_extract", "comment_normalization", "comment_row_status", "comment_classification",
-    "comment_tokenization", "comment_scoring", "comment_scoring_backfill", "late_response_catchup",
-    "nps_by_channel_day", "comment_class_daily_summary", "comment_top_words", "response_dedup",
-    "comment_full_transliteration", "run_comment_scoring", "run_scoring_backfill", "split_words",
-]
 
 
 # ---------------------------------------------------------------- results stated in SQL (DuckDB)

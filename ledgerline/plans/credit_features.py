@@ -281,14 +281,6 @@ def days_late_last_quarter(spark: SparkSession, tables_dir: str,
     )
 
 
-__all__ = [
-    "DEFAULT_CUTOFF", "LOOKBACK_NAMES", "balance_fact", "balance_fact_at_cutoff",
-    "person_dimension_rows", "person_dimensions", "deposit_features", "external_debt_features",
-    "score_features", "installment_features", "repayment_features", "category_features",
-    "deposit_window_features", "deposit_window_features_as_of", "bureau_debt_window_features",
-    "bureau_score_features", "installment_window_features", "repayment_window_features",
-    "category_change_features", "lookback_window_starts", "days_late_last_quarter",
-]
 
 
 # ---------------------------------------------------------------- results stated in SQL (DuckDB)
