@@ -38,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     p = job("credit-scoring", "score every loan account at a month-end cut-off")
     p.add_argument("--cutoff", required=True)
     p.add_argument("--stats-from", help="score with statistics stored from this earlier cut-off")
+    p.add_argument("--reuse-snapshot", action="store_true", help="score the cut-off's stored snapshot if present")
     p = job("credit-backfill", "score every month end of a range, resuming where a stopped run ended")
     p.add_argument("--first", required=True)
     p.add_argument("--last", required=True)
@@ -77,7 +78,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         if args.stats_from:
             cs.store_feature_stats(spark, args.tables, args.output, args.stats_from)
             stats = cs.load_feature_stats(spark, args.output, args.stats_from)
-        cs.run_credit_scoring(spark, args.tables, args.output, args.cutoff, stats=stats)
+        cs.run_credit_scoring(spark, args.tables, args.output, args.cutoff, stats=stats,
+                              reuse_snapshot=args.reuse_snapshot)
     elif args.job == "credit-backfill":
         from ledgerline.plans import credit_scoring as cs
 

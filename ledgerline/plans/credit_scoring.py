@@ -26,7 +26,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
 from ledgerline.functions.dates import as_date, month_end, month_ends, month_start
@@ -73,6 +73,24 @@ SCORES_SCHEMA = StructType([
     StructField("score_date", DateType()),
 ])
 
+SNAPSHOT_SCHEMA = StructType(
+    [StructField("account_id", LongType()), StructField("person_id", LongType()),
+     StructField("document_id", StringType()), StructField("days_past_due", IntegerType()),
+     StructField("monthly_income", DecimalType(18, 2)), StructField("asset_total", DecimalType(28, 2))]
+    + [StructField(f"deposit_{m}_{w}", DecimalType(28, 2) if m == "sum" else LongType())
+       for w in ("ly", "lq", "l60", "lm") for m in ("sum", "count")]
+    + [StructField(f"debt_{m}_{w}", DecimalType(28, 2) if m == "sum" else DecimalType(18, 2))
+       for w in ("l90", "ly") for m in ("sum", "max")]
+    + [StructField("score_avg_lq", DoubleType()), StructField("score_max_lq", IntegerType())]
+    + [f for w in ("lm", "lq", "ls", "ly") for f in (
+        StructField(f"days_late_sum_{w}", LongType()), StructField(f"days_late_max_{w}", IntegerType()),
+        StructField(f"amount_due_sum_{w}", DecimalType(28, 2)))]
+    + [StructField(f"paid_{m}_{w}", DecimalType(28, 2) if m == "sum" else LongType())
+       for w in ("lm", "lq", "ly") for m in ("sum", "count")]
+    + [StructField(f"category_count_{w}", LongType()) for w in ("lq", "ly", "h")]
+    + [StructField("cutoff", DateType())]
+)
+
 STATS_SCHEMA = StructType([
     StructField("feature", StringType()),
     StructField("mean", DoubleType()),
@@ -161,18 +179,31 @@ def score_snapshot(snapshot: DataFrame, cutoff: dt.date, model: LogisticModel =
     )
 
 
+def stored_snapshot(spark: SparkSession, output_root: str, cutoff: dt.date) -> DataFrame | None:
+    """The snapshot of ``cutoff`` written by an earlier run under ``output_root``, if any."""
+    path = os.path.join(output_root, "credit_snapshot")
+    if cutoff not in sinks.existing_partition_values(spark, path, "cutoff", SNAPSHOT_SCHEMA):
+        return None
+    return sinks.read_partitioned(spark, path, SNAPSHOT_SCHEMA, cutoff=cutoff).drop("cutoff")
+
+
 def run_credit_scoring(spark: SparkSession, tables_dir: str, output_root: str,
                        cutoff: dt.date | str = DEFAULT_CUTOFF,
                        model: LogisticModel = STANDIN_CREDIT_MODEL,
-                       stats: Mapping[str, FeatureStats] | None = None) -> DataFrame:
+                       stats: Mapping[str, FeatureStats] | None = None,
+                       reuse_snapshot: bool = False) -> DataFrame:
     """Score every account at ``cutoff`` and write the scores table partition of the cut-off.
 
     Rerunning a cut-off replaces its partition, so it never doubles rows.
-    Returns the written scores of the cut-off.
+    With ``reuse_snapshot`` a snapshot of the cut-off stored by an earlier run
+    is scored instead of being rebuilt.  Returns the written scores of the
+    cut-off.
     """
     cutoff = as_date(cutoff)
     tables = credit_inputs(spark, tables_dir)
-    snapshot = write_snapshot(spark, snapshot_from_inputs(tables, cutoff), output_root, cutoff)
+    snapshot = stored_snapshot(spark, output_root, cutoff) if reuse_snapshot else None
+    if snapshot is None:
+        snapshot = write_snapshot(spark, snapshot_from_inputs(tables, cutoff), output_root, cutoff)
     scores = score_snapshot(snapshot, cutoff, model, stats)
     path = os.path.join(output_root, "credit_scores")
     sinks.replace_partitions(scores, path, ["score_date"])

@@ -64,3 +64,15 @@ def test_stored_stats_scoring_matches_sql(spark, sf_dir):
     end = sql.index("\nz AS (")
     stored_sql = sql[:start] + f"\nst AS (SELECT {st})," + sql[end:]
     assert_same_rows(cs.credit_scoring_stored_stats(spark, sf_dir), duck(sf_dir), stored_sql)
+
+
+def test_scoring_can_reuse_a_stored_snapshot(spark, sf_dir, work_dir):
+    fresh = {r.account_id: r.probabilities_one for r in cs.run_credit_scoring(spark, sf_dir, work_dir).collect()}
+    stored = cs.stored_snapshot(spark, work_dir, dt.date(2024, 3, 31))
+    assert stored is not None and [f.name for f in stored.schema.fields] == list(cs.SNAPSHOT_COLUMNS)
+    built = cs.snapshot_from_inputs(cs.credit_inputs(spark, sf_dir), "2024-03-31")
+    assert [f.dataType for f in stored.schema.fields] == [f.dataType for f in built.schema.fields]
+    reused = {r.account_id: r.probabilities_one
+              for r in cs.run_credit_scoring(spark, sf_dir, work_dir, reuse_snapshot=True).collect()}
+    assert reused == fresh
+    assert cs.stored_snapshot(spark, work_dir, dt.date(2019, 1, 31)) is None
