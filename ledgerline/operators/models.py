@@ -10,6 +10,7 @@ task.
 from __future__ import annotations
 
 import json
+from urllib.parse import urlparse
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -96,14 +97,22 @@ class ModelFile:
 _MODEL_CACHE: dict[str, object] = {}
 
 
+def _local_path(path: str) -> str | None:
+    """The local path of a plain path or a ``file:`` URI; None for other schemes."""
+    if path.startswith("file:"):
+        return urlparse(path).path
+    return None if "://" in path else path
+
+
 def _read_text(path: str) -> str:
-    if "://" in path and not path.startswith("file://"):
+    local = _local_path(path)
+    if local is None:
         import pyarrow.fs as pafs
 
         fs, inner = pafs.FileSystem.from_uri(path)
         with fs.open_input_stream(inner) as handle:
             return handle.read().decode("utf-8")
-    with open(path.removeprefix("file://"), encoding="utf-8") as handle:
+    with open(local, encoding="utf-8") as handle:
         return handle.read()
 
 
@@ -123,7 +132,7 @@ def _load_model_cached(path: str):
                 import joblib
             except ImportError as exc:
                 raise RuntimeError("loading a pickled model needs joblib, which is not installed") from exc
-            model = joblib.load(path.removeprefix("file://"))
+            model = joblib.load(_local_path(path) or path)
         _MODEL_CACHE[path] = model
     return model
 
