@@ -57,3 +57,16 @@ def test_column_helpers(spark):
     doc = '[{"11cl": {"id2label": {"0": "neutral", "1": "praise"}, "label2id": {"neutral": 0, "praise": 1}}}]'
     got = {r.class_id: r.label for r in label_catalogue(spark.createDataFrame([(doc,)], "json string"), "11cl").collect()}
     assert got == {0: "neutral", 1: "praise"}
+
+
+def test_measures_pre_aggregate_before_the_shuffle(spark, sf_dir):
+    plan = plan_of(credit_features.deposit_window_features(spark, sf_dir))
+    assert "partial_sum" in plan and "partial_count" in plan
+    first_exchange = plan.index("Exchange")
+    assert plan.index("partial_sum") > 0 and "HashAggregate" in plan[:first_exchange + 2000]
+
+
+def test_median_never_uses_a_per_group_buffer(spark, sf_dir):
+    plan = plan_of(portfolio.deposit_measure_all_functions(spark, sf_dir))
+    assert "percentile" not in plan.lower()
+    assert "RangePartitioning" in plan
