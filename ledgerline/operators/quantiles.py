@@ -7,7 +7,8 @@ Here the median is found by rank instead:
 1. count each (group, value) pair, a shuffle on both columns, so a hot group
    is spread over many tasks;
 2. range-partition the pairs by (group, value) and number them within each
-   (group, task) slice: a slice is never larger than one task's share;
+   (group, task) slice: a slice is never larger than one task's share; the
+   numbered pairs are checkpointed, so every later step sees one assignment;
 3. turn the per-slice totals (one row per group and task) into offsets with a
    window over the group's slices, giving every pair its global rank range;
 4. pick the values at the two middle ranks with a decomposable ``min``.
@@ -20,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import checkpoint_root
+
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
                  partitions: int | None = None) -> DataFrame:
@@ -34,7 +37,11 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
                .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n")))
     ranged = counted.repartitionByRange(n_parts, *keys, value).withColumn("__slice", F.spark_partition_id())
     in_slice = Window.partitionBy(*keys, "__slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = ranged.withColumn("__upto", F.sum("__n").over(in_slice))
+    # The slice numbers come from the range partitioning, whose bounds are sampled
+    # each time it runs; both uses below must see one and the same assignment, so
+    # the numbered pairs are checkpointed once to the shared checkpoint folder.
+    checkpoint_root(spark)
+    ranged = ranged.withColumn("__upto", F.sum("__n").over(in_slice)).checkpoint()
     slices = ranged.groupBy(*keys, "__slice").agg(F.sum("__n").alias("__slice_n"))
     before = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("__offset", F.coalesce(F.sum("__slice_n").over(before), F.lit(0))).withColumn(

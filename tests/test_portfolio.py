@@ -108,3 +108,23 @@ def test_exact_median_matches_numpy_with_a_hot_group(spark):
         if vals:
             want[k] = float(np.median(vals))
     assert got == want
+
+
+def test_exact_median_with_coarse_range_sampling(spark):
+    import random
+
+    import numpy as np
+
+    from ledgerline.operators.quantiles import exact_median
+
+    rng = random.Random(11)
+    rows = [(k, float(rng.randint(0, 2000))) for k in (1, 2, 3) for _ in range(3000)]
+    before = spark.conf.get("spark.sql.execution.rangeExchange.sampleSizePerPartition")
+    spark.conf.set("spark.sql.execution.rangeExchange.sampleSizePerPartition", "1")
+    try:
+        df = spark.createDataFrame(rows, "k bigint, v double").repartition(6)
+        got = {r.k: r.median for r in exact_median(df, ["k"], "v", partitions=9).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.rangeExchange.sampleSizePerPartition", before)
+    want = {k: float(np.median([v for kk, v in rows if kk == k])) for k in (1, 2, 3)}
+    assert got == want
