@@ -2,10 +2,11 @@
 
 ``normalize_text`` lower-cases a comment, folds it to ASCII, splits it on runs
 of Unicode white space, replaces whole chat words and joins the words with
-single spaces.  Everything is a native expression except the fold: Spark has no
-Unicode NFKD normalisation, so folding runs in an Arrow-batched pandas UDF that
-receives only the rows holding a non-ASCII character (ASCII text is already
-folded and is passed as null, which costs almost nothing to transfer).
+single spaces.  Everything is a native expression except part of the fold: Spark has no
+Unicode NFKD normalisation.  Accented Latin letters fold natively through a
+``translate`` table generated from the fold rule; an Arrow-batched pandas UDF
+receives only the rows still holding a non-ASCII character (other rows are
+passed as null, which costs almost nothing to transfer).
 """
 
 from __future__ import annotations
@@ -64,10 +65,36 @@ def _fold_batch(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else fold_string(t))
 
 
+def _native_folds(first: int = 0x80, last: int = 0x24F) -> dict[str, str]:
+    """Characters of the Latin blocks whose fold is one ASCII character, by the fold rule itself."""
+    table = {}
+    for code in range(first, last + 1):
+        ch = chr(code)
+        folded = fold_string(ch)
+        if len(folded) == 1 and folded.isascii():
+            table[ch] = folded
+    return table
+
+
+_NATIVE_FOLDS = _native_folds()
+_FOLD_FROM = "".join(_NATIVE_FOLDS)
+_FOLD_TO = "".join(_NATIVE_FOLDS.values())
+
+
 def fold_to_ascii(col: Column) -> Column:
-    """Fold text to ASCII; only rows with a non-ASCII character reach Python."""
-    needs = F.when(col.rlike(NON_ASCII), col)
-    return F.coalesce(_fold_batch(needs), col)
+    """Fold text to ASCII.
+
+    Accented Latin letters and the multi-letter extras are folded natively
+    (``translate`` with a table built from the fold rule, then ``replace``);
+    only rows that still hold a non-ASCII character (other scripts, emoji,
+    ligatures, combining marks) reach Python, which folds their whole text.
+    """
+    native = F.translate(col, _FOLD_FROM, _FOLD_TO)
+    for src, dst in EXTRA_FOLDS.items():
+        if len(dst) > 1:
+            native = F.replace(native, F.lit(src), F.lit(dst))
+    needs = F.when(native.rlike(NON_ASCII), col)
+    return F.coalesce(_fold_batch(needs), native)
 
 
 def lowercase_text(col: Column) -> Column:

@@ -257,3 +257,13 @@ def test_user_tokenizer_and_version_file(spark, work_dir):
         handle.write("trained 2024-01\n  v3.2  \n\n")
     assert read_model_version(version_file) == "v3.2"
     assert stamp_model_version(df, "v3.2").select("version").distinct().first()[0] == "v3.2"
+
+
+def test_native_fold_equals_the_rule_on_every_latin_character(spark):
+    from ledgerline.functions.text import fold_string, fold_to_ascii
+
+    chars = [chr(c) for c in range(0x80, 0x250)] + ["é", "ﬁ", "😀", "Ωμέγα", "ǆ"]
+    words = ["x" + ch + "y" for ch in chars]
+    df = spark.createDataFrame([(w,) for w in words], "t string")
+    got = [r[0] for r in df.select(fold_to_ascii(F.col("t"))).collect()]
+    assert got == [fold_string(w) for w in words]
