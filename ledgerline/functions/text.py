@@ -89,12 +89,18 @@ def fold_to_ascii(col: Column) -> Column:
     only rows that still hold a non-ASCII character (other scripts, emoji,
     ligatures, combining marks) reach Python, which folds their whole text.
     """
+    native = _native_fold(col)
+    needs = F.when(native.rlike(NON_ASCII), col)
+    return F.coalesce(_fold_batch(needs), native)
+
+
+def _native_fold(col: Column) -> Column:
+    """The fold of the Latin characters that Spark can do itself; other characters stay."""
     native = F.translate(col, _FOLD_FROM, _FOLD_TO)
     for src, dst in EXTRA_FOLDS.items():
         if len(dst) > 1:
             native = F.replace(native, F.lit(src), F.lit(dst))
-    needs = F.when(native.rlike(NON_ASCII), col)
-    return F.coalesce(_fold_batch(needs), native)
+    return native
 
 
 def lowercase_text(col: Column) -> Column:
@@ -192,7 +198,8 @@ def _transliterate_batch(texts: pd.Series) -> pd.Series:
 def transliterate_text(col: Column, mapping: Mapping[str, str] = CHAT_WORDS) -> Column:
     """Clean-up with complete transliteration: every script ends as ASCII words."""
     lowered = lowercase_text(col)
-    ascii_text = F.coalesce(_transliterate_batch(F.when(lowered.rlike(NON_ASCII), lowered)), lowered)
+    native = F.lower(_native_fold(lowered))
+    ascii_text = F.coalesce(_transliterate_batch(F.when(native.rlike(NON_ASCII), lowered)), native)
     return F.array_join(replace_words(split_words(ascii_text), mapping), " ")
 
 

@@ -267,3 +267,14 @@ def test_native_fold_equals_the_rule_on_every_latin_character(spark):
     df = spark.createDataFrame([(w,) for w in words], "t string")
     got = [r[0] for r in df.select(fold_to_ascii(F.col("t"))).collect()]
     assert got == [fold_string(w) for w in words]
+
+
+def test_transliteration_native_path_equals_the_python_rule(spark, sf_dir):
+    from ledgerline.functions.text import transliterate_string
+
+    rows = spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).select("response_id", "comment")
+    raw = {r.response_id: r.comment for r in rows.collect()}
+    for r in cm.comment_full_transliteration(spark, sf_dir).collect():
+        text = raw[r.response_id]
+        words = transliterate_string(text).split() if text is not None else []
+        assert r.comment_clean == " ".join(CHAT.get(w, w) for w in words)
