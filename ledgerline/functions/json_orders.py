@@ -31,9 +31,13 @@ def payload_entries(parsed: Column) -> Column:
     return F.try_variant_get(parsed, "$", "map<string,variant>")
 
 
-def payload_reason(payload: Column) -> Column:
-    """Why a payload cannot be totalled: null, not_json, not_object or non_numeric_value; null when valid."""
-    parsed = parse_payload(payload)
+def payload_reason(payload: Column, parsed: Column | None = None) -> Column:
+    """Why a payload cannot be totalled: null, not_json, not_object or non_numeric_value; null when valid.
+
+    ``parsed`` is the payload already parsed with ``parse_payload``, when the
+    caller holds it, so the text is parsed once.
+    """
+    parsed = parse_payload(payload) if parsed is None else parsed
     entries = payload_entries(parsed)
     all_numbers = F.forall(F.map_values(entries),
                            lambda v: F.schema_of_variant(v).rlike(NUMERIC_TYPES))
@@ -43,9 +47,9 @@ def payload_reason(payload: Column) -> Column:
             .when(~all_numbers, F.lit("non_numeric_value")))
 
 
-def order_amounts(payload: Column) -> Column:
+def order_amounts(payload: Column, parsed: Column | None = None) -> Column:
     """``map<string, decimal(38,2)>`` of order id to amount for a valid payload."""
-    entries = payload_entries(parse_payload(payload))
+    entries = payload_entries(parse_payload(payload) if parsed is None else parsed)
     return F.transform_values(entries, lambda _k, v: F.try_variant_get(v, "$", AMOUNT_TYPE))
 
 
