@@ -70,7 +70,8 @@ def test_normalization_matches_plain_python_and_laws(spark, any_dir):
         assert r.upper_again == r.t
 
 
-def test_classification_matches_plain_python(spark, sf_dir):
+def test_classification_matches_plain_python(spark, any_dir):
+    sf_dir = any_dir
     raw = {r.response_id: r.comment for r in spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).collect()}
     out = cm.comment_classification(spark, sf_dir).collect()
     assert len(out) == sum(1 for r in spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).collect()
@@ -82,7 +83,8 @@ def test_classification_matches_plain_python(spark, sf_dir):
         assert r.version == "standin-1"
 
 
-def test_tokenization(spark, sf_dir):
+def test_tokenization(spark, any_dir):
+    sf_dir = any_dir
     vocab = ["por", "que", "porque", "atencion", "realidad", "servicio", "cajero", "tarjeta", "cuenta", "banco"]
     raw = {r.response_id: r.comment for r in spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).collect()}
     for r in cm.comment_tokenization(spark, sf_dir, max_length=5).collect():
@@ -109,7 +111,8 @@ def test_class_daily_summary(spark, any_dir):
         assert (got[k][1] is None and mean is None) or abs(got[k][1] - mean) < 1e-9
 
 
-def test_top_words(spark, sf_dir):
+def test_top_words(spark, any_dir):
+    sf_dir = any_dir
     from collections import Counter
     counts = Counter()
     for r in spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).collect():

@@ -53,7 +53,8 @@ def _stored_batches(sf_dir, spark):
     return {r.batch_id: (r.run_date, r.payload) for r in rows}
 
 
-def test_order_total_and_lines_match_expected(spark, sf_dir):
+def test_order_total_and_lines_match_plain_python(spark, any_dir):
+    sf_dir = any_dir
     ref = _stored_batches(sf_dir, spark)
     got = {r.batch_id: r for r in od.order_total(spark, sf_dir).collect()}
     assert set(got) == set(ref)
