@@ -72,7 +72,7 @@ def rows_of_duck(con, sql: str, digits: int = 6) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, con, sql: str, digits: int = 6) -> None:
-    """Both sides give the same multiset of rows, doubles rounded to ``digits`` places."""
+    """Both sides give the same multiset of rows; doubles agree to within 10 ** -digits."""
     got = rows_of_spark(spark_df, digits)
     want = rows_of_duck(con, sql, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
