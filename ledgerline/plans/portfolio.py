@@ -18,6 +18,7 @@ from ledgerline.functions.dates import as_date
 from ledgerline.functions.text import canonical_text
 from ledgerline.operators.components import connected_components
 from ledgerline.operators.measures import Measure, window_measure
+from ledgerline.operators.ranking import top_n_per_group
 from ledgerline.plans.credit_features import DEFAULT_CUTOFF, balance_fact
 from ledgerline.session import new_run_dir
 from ledgerline.sources import sinks
@@ -225,6 +226,27 @@ def person_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         "person_id", F.col("component").alias("cluster_id"), "cluster_size")
 
 
+def deposit_concentration_top_persons(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Per month, the share of deposit inflow held by the ``n`` largest depositors.
+
+    Inflow is the sum of positive amounts per person and month (a partial
+    aggregation, so a payroll client with a large share of rows is reduced per
+    task).  The top ``n`` per month are found exactly in two stages
+    (``operators.ranking.top_n_per_group``); ties go to the smaller person.
+    """
+    deposits = read_table(spark, tables_dir, "deposit_movements").where(
+        F.col("event_date").isNotNull() & (F.col("amount") > 0))
+    inflow = deposits.groupBy(month_of(F.col("event_date")).alias("month"), "person_id").agg(
+        F.sum("amount").alias("inflow"))
+    totals = inflow.groupBy("month").agg(F.sum("inflow").alias("total_inflow"),
+                                         F.count(F.lit(1)).alias("depositors"))
+    top = top_n_per_group(inflow, ["month"], n, [F.col("inflow").desc(), F.col("person_id").asc()])
+    top_sums = top.groupBy("month").agg(F.sum("inflow").alias("top_inflow"))
+    joined = totals.join(top_sums, "month")
+    return joined.select("month", "depositors", "top_inflow", "total_inflow",
+                         (F.col("top_inflow").cast("double") / F.col("total_inflow").cast("double")).alias("top_share"))
+
+
 def approx_distinct_depositors_monthly(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct persons with deposit movements per calendar month (HyperLogLog++)."""
     deposits = read_table(spark, tables_dir, "deposit_movements").where(F.col("event_date").isNotNull())
@@ -411,3 +433,14 @@ reach(src, dst) AS (
   SELECT reach.src, pairs.dst FROM reach JOIN pairs ON pairs.src = reach.dst)
 SELECT src AS person_id, MIN(dst) AS cluster_id, COUNT(*) AS cluster_size FROM reach GROUP BY src
 """
+
+DEPOSIT_CONCENTRATION_TOP_PERSONS_SQL = """
+WITH inflow AS (
+  SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, person_id, SUM(amount) AS inflow
+  FROM deposit_movements WHERE event_date IS NOT NULL AND amount > 0 GROUP BY 1, 2),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY month ORDER BY inflow DESC, person_id) AS rn FROM inflow)
+SELECT month, COUNT(*) AS depositors, SUM(inflow) FILTER (WHERE rn <= 10) AS top_inflow,
+       SUM(inflow) AS total_inflow,
+       CAST(SUM(inflow) FILTER (WHERE rn <= 10) AS DOUBLE) / CAST(SUM(inflow) AS DOUBLE) AS top_share
+FROM ranked GROUP BY month
+"""

@@ -17,7 +17,7 @@ SQL_QUERIES = [
     "person_exposure_at_cutoff", "bureau_unmatched_documents", "late_deposit_bookings", "arrears_bucket_summary",
     "arrears_roll_rates", "account_category_at_cutoff", "latest_bureau_position", "monthly_due_vs_paid",
     "monthly_deposit_totals", "deposit_measure_all_functions", "balance_snapshot_dedup",
-    "person_identity_clusters", "installment_payment_timeliness",
+    "person_identity_clusters", "installment_payment_timeliness", "deposit_concentration_top_persons",
 ]
 
 
@@ -128,3 +128,17 @@ def test_exact_median_with_coarse_range_sampling(spark):
         spark.conf.set("spark.sql.execution.rangeExchange.sampleSizePerPartition", before)
     want = {k: float(np.median([v for kk, v in rows if kk == k])) for k in (1, 2, 3)}
     assert got == want
+
+
+def test_top_n_per_group_with_a_hot_group(spark):
+    import random
+
+    from ledgerline.operators.ranking import top_n_per_group
+
+    rng = random.Random(3)
+    rows = [(1, i, rng.randint(0, 100)) for i in range(2000)] + [(2, i, rng.randint(0, 100)) for i in range(5)]
+    df = spark.createDataFrame(rows, "g int, id int, v int").repartition(7)
+    got = {(r.g, r.rank): r.id for r in top_n_per_group(df, ["g"], 4, [F.col("v").desc(), F.col("id").asc()]).collect()}
+    for g in (1, 2):
+        want = sorted([(v, i) for gg, i, v in rows if gg == g], key=lambda t: (-t[0], t[1]))[:4]
+        assert [got[(g, k)] for k in range(1, len(want) + 1)] == [i for _, i in want]
