@@ -1,14 +1,13 @@
-"""Connected components of a bipartite graph of entities linked through shared attributes.
-
-Entities (such as customer numbers) are linked when they share an attribute
-value (such as a cleaned identity document), transitively.  Instead of
-emitting every pair of entities that share a value (quadratic in the size of
-the group), labels flow through the values: each round takes, per value, the
-smallest label of its entities and, per entity, the smallest label of its
-values.  Both steps are ``groupBy`` minimums, pre-aggregated on the map side,
-so a value shared by a large share of all entities costs one row per task.
-Each round's labels are checkpointed to the shared checkpoint folder, which
-cuts the lineage and lets a lost executor recompute from the last round.
+"""Connected components of large graphs, in rounds that grow with the logarithm of the longest chain.
+
+Links are rewritten until every node points straight at the smallest node of
+its component.  Each round first hands every node's larger neighbours to its
+smallest neighbour, then does the same for its smaller neighbours; both steps
+shorten chains by half and never add links.  No step gathers the neighbours of
+one node: the smallest neighbour is a ``groupBy`` minimum that pre-aggregates
+per task, and it is joined back to the links, where adaptive execution splits
+hot nodes.  Each round is checkpointed to the shared checkpoint folder, which
+cuts the lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -19,28 +18,52 @@ from pyspark.sql import functions as F
 from ledgerline.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, node: str, value: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its component.
+def _point_to_smallest(links: DataFrame) -> DataFrame:
+    """One round: links (a, b) become links to the smallest neighbour of ``a`` on either side."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+    larger = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    least = larger.groupBy("a").agg(F.min("b").alias("low"))
+    return (larger.join(least, "a")
+            .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
+                                      F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("l"))
+            .select("l.*").where("a > b").distinct())
+
+
+def component_labels(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(``node``, ``component``) of every node with a link to a smaller node of its component.
+
+    ``component`` is the smallest node of the component.  Nodes without a row
+    are the smallest of their own component.  Null ends and self-links are
+    ignored.  The loop runs over rounds, never over data.
+    """
+    checkpoint_root(links.sparkSession)
+    current = (links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
+               .where(F.col(left).isNotNull() & F.col(right).isNotNull()).where("a > b").distinct().checkpoint())
+
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    before = state(current)
+    while before[0]:
+        current = _point_to_smallest(current).checkpoint()
+        after = state(current)
+        if after == before:
+            break
+        before = after
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def connected_components(nodes: DataFrame, links: DataFrame, node: str, value: str) -> DataFrame:
+    """Label every node with the smallest node it is tied to through shared values, transitively.
 
     ``nodes`` holds the distinct ``node`` ids; ``links`` holds (``node``,
-    ``value``) pairs.  Returns ``node``, ``component``.  The loop runs on the
-    driver over rounds, never over data; it stops when a round changes no
-    label.
+    ``value``) pairs.  Every node of a value is linked to the smallest node of
+    that value, so a value shared by n nodes gives n links, not n * n pairs.
+    Returns ``node``, ``component``.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
     pairs = links.select(node, value).where(F.col(node).isNotNull() & F.col(value).isNotNull()).distinct()
-    pairs = pairs.checkpoint()
-    labels = nodes.select(node, F.col(node).alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        per_value = pairs.join(labels, node).groupBy(value).agg(F.min("component").alias("via_value"))
-        per_node = pairs.join(per_value, value).groupBy(node).agg(F.min("via_value").alias("via_node"))
-        updated = labels.join(per_node, node, "left").select(
-            node, F.least("component", F.coalesce("via_node", "component")).alias("component"),
-            (F.col("via_node") < F.col("component")).alias("moved"))
-        updated = updated.checkpoint()
-        if updated.where("moved").limit(1).count() == 0:
-            return updated.select(node, "component")
-        labels = updated.select(node, "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    first = pairs.groupBy(value).agg(F.min(node).alias("first_node"), F.count("*").alias("n")).where("n > 1")
+    labels = component_labels(pairs.join(first, value).select(node, "first_node"), node, "first_node")
+    return (nodes.join(labels, nodes[node] == labels["node"], "left")
+            .select(nodes[node], F.coalesce("component", nodes[node]).alias("component")))

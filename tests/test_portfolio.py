@@ -142,3 +142,10 @@ def test_top_n_per_group_with_a_hot_group(spark):
     for g in (1, 2):
         want = sorted([(v, i) for gg, i, v in rows if gg == g], key=lambda t: (-t[0], t[1]))[:4]
         assert [got[(g, k)] for k in range(1, len(want) + 1)] == [i for _, i in want]
+
+
+def test_components_settle_on_a_long_chain(spark):
+    """A chain of 3,000 nodes linked only to their neighbours is one component."""
+    links = spark.range(3000).selectExpr("id as node", "explode(array(id, id + 1)) as value")
+    got = connected_components(links.select("node").distinct(), links, "node", "value")
+    assert got.selectExpr("count(*)", "max(component)").first()[:] == (3000, 0)
