@@ -25,6 +25,27 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """(``doc``, ``row_address``): whole rows as one column, so that added names cannot clash with theirs.
+
+    ``row_address`` follows from the row's place in the stored table: it tells
+    repeated rows apart, and reading the same table again gives the same value.
+    """
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
+                       F.monotonically_increasing_id().alias("row_address"))
+
+
+def select_rows(docs: DataFrame, addresses: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` whose ``row_address`` is (``left_semi``) or is not (``left_anti``) among ``addresses``."""
+    return packed(docs).join(addresses.select("row_address"), "row_address", how).select("doc.*")
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: str, broadcast_rows: int = 100_000) -> DataFrame:
+    """A table of rows that the job knows, broadcast in joins unless there are more than ``broadcast_rows``."""
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if len(rows) <= broadcast_rows else table
+
+
 def words(text: Column) -> Column:
     """Array of the words of ``text``; null and blank texts give an empty array."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WORD_SEPARATORS))

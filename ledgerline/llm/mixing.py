@@ -21,7 +21,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import read, stored, words
+from ledgerline.llm.corpus import packed, read, small_table, stored, words
 
 HASH_BITS = 62
 #: Most sums that one pass of the cut-off search brings to the driver, as a power of two.
@@ -99,7 +99,7 @@ def _cut_offs(rows: DataFrame, wanted: dict[str, float]) -> dict[str, int]:
     left, depth = dict(wanted), 0
     while left and depth < HASH_BITS:
         bits = min(HASH_BITS - depth, max(1, PASS_BITS - ceil(log2(len(left) + 1))))
-        edge = spark.createDataFrame([(p, cut[p] >> (HASH_BITS - depth)) for p in left], "pattern string, edge long")
+        edge = small_table(spark, [(p, cut[p] >> (HASH_BITS - depth)) for p in left], "pattern string, edge long")
         sums = (rows.join(edge, "pattern").where(F.shiftright("code", HASH_BITS - depth) == F.col("edge"))
                 .groupBy("pattern", F.shiftright("code", HASH_BITS - depth - bits).alias("prefix"))
                 .agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect())
@@ -133,13 +133,11 @@ def mix(docs: DataFrame, sources: Column, weights: Sequence[float] = (3, 1, 2),
     """
     spark = docs.sparkSession
     added = ("size", "source_size", "target", "times", "taken")
-    address = F.monotonically_increasing_id()
-    code = F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text), 22), 20).bitwiseOR(
-        F.shiftrightunsigned(F.xxhash64(address), 44))
-    measured = docs.select(
-        *(c for c in docs.columns if c not in added), F.size(words(F.col(text))).cast("long").alias("size"),
-        F.to_json(F.array_sort(F.array_distinct(sources)), {"ignoreNullFields": "false"}).alias("pattern"),
-        code.alias("code"))
+    code = F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc.doc_id", f"doc.{text}"), 22), 20).bitwiseOR(
+        F.shiftrightunsigned(F.xxhash64("row_address"), 44))
+    measured = packed(docs.withColumn("_sources", sources)).select(
+        "doc", F.size(words(F.col(f"doc.{text}"))).cast("long").alias("size"),
+        F.to_json(F.array_sort(F.array_distinct("doc._sources"))).alias("pattern"), code.alias("code"))
     rows = stored(measured.select("pattern", "code", "size"), "mix-sizes")
     counted = [(r.pattern, json.loads(r.pattern), float(r.size)) for r in
                rows.where("pattern is not null").groupBy("pattern").agg(F.sum("size").alias("size")).collect()]
@@ -155,24 +153,24 @@ def mix(docs: DataFrame, sources: Column, weights: Sequence[float] = (3, 1, 2),
     whole = {p: min(passes, int((t + 0.5) // size)) if size else 0 for (p, _, size), t in zip(counted, take)}
     rest = {p: max(0.0, t - whole[p] * size) for (p, _, size), t in zip(counted, take)}
     cuts = _cut_offs(rows, {p: r for p, r in rest.items() if r >= 1})
-    cut_table = spark.createDataFrame(
-        [(p, whole[p], cuts.get(p, 0), rest[p], float(sum(sizes[s] for s in m)), float(sum(targets[s] for s in m)))
+    cut_table = small_table(
+        spark, [(p, whole[p], cuts.get(p, 0), rest[p], float(sum(sizes[s] for s in m)), float(sum(targets[s] for s in m)))
          for p, m, _ in counted],
         "pattern string, whole int, cut long, rest double, source_size double, target double")
     # One more document of each pattern closes most of the gap that the cut-off leaves.
-    gap = (rows.join(cut_table, "pattern").groupBy("pattern", "rest")
-           .agg(F.sum(F.when(F.col("code") < F.col("cut"), F.col("size")).otherwise(0)).alias("below"))
-           .select("pattern", (F.col("rest") - F.col("below")).alias("gap")))
+    below = rows.join(cut_table, "pattern").where("code < cut").groupBy("pattern").agg(F.sum("size").alias("size")).collect()
+    gaps = {**rest, **{r.pattern: rest[r.pattern] - r.size for r in below}}
+    gap = small_table(spark, list(gaps.items()), "pattern string, gap double")
     closest = (rows.join(cut_table, "pattern").join(gap, "pattern").where("code >= cut and size > 0 and size < 2 * gap")
                .groupBy("pattern").agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "code"))["code"].alias("filler")))
     fillers = {r.pattern: r.filler for r in closest.collect()}
-    filler_table = spark.createDataFrame([(p, fillers.get(p)) for p, _, _ in counted], "pattern string, filler long")
+    filler_table = small_table(spark, list(fillers.items()), "pattern string, filler long")
 
     once_more = (F.col("code") < F.col("cut")) | F.coalesce(F.col("code") == F.col("filler"), F.lit(False))
     times = F.coalesce(F.col("whole") + once_more.cast("int"), F.lit(0))
-    return (measured.join(cut_table.join(filler_table, "pattern"), "pattern", "left")
+    return (measured.join(cut_table, "pattern", "left").join(filler_table, "pattern", "left")
             .withColumn("times", F.least(times, F.lit(passes)))
-            .select(*(c for c in docs.columns if c not in added), "size",
+            .select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in added), "size",
                     F.coalesce(F.col("source_size"), F.lit(0)).cast("long").alias("source_size"),
                     F.coalesce("target", F.lit(0.0)).alias("target"), "times",
                     (F.col("size") * F.col("times")).alias("taken")))
