@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import column_batches, read
+from ledgerline.llm.corpus import column_batches, read, select_rows
 
 WORD = re.compile(r"\w+")
 ITEMS_AT_ONCE = 20_000
@@ -208,9 +208,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, question: str = "text", answer
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the rows that repeat a benchmark item."""
-    leaking = find_leaks(docs, items).select("row_address").distinct()
-    return (docs.withColumn("row_address", F.monotonically_increasing_id())
-            .join(leaking, "row_address", "left_anti").select(*docs.columns))
+    return select_rows(docs, find_leaks(docs, items), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

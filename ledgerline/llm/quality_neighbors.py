@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import column_batches, one_label_each, read, training_fold
+from ledgerline.llm.corpus import column_batches, one_label_each, read, select_rows, training_fold
 
 #: Character classes by their characters; bytes outside ASCII count as small letters, the rest as class 0.
 CLASSES = (b"", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n\r", b".,;:",
@@ -135,9 +135,8 @@ def score_documents(docs: DataFrame, model: NeighborModel, text: str = "text", b
 
 def good_documents(docs: DataFrame, model: NeighborModel, least: float = 0.3) -> DataFrame:
     """``docs`` without the rows that score below ``least``."""
-    poor = score_documents(docs, model).where(F.col("score") < least).select("row_address")
-    return (docs.withColumn("row_address", F.monotonically_increasing_id())
-            .join(poor, "row_address", "left_anti").select(*docs.columns))
+    poor = score_documents(docs, model).where(F.col("score") < least)
+    return select_rows(docs, poor, "left_anti")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,7 +121,8 @@ def certified_cut_offs(measured: DataFrame, labels: DataFrame, false_rejections:
                     F.expr("count_if(label = 0 AND value > cut_off)").alias("poor_rejected")))
     tests = tried.agg(F.coalesce(F.sum(F.size("cut_offs")), F.lit(1)).alias("tests"))
     chance = chance_of_so_few("good_rejected", "good", false_rejections / len(RULES))
-    gain = F.col("poor_rejected") / F.col("poor") - F.col("good_rejected") / F.col("good")
+    # A good document lost weighs as much as ten poor ones kept.
+    gain = F.col("poor_rejected") / F.col("poor") - 10 * F.col("good_rejected") / F.col("good")
     return (counted.where("good > 0 AND poor > 0").withColumn("chance", chance).join(F.broadcast(tests))
             .where(F.col("chance") <= error / F.col("tests")).withColumn("gain", gain).where("gain > 0")
             .groupBy("lang", "rule").agg(F.max_by("cut_off", F.struct("gain", "cut_off")).alias("cut_off")))

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import read, stored
+from ledgerline.llm.corpus import packed, read, small_table, stored
 
 CODE_BITS = 62
 #: Most counts by prefix that one pass brings to the driver, as a power of two.
@@ -68,7 +68,7 @@ def shard_directory(codes: DataFrame, limit: int) -> list[tuple[int, int, int]]:
         bits = min(room, CODE_BITS - depth, max(1, ceil(log2(max(2.0, largest / limit))) + 3))
         rows = codes
         if depth:
-            of = spark.createDataFrame(pd.DataFrame({"bucket": too_large}))
+            of = small_table(spark, [(int(b),) for b in too_large], "bucket long")
             rows = codes.join(of, F.shiftright("code", CODE_BITS - depth) == of["bucket"], "left_semi")
         counted = (rows.groupBy(F.shiftright("code", CODE_BITS - depth - bits).alias("prefix"))
                    .agg(F.sum("size").alias("size"), F.count("*").alias("rows")).toPandas())
@@ -103,8 +103,9 @@ def with_shards(docs: DataFrame, limit: int = SHARD_BYTES, text: str = "text") -
         return pd.DataFrame({"shard": at.astype(np.int32), "shard_prefix": [named[i] for i in at],
                              "shard_bytes": buckets[at, 2]})
 
-    own = [c for c in docs.columns if c not in ("shard", "shard_prefix", "shard_bytes")]
-    return docs.withColumn("_found", look_up(code)).select(*own, "_found.*")
+    own = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("shard", "shard_prefix", "shard_bytes")]
+    return (packed(docs).withColumn("found", look_up(row_code(F.col("doc.doc_id"), F.col("row_address"))))
+            .select(*own, "found.*"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import column_batches, read, stored
+from ledgerline.llm.corpus import column_batches, read, select_rows, stored
 from ledgerline.operators.components import component_labels
 
 FINGERPRINT_BYTES = 8
@@ -161,9 +161,8 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3
     """``docs`` with one row of each near-duplicate group: the one with the smallest id, and of repeated ids one row."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_address")
-    kept = groups.groupBy("root").agg(F.min(order)["row_address"].alias("kept_address"))
-    return (docs.withColumn("kept_address", F.monotonically_increasing_id())
-            .join(kept.select("kept_address"), "kept_address", "left_semi").select(*docs.columns))
+    kept = groups.groupBy("root").agg(F.min(order)["row_address"].alias("row_address"))
+    return select_rows(docs, kept, "left_semi")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
