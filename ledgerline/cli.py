@@ -11,11 +11,14 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import RECOMMENDED_CONF
 
 
+RUN_ID_HELP = "name of this run; a restart with the same name does only what is left"
+
+
 def session(app: str) -> SparkSession:
     spark = SparkSession.builder.appName(f"ledgerline-{app}").getOrCreate()
     for key, value in RECOMMENDED_CONF.items():
@@ -42,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     p = job("credit-backfill", "score every month end of a range, resuming where a stopped run ended")
     p.add_argument("--first", required=True)
     p.add_argument("--last", required=True)
+    p.add_argument("--run-id", help=RUN_ID_HELP)
     p = job("input-validation", "check the eight credit inputs and store the report")
     p.add_argument("--cutoff", required=True)
     p = job("comment-scoring", "clean, classify and publish the comments of the day before the run date")
@@ -49,22 +53,33 @@ def _parser() -> argparse.ArgumentParser:
     p = job("comment-backfill", "run the comment scoring for every run date of a range")
     p.add_argument("--first", required=True)
     p.add_argument("--last", required=True)
+    p.add_argument("--run-id", help=RUN_ID_HELP)
     p = job("table-copy", "copy one day's entries to the target")
     p.add_argument("--day", required=True, help="yyyyMMdd")
     p.add_argument("--replace", action="store_true", help="replace the day's slice instead of appending")
     p = job("table-copy-range", "backfill every day of a range, one replaceable slice per day")
     p.add_argument("--first", required=True, help="yyyyMMdd")
     p.add_argument("--last", required=True, help="yyyyMMdd")
+    p.add_argument("--run-id", help=RUN_ID_HELP)
     job("order-totals", "total every order batch and quarantine invalid payloads")
-    p = job("atm-ingestion", "decode, audit and hand on the ATM status records", tables=False)
-    source = p.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", help="folder of atm_messages Parquet files to stream")
-    source.add_argument("--brokers", help="Kafka bootstrap servers")
-    p.add_argument("--topics", default="atm-status-01,atm-status-02")
-    p.add_argument("--group", default="ledgerline-atm")
-    p.add_argument("--starting-offsets", default="earliest")
+
+    def stream(name: str, help_text: str) -> argparse.ArgumentParser:
+        p = job(name, help_text, tables=False)
+        source = p.add_mutually_exclusive_group(required=True)
+        source.add_argument("--tables", help="folder of the atm_messages table to stream")
+        source.add_argument("--brokers", help="Kafka bootstrap servers")
+        p.add_argument("--topics", default="atm-status-01,atm-status-02")
+        p.add_argument("--group", default="ledgerline-atm")
+        p.add_argument("--starting-offsets", default="earliest")
+        p.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+        return p
+
+    p = stream("atm-ingestion", "decode, audit and hand on the ATM status records")
     p.add_argument("--strict", action="store_true", help="fail on an invalid record")
-    p.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+    stream("atm-routing", "write each topic to its own table, one independent query per topic")
+    p = stream("atm-view", "keep a running view of the ATM messages")
+    p.add_argument("--view", required=True, choices=["latest-state", "status-counts", "offline-sessions", "late-report",
+                                                     "active-atms", "low-cash", "dedup"])
     return parser
 
 
@@ -83,7 +98,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.job == "credit-backfill":
         from ledgerline.plans import credit_scoring as cs
 
-        cs.run_score_backfill(spark, args.tables, args.output, args.first, args.last)
+        cs.run_score_backfill(spark, args.tables, args.output, args.first, args.last, run_id=args.run_id)
     elif args.job == "input-validation":
         from ledgerline.plans import credit_scoring as cs
 
@@ -95,7 +110,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.job == "comment-backfill":
         from ledgerline.plans import comments
 
-        comments.run_scoring_backfill(spark, args.tables, args.output, args.first, args.last)
+        comments.run_scoring_backfill(spark, args.tables, args.output, args.first, args.last, run_id=args.run_id)
     elif args.job == "table-copy":
         from ledgerline.plans import entries
 
@@ -106,16 +121,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.job == "table-copy-range":
         from ledgerline.plans import entries
 
-        entries.run_table_copy_date_range(spark, args.tables, args.output, args.first, args.last)
+        entries.run_table_copy_date_range(spark, args.tables, args.output, args.first, args.last, run_id=args.run_id)
     elif args.job == "order-totals":
         from ledgerline.plans import orders
 
         orders.run_order_totals(spark, args.tables, args.output)
-    elif args.job == "atm-ingestion":
+    elif args.job in ("atm-ingestion", "atm-routing", "atm-view"):
         from ledgerline.streaming import atm
 
         topics = [t for t in args.topics.split(",") if t]
-        records = (atm.kafka_stream(spark, args.brokers, topics, args.group, args.starting_offsets)
-                   if args.brokers else atm.file_stream(spark, args.tables))
-        query = atm.ingest(records, args.output, strict=args.strict, continuous=args.continuous)
-        atm.await_queries(query)
+
+        def live(wanted: Sequence[str]) -> DataFrame:
+            return atm.kafka_stream(spark, args.brokers, wanted, args.group, args.starting_offsets)
+
+        if args.job == "atm-routing":
+            source = (lambda topic: live([topic])) if args.brokers else atm.topic_of_files(spark, args.tables)
+            queries = list(atm.run_topic_routing(source, args.output, topics, args.continuous).values())
+        else:
+            records = live(topics) if args.brokers else atm.file_stream(spark, args.tables)
+            if args.job == "atm-ingestion":
+                queries = [atm.ingest(records, args.output, strict=args.strict, continuous=args.continuous)]
+            else:
+                queries = [atm.start_view(args.view, records, args.output, args.continuous)]
+        atm.await_queries(*queries)

@@ -1,9 +1,8 @@
 """Order payloads: a JSON object of order id to amount, parsed natively with ``VARIANT``.
 
-``try_parse_json`` accepts only strict JSON (RFC 8259: no ``NaN``, single
-quotes, trailing commas or empty text) and gives null otherwise.  With
-``spark.sql.variant.allowDuplicateKeys`` on, a key repeated inside one object
-keeps its last value, as JSON parsers conventionally do.  Amounts are read as
+Only strict JSON counts (RFC 8259: one value, no ``NaN``, single quotes,
+trailing commas or empty text).  A key repeated inside one object keeps its
+last value, as JSON parsers conventionally do.  Amounts are read as exact
 decimals (an exponent form such as ``12.34e1`` is 123.40).
 """
 
@@ -19,11 +18,19 @@ NUMERIC_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\\(.*\\))$"
 def enable_last_duplicate_key(spark: SparkSession) -> None:
     """Let a repeated key inside one JSON object keep its last value instead of failing the parse."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
 
 
 def parse_payload(payload: Column) -> Column:
-    """The payload as a ``VARIANT``, or null when it is not strict JSON."""
-    return F.try_parse_json(payload)
+    """The payload as a ``VARIANT``, or null when it is not one strict JSON value.
+
+    ``try_parse_json`` stops after the first value and ignores what follows, so
+    the payload is parsed inside brackets: it is one value if it can stand alone
+    both in an array and as a field of an object.
+    """
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    return F.when((F.size(items) == 1) & field.isNotNull(), F.get(items, F.lit(0)))
 
 
 def payload_entries(parsed: Column) -> Column:
@@ -47,10 +54,13 @@ def payload_reason(payload: Column, parsed: Column | None = None) -> Column:
             .when(~all_numbers, F.lit("non_numeric_value")))
 
 
-def order_amounts(payload: Column, parsed: Column | None = None) -> Column:
-    """``map<string, decimal(38,2)>`` of order id to amount for a valid payload."""
-    entries = payload_entries(parse_payload(payload) if parsed is None else parsed)
-    return F.transform_values(entries, lambda _k, v: F.try_variant_get(v, "$", AMOUNT_TYPE))
+def order_amounts(payload: Column) -> Column:
+    """``map<string, decimal(38,2)>`` of order id to amount for a valid payload.
+
+    A ``VARIANT`` holds exponent forms as doubles, so amounts are read from the
+    text.  Building the map anew leaves the last value of a repeated key.
+    """
+    return F.map_from_entries(F.map_entries(F.from_json(payload, f"map<string,{AMOUNT_TYPE}>")))
 
 
 def map_total(amounts: Column) -> Column:

@@ -12,7 +12,7 @@ passed as null, which costs almost nothing to transfer).
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import pandas as pd
 from pyspark.sql import Column
@@ -138,68 +138,31 @@ def normalize_text(col: Column, mapping: Mapping[str, str] = CHAT_WORDS) -> Colu
 
 # ---------------------------------------------------------------- full transliteration
 
-#: Scripts whose letter names are whole syllables, used as they are.
-SYLLABIC_SCRIPTS: tuple[str, ...] = ("HIRAGANA", "KATAKANA", "HANGUL", "YI", "CHEROKEE")
+def unidecode_text() -> Callable[[str], str]:
+    """The ``unidecode`` package's function; an error where the package is not installed."""
+    try:
+        from unidecode import unidecode
+    except ImportError as exc:
+        raise ImportError("complete transliteration needs the package 'unidecode' on the driver and the executors") from exc
+    return unidecode
 
-#: Letter-name beginnings that stand for one sound written with two letters.
-DIGRAPHS: tuple[str, ...] = ("SHCH", "TH", "PH", "CH", "PS", "KH", "SH", "ZH", "TS")
 
+def transliterate_text(col: Column, to_ascii: Callable[[str], str] | None = None,
+                       mapping: Mapping[str, str] = CHAT_WORDS) -> Column:
+    """Clean-up with complete transliteration: every script ends as ASCII words.
 
-def _romanize_name(script: str, word: str, syllable: bool) -> str:
-    if syllable or script in SYLLABIC_SCRIPTS:
-        return word.lower()
-    for digraph in DIGRAPHS:
-        if word.startswith(digraph):
-            return digraph.lower()
-    if len(word) == 2 and word[0] == "E" and word[1] not in "AEIOU":
-        return word[1].lower()
-    return word[0].lower()
-
-
-def _name_romanization(ch: str) -> str:
-    """ASCII for one character left non-ASCII by the fold, from its Unicode name.
-
-    Letters of alphabets take the sound their name starts with (``GREEK SMALL
-    LETTER THETA`` gives ``th``, ``CYRILLIC SMALL LETTER EL`` gives ``l``);
-    syllabaries take the whole syllable (``HIRAGANA LETTER KA`` gives ``ka``);
-    digits their value; separators a space; all other characters (symbols,
-    emoji, ideographs without a phonetic name) give nothing, so the result is
-    always ASCII.
+    ``to_ascii`` turns any text into ASCII; by default it is ``unidecode``.  Only
+    texts that the native fold leaves non-ASCII are sent to it, in Arrow batches.
     """
-    if ch.isascii():
-        return ch
-    category = unicodedata.category(ch)
-    if category == "Nd":
-        return str(unicodedata.digit(ch, ""))
-    if category.startswith("Z"):
-        return " "
-    name = unicodedata.name(ch, "")
-    for marker in (" LETTER ", " SYLLABLE "):
-        if marker in name:
-            script = name.split()[0]
-            tail = name.split(marker, 1)[1].split()
-            word = tail[-1] if tail else ""
-            if word.isascii() and word.isalpha():
-                return _romanize_name(script, word, marker == " SYLLABLE ")
-    return ""
-
-
-def transliterate_string(text: str) -> str:
-    """Complete transliteration to ASCII: the fold, then name-based romanisation of the rest."""
-    folded = fold_string(text.lower())
-    return "".join(_name_romanization(ch) for ch in folded).lower()
-
-
-@pandas_udf(StringType())
-def _transliterate_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else transliterate_string(t))
+    convert = to_ascii or unidecode_text()
 
+    @pandas_udf(StringType())
+    def batch(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else convert(t).lower())
 
-def transliterate_text(col: Column, mapping: Mapping[str, str] = CHAT_WORDS) -> Column:
-    """Clean-up with complete transliteration: every script ends as ASCII words."""
     lowered = lowercase_text(col)
     native = F.lower(_native_fold(lowered))
-    ascii_text = F.coalesce(_transliterate_batch(F.when(native.rlike(NON_ASCII), lowered)), native)
+    ascii_text = F.coalesce(batch(F.when(native.rlike(NON_ASCII), lowered)), native)
     return F.array_join(replace_words(split_words(ascii_text), mapping), " ")
 
 

@@ -58,7 +58,7 @@ def _aggregate(m: Measure, value: Column, in_window: Column) -> Column:
     if func == "sum":
         return F.coalesce(F.sum(value), F.lit(0))
     if func == "mean":
-        return F.avg(value).cast("double")
+        return F.avg(value.cast("double"))
     if func == "min":
         return F.min(value)
     if func == "max":

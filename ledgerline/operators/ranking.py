@@ -32,14 +32,10 @@ def top_n_per_group(df: DataFrame, keys: list[str], n: int, order: Sequence[Colu
                     rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group under ``order`` (a total order), ranked 1..n, exactly.
 
-    First each task keeps its own best ``n`` rows per group, so a group spread
-    over many tasks is reduced where it lies; then the survivors, at most
-    ``n`` per group and task, are ranked per group.  No group is gathered in
-    one task beyond ``n`` rows per task.
+    Spark limits each group to ``n`` rows per task before the shuffle, so a
+    large group is not gathered in one task.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    local = Window.partitionBy(*keys, F.spark_partition_id()).orderBy(*order)
-    survivors = df.withColumn("__local", F.row_number().over(local)).where(F.col("__local") <= n).drop("__local")
-    ranked = survivors.withColumn(rank_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(rank_col) <= n).withColumn(rank_col, F.col(rank_col).cast("int"))

@@ -165,7 +165,7 @@ def publish_scored(spark: SparkSession, scored: DataFrame, target: str, run_date
     Files are staged and moved into place when the job commits, so a failure
     leaves every earlier partition as it was.
     """
-    sinks.replace_partitions(scored, target, ["run_date"])
+    sinks.replace_partitions(scored, target, ["run_date"], run_dates)
     return (spark.read.schema(SCORED_SCHEMA).parquet(target)
             .where(F.col("run_date").isin(list(run_dates))))
 
@@ -190,18 +190,17 @@ def comment_scoring(spark: SparkSession, tables_dir: str,
 def run_scoring_backfill(spark: SparkSession, tables_dir: str, target: str,
                          first: dt.date | str, last: dt.date | str,
                          loader: Callable[[], object] = StandInLoader(),
-                         days_per_job: int = 92) -> DataFrame:
+                         days_per_job: int = 92, run_id: str | None = None) -> DataFrame:
     """Run the daily scoring for every run date from ``first`` to ``last``.
 
-    Run dates whose partition is already published are skipped; the rest are
-    processed ``days_per_job`` dates per Spark job, each response going to the
-    run date after its day.  A restart after a stop therefore finishes only the
-    missing dates, and each date replaces only its own partition.
+    ``days_per_job`` dates are processed per Spark job, each response going to
+    the run date after its day, and each date replaces only its own partition.
+    A restart with the same ``run_id`` does only the dates that are left.
     """
     first, last = as_date(first), as_date(last)
     all_dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    done = sinks.existing_partition_values(spark, target, "run_date", SCORED_SCHEMA)
-    todo = [d for d in all_dates if d not in done]
+    progress = sinks.RunProgress(spark, target, run_id)
+    todo = progress.left(all_dates)
     rows = responses(spark, tables_dir)
     for i in range(0, len(todo), days_per_job):
         chunk = todo[i:i + days_per_job]
@@ -210,7 +209,8 @@ def run_scoring_backfill(spark: SparkSession, tables_dir: str, target: str,
         dated = window.withColumn("run_date", F.date_add(F.to_date("response_ts"), 1)).where(
             F.col("run_date").isin(chunk))
         extract = dated.select(*[F.col(s).alias(d) for s, d in EXTRACT_NAMES.items()], "run_date")
-        sinks.replace_partitions(score_extract(extract, loader, keep=["run_date"]), target, ["run_date"])
+        sinks.replace_partitions(score_extract(extract, loader, keep=["run_date"]), target, ["run_date"], chunk)
+        progress.finish(chunk)
     return (spark.read.schema(SCORED_SCHEMA).parquet(target)
             .where(F.col("run_date").isin(all_dates)))
 
@@ -294,12 +294,11 @@ def response_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                               "responses"))
 
 
-def comment_full_transliteration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Comments cleaned with complete transliteration of every script to ASCII."""
+def comment_full_transliteration(spark: SparkSession, tables_dir: str,
+                                 to_ascii: Callable[[str], str] | None = None) -> DataFrame:
+    """Comments cleaned with complete transliteration of every script to ASCII (``functions.text.transliterate_text``)."""
     return responses(spark, tables_dir).select(
-        "response_id", transliterate_text(F.col("comment")).alias("comment_clean"))
-
-
+        "response_id", transliterate_text(F.col("comment"), to_ascii).alias("comment_clean"))
 
 
 # ---------------------------------------------------------------- results stated in SQL (DuckDB)

@@ -137,7 +137,7 @@ def write_snapshot(spark: SparkSession, snapshot: DataFrame, root: str, cutoff:
     """Write the snapshot as the ``cutoff`` partition of ``root`` and read it back."""
     path = os.path.join(root, "credit_snapshot")
     schema = snapshot.schema
-    sinks.replace_partitions(snapshot.withColumn("cutoff", F.lit(cutoff)), path, ["cutoff"])
+    sinks.replace_partitions(snapshot.withColumn("cutoff", F.lit(cutoff)), path, ["cutoff"], [cutoff])
     full = StructType(schema.fields + [StructField("cutoff", DateType())])
     return sinks.read_partitioned(spark, path, full, cutoff=cutoff).drop("cutoff")
 
@@ -206,7 +206,7 @@ def run_credit_scoring(spark: SparkSession, tables_dir: str, output_root: str,
         snapshot = write_snapshot(spark, snapshot_from_inputs(tables, cutoff), output_root, cutoff)
     scores = score_snapshot(snapshot, cutoff, model, stats)
     path = os.path.join(output_root, "credit_scores")
-    sinks.replace_partitions(scores, path, ["score_date"])
+    sinks.replace_partitions(scores, path, ["score_date"], [cutoff])
     return sinks.read_partitioned(spark, path, SCORES_SCHEMA, score_date=cutoff).select(*SCORE_COLUMNS)
 
 
@@ -298,7 +298,7 @@ def credit_scoring_stored_stats(spark: SparkSession, tables_dir: str,
     sinks.replace_partitions(stats_frame(reference, reference_cutoff), stats_path, ["cutoff"])
     stats = load_feature_stats(spark, root, reference_cutoff)
     scores_path = os.path.join(root, "credit_scores")
-    sinks.replace_partitions(score_snapshot(current, cutoff, stats=stats), scores_path, ["score_date"])
+    sinks.replace_partitions(score_snapshot(current, cutoff, stats=stats), scores_path, ["score_date"], [cutoff])
     return sinks.read_partitioned(spark, scores_path, SCORES_SCHEMA, score_date=cutoff).select(*SCORE_COLUMNS)
 
 
@@ -361,12 +361,10 @@ def snapshots_from_inputs(tables: Mapping[str, DataFrame], cutoffs) -> DataFrame
     return joined.select("cutoff", *SNAPSHOT_COLUMNS)
 
 
-def score_snapshots(snapshots: DataFrame, n_cutoffs: int,
-                    model: LogisticModel = STANDIN_CREDIT_MODEL) -> DataFrame:
+def score_snapshots(snapshots: DataFrame, model: LogisticModel = STANDIN_CREDIT_MODEL) -> DataFrame:
     """Scores of snapshots of several cut-offs, each cut-off scaled within its own batch.
 
-    The statistics are one row per cut-off, so the table joined back is as
-    small as the number of cut-offs (``n_cutoffs``) and is broadcast.
+    The statistics joined back are one row per cut-off.
     """
     features = model.features
     x = snapshots.select(
@@ -377,9 +375,7 @@ def score_snapshots(snapshots: DataFrame, n_cutoffs: int,
         aggs += [F.avg(f).alias(f"__m{i}"), F.stddev_pop(f).alias(f"__s{i}"),
                  F.min(f).alias(f"__lo{i}"), F.max(f).alias(f"__hi{i}")]
     stats = x.groupBy("cutoff").agg(*aggs)
-    if n_cutoffs > 10_000:
-        raise ValueError("too many cut-offs for one batch of statistics")
-    z = x.join(F.broadcast(stats), "cutoff")
+    z = x.join(stats, "cutoff")
     z = z.withColumns({
         f"z_{f}": F.when(F.col(f"__lo{i}") == F.col(f"__hi{i}"), F.lit(0.0)).otherwise(
             (F.col(f) - F.col(f"__m{i}")) / F.col(f"__s{i}"))
@@ -402,29 +398,30 @@ def run_multi_scoring(spark: SparkSession, tables_dir: str, output_root: str, cu
     tables = credit_inputs(spark, tables_dir)
     snaps = snapshots_from_inputs(tables, cutoffs)
     snap_path = os.path.join(output_root, "credit_snapshot")
-    sinks.replace_partitions(snaps, snap_path, ["cutoff"])
+    sinks.replace_partitions(snaps, snap_path, ["cutoff"], cutoffs)
     schema = StructType(snaps.schema.fields[1:] + [StructField("cutoff", DateType())])
     stored = spark.read.schema(schema).parquet(snap_path).where(F.col("cutoff").isin(cutoffs))
     path = os.path.join(output_root, "credit_scores")
-    sinks.replace_partitions(score_snapshots(stored, len(cutoffs)), path, ["score_date"])
+    sinks.replace_partitions(score_snapshots(stored), path, ["score_date"], cutoffs)
     return (spark.read.schema(SCORES_SCHEMA).parquet(path).where(F.col("score_date").isin(cutoffs))
             .select(*SCORE_COLUMNS))
 
 
 def run_score_backfill(spark: SparkSession, tables_dir: str, output_root: str,
-                       first: dt.date | str, last: dt.date | str, months_per_job: int = 12) -> DataFrame:
+                       first: dt.date | str, last: dt.date | str, months_per_job: int = 12,
+                       run_id: str | None = None) -> DataFrame:
     """Score every month end from ``first`` to ``last``, each month scaled within its own batch.
 
-    Months whose partition is already committed are skipped, so a restart after
-    a stop completes the missing months without touching finished ones.  Up to
+    A restart with the same ``run_id`` does only the months that are left.  Up to
     ``months_per_job`` months are scored by one job that reads each fact once;
     each month still gets its own statistics and its own partition.
     """
     path = os.path.join(output_root, "credit_scores")
-    done = sinks.existing_partition_values(spark, path, "score_date", SCORES_SCHEMA)
-    todo = [m for m in month_ends(first, last) if m not in done]
+    progress = sinks.RunProgress(spark, path, run_id)
+    todo = progress.left(month_ends(first, last))
     for i in range(0, len(todo), months_per_job):
         run_multi_scoring(spark, tables_dir, output_root, todo[i:i + months_per_job])
+        progress.finish(todo[i:i + months_per_job])
     months = month_ends(first, last)
     scores = spark.read.schema(SCORES_SCHEMA).parquet(path)
     return scores.where(F.col("score_date").isin(months)).select(*SCORE_COLUMNS)
@@ -491,7 +488,7 @@ def run_input_validation(spark: SparkSession, tables_dir: str, output_root: str,
     cutoff = as_date(cutoff)
     tables = credit_inputs(spark, tables_dir)
     path = os.path.join(output_root, "input_validation")
-    sinks.replace_partitions(validation_report(tables).withColumn("cutoff", F.lit(cutoff)), path, ["cutoff"])
+    sinks.replace_partitions(validation_report(tables).withColumn("cutoff", F.lit(cutoff)), path, ["cutoff"], [cutoff])
     schema = StructType([StructField("table_name", StringType()), StructField("rows", LongType()),
                          StructField("repeated_rows", LongType()), StructField("null_keys", LongType()),
                          StructField("cutoff", DateType())])
@@ -532,7 +529,7 @@ def score_with_user_model(spark: SparkSession, tables_dir: str, model_path: str,
         F.coalesce("dpd", F.lit(0)).cast("int").alias("days_past_due"),
         F.lit(cutoff).alias("score_date"))
     path = os.path.join(output_root, "credit_scores_user_model")
-    sinks.replace_partitions(out, path, ["score_date"])
+    sinks.replace_partitions(out, path, ["score_date"], [cutoff])
     return sinks.read_partitioned(spark, path, SCORES_SCHEMA, score_date=cutoff).select(*SCORE_COLUMNS)
 
 

@@ -8,7 +8,6 @@ slice of that day so that reruns do not duplicate rows.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +30,6 @@ ENTRY_SCHEMA = StructType([
     StructField("concept", StringType()),
 ])
 
-PROGRESS_SCHEMA = StructType([StructField("finished", StringType()), StructField("day", DateType())])
-
 DEFAULT_DAY = "20230822"
 
 
@@ -61,53 +58,16 @@ def table_copy(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) ->
     return spark.read.schema(ENTRY_SCHEMA).parquet(target)
 
 
-def _table_name(path: str) -> str:
-    return "ledgerline_slices_" + hashlib.sha1(path.encode()).hexdigest()[:16]
-
-
-def _clear_partition(spark: SparkSession, target: str, day: dt.date) -> None:
-    """Replace the ``date_ini`` slice of ``day`` by no rows (Spark's static partition overwrite)."""
-    name = _table_name(target)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} (id BIGINT, date_end DATE, concept STRING, date_ini DATE) "
-        f"USING parquet PARTITIONED BY (date_ini) LOCATION '{target}'")
-    spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (date_ini = DATE '{day.isoformat()}') "
-              f"SELECT CAST(NULL AS BIGINT), CAST(NULL AS DATE), CAST(NULL AS STRING) WHERE FALSE")
-    spark.catalog.refreshByPath(target)
-
-
-def replace_day_slices(spark: SparkSession, rows: DataFrame, target: str, days: list[dt.date]) -> None:
-    """Make the target's slice of each of ``days`` equal to the rows of that day.
-
-    Days with rows are replaced by one dynamic partition overwrite, which
-    stages the files and moves them in when the job commits (a failure leaves
-    the old slices).  Days without rows have their slice replaced by nothing.
-    """
-    present = {r[0] for r in rows.select("date_ini").distinct().collect()}
-    if present:
-        sinks.replace_partitions(rows, target, ["date_ini"])
-    stale = [d for d in days if d not in present]
-    if stale:
-        held = sinks.existing_partition_values(spark, target, "date_ini", ENTRY_SCHEMA)
-        for day in stale:
-            if day in held:
-                _clear_partition(spark, target, day)
-
-
 def run_table_copy_idempotent(spark: SparkSession, tables_dir: str, target: str,
                               day: str = DEFAULT_DAY) -> DataFrame:
     """Replace the target's slice of ``day`` with the source rows of that day."""
     rows = day_slice(spark, tables_dir, day)
-    replace_day_slices(spark, rows, target, [parse_day(day)])
+    sinks.replace_partitions(rows, target, ["date_ini"], [parse_day(day)])
     return read_slices(spark, target, [parse_day(day)])
 
 
 def read_slices(spark: SparkSession, target: str, days: list[dt.date]) -> DataFrame:
-    try:
-        df = spark.read.schema(ENTRY_SCHEMA).parquet(target)
-    except Exception:
-        return spark.createDataFrame([], ENTRY_SCHEMA)
-    return df.where(F.col("date_ini").isin(days)).select(*COPY_COLUMNS)
+    return sinks.read_if_exists(spark, target, ENTRY_SCHEMA).where(F.col("date_ini").isin(days)).select(*COPY_COLUMNS)
 
 
 def table_copy_idempotent(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -118,24 +78,22 @@ def table_copy_idempotent(spark: SparkSession, tables_dir: str, day: str = DEFAU
 
 def run_table_copy_date_range(spark: SparkSession, tables_dir: str, target: str,
                               first: str = "20230801", last: str = "20230831",
-                              days_per_job: int = 31, progress: str | None = None) -> DataFrame:
+                              days_per_job: int = 31, run_id: str | None = None) -> DataFrame:
     """Backfill every day from ``first`` to ``last``, one replaceable slice per day.
 
-    Days are processed ``days_per_job`` at a time; finished days are recorded
-    in a progress table, so a restart after a stop redoes only unfinished days.
+    Days are processed ``days_per_job`` at a time.  A restart with the same
+    ``run_id`` redoes only unfinished days; any other run copies every day anew.
     """
     lo, hi = parse_day(first), parse_day(last)
     days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-    progress = progress or os.path.join(target, "_progress", f"{first}_{last}")
-    done = sinks.existing_partition_values(spark, progress, "day", PROGRESS_SCHEMA)
-    todo = [d for d in days if d not in done]
+    progress = sinks.RunProgress(spark, target, run_id)
+    todo = progress.left(days)
     source = read_table(spark, tables_dir, "source_entries")
     for i in range(0, len(todo), days_per_job):
         chunk = todo[i:i + days_per_job]
         rows = source.where(F.col("date_ini").isin(chunk)).select(*COPY_COLUMNS)
-        replace_day_slices(spark, rows, target, chunk)
-        marks = spark.createDataFrame([("yes", d) for d in chunk], PROGRESS_SCHEMA)
-        sinks.replace_partitions(marks, progress, ["day"])
+        sinks.replace_partitions(rows, target, ["date_ini"], chunk)
+        progress.finish(chunk)
     return read_slices(spark, target, days)
 
 

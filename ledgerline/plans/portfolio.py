@@ -182,13 +182,14 @@ def installment_payment_timeliness(spark: SparkSession, tables_dir: str,
                                    as_of: dt.date | str = dt.date(2024, 6, 30)) -> DataFrame:
     """Per month of due date up to ``as_of``: instalments paid on time, late by bucket, or unpaid.
 
-    A collections report.  Double-loaded instalment rows are copies and count
-    once; every plan version counts.  ``days_late`` is null while an
-    instalment is unpaid, so a due instalment without it is unpaid.
+    A collections report.  Each instalment counts once, as its latest plan
+    version has it: a rescheduled instalment is due on its new date only.
+    ``days_late`` is null while an instalment is unpaid, so a due instalment
+    without it is unpaid.
     """
-    rows = read_table(spark, tables_dir, "installments").where(
-        F.col("due_date").isNotNull() & (F.col("due_date") <= F.lit(as_date(as_of))))
-    unique = rows.dropDuplicates(["account_id", "installment_no", "plan_version"])
+    latest = read_table(spark, tables_dir, "installments").groupBy("account_id", "installment_no").agg(
+        F.max_by(F.struct("due_date", "amount_due", "days_late"), "plan_version").alias("i"))
+    unique = latest.select("i.*").where(F.col("due_date") <= F.lit(as_date(as_of)))
     late = F.col("days_late")
     return unique.groupBy(month_of(F.col("due_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("installments"),
@@ -231,8 +232,7 @@ def deposit_concentration_top_persons(spark: SparkSession, tables_dir: str, n: i
 
     Inflow is the sum of positive amounts per person and month (a partial
     aggregation, so a payroll client with a large share of rows is reduced per
-    task).  The top ``n`` per month are found exactly in two stages
-    (``operators.ranking.top_n_per_group``); ties go to the smaller person.
+    task).  The top ``n`` per month are exact; ties go to the smaller person.
     """
     deposits = read_table(spark, tables_dir, "deposit_movements").where(
         F.col("event_date").isNotNull() & (F.col("amount") > 0))
@@ -404,8 +404,8 @@ BALANCE_SNAPSHOT_DEDUP_SQL = "SELECT DISTINCT * FROM loan_balances"
 INSTALLMENT_PAYMENT_TIMELINESS_SQL = """
 WITH u AS (
   SELECT * FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY account_id, installment_no, plan_version) AS rn
-    FROM installments WHERE due_date IS NOT NULL AND due_date <= DATE '2024-06-30') WHERE rn = 1)
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY account_id, installment_no ORDER BY plan_version DESC) AS rn
+    FROM installments) WHERE rn = 1 AND due_date <= DATE '2024-06-30')
 SELECT CAST(date_trunc('month', due_date) AS DATE) AS month, COUNT(*) AS installments,
   COUNT(*) FILTER (WHERE days_late <= 0) AS on_time,
   COUNT(*) FILTER (WHERE days_late BETWEEN 1 AND 30) AS late_1_30,

@@ -25,16 +25,19 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Mapping
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import (
     BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
+from ledgerline.functions.json_orders import NUMERIC_TYPES, enable_last_duplicate_key, parse_payload
 from ledgerline.session import new_run_dir
 from ledgerline.sources import sinks
 from ledgerline.sources.schemas import SCHEMAS
+from ledgerline.sources.tables import table_path
 
 TOPICS: tuple[str, ...] = ("atm-status-01", "atm-status-02")
 RECORD_SCHEMA = SCHEMAS["atm_messages"]
@@ -61,12 +64,17 @@ def kafka_stream(spark: SparkSession, servers: str, topics: Iterable[str] = TOPI
 
 
 def file_stream(spark: SparkSession, tables_dir: str, name: str = "atm_messages",
-                max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files ``<name>.parquet`` (or ``pattern``) of ``tables_dir`` with the record schema."""
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", pattern or f"{name}.parquet")
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the table ``<name>.parquet`` of ``tables_dir``, one file or a folder of files, with the record schema."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    files = spark.read.schema(RECORD_SCHEMA).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        # A stream reads folders only, so a table of one file is picked out of its folder.
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 # ---------------------------------------------------------------- per-record columns
@@ -116,9 +124,8 @@ def valid_records(records: DataFrame, strict: bool = False) -> DataFrame:
 #: Fields of a status message, each read as a ``VARIANT`` so its JSON type can be checked.
 MESSAGE_FIELDS: tuple[str, ...] = ("msg_id", "atm_id", "status", "event_time", "cash_level", "site")
 
-#: Strict JSON: no single quotes, no NaN or Infinity (leading zeros, trailing
-#: commas and unquoted names are refused by default).
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: ISO-8601 with date and time; without a zone the time is UTC.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 
 def _text(field: Column) -> Column:
@@ -134,22 +141,25 @@ def messages(records: DataFrame) -> DataFrame:
 def parse_messages(decoded_rows: DataFrame) -> DataFrame:
     """Status messages: valid records whose text is a JSON object with text atm_id, status, event_time.
 
-    The text is parsed once into a struct of ``VARIANT`` fields; a field counts
-    only when its JSON type is right.  ``event_time`` is ISO-8601 UTC text and
-    ``cash_level`` a number or null.  Other records are not messages and drop
-    out.
+    A field counts only when its JSON type is right.  ``event_time`` is ISO-8601
+    text with date and time, UTC unless it names a zone, and ``cash_level`` a
+    number or null.  Other records are not messages and drop out.
     """
-    schema = ", ".join(f"{n} variant" for n in MESSAGE_FIELDS)
-    parsed = decoded_rows.withColumn("__m", F.from_json(F.col("text"), schema, STRICT_JSON))
+    enable_last_duplicate_key(decoded_rows.sparkSession)
+    whole = decoded_rows.withColumn("__v", parse_payload(F.col("text")))
+    parsed = whole.withColumn("__m", F.struct(*(
+        F.try_variant_get(F.col("__v"), f"$.{n}", "variant").alias(n) for n in MESSAGE_FIELDS)))
     fields = parsed.select(
         "topic", "partition", "offset", "timestamp",
         _text(F.col("__m.msg_id")).alias("msg_id"),
         _text(F.col("__m.atm_id")).alias("atm_id"),
         _text(F.col("__m.status")).alias("status"),
         _text(F.col("__m.event_time")).alias("event_time_text"),
-        F.try_variant_get(F.col("__m.cash_level"), "$", "double").alias("cash_level"),
+        F.when(F.schema_of_variant("__m.cash_level").rlike(NUMERIC_TYPES),
+               F.try_variant_get(F.col("__m.cash_level"), "$", "double")).alias("cash_level"),
         _text(F.col("__m.site")).alias("site"),
-    ).withColumn("event_time", F.col("event_time_text").try_cast("timestamp"))
+    ).withColumn("event_time", F.when(F.col("event_time_text").rlike(ISO_TIME),
+                                      F.col("event_time_text").try_cast("timestamp")))
     return fields.where(F.col("atm_id").isNotNull() & F.col("status").isNotNull()
                         & F.col("event_time").isNotNull()).drop("event_time_text")
 
@@ -232,77 +242,86 @@ def active_atms_view(msgs: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # ---------------------------------------------------------------- running queries
 
-def _versioned_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: the complete view of a trigger becomes version ``batch_id``."""
+#: Complete views keep this many versions, so that a reader of one is not cut off by the next.
+KEPT_VERSIONS = 4
+
+
+def _latest_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: the complete view of a trigger replaces the oldest of the kept versions."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.replace_partitions(batch.withColumn("version", F.lit(batch_id).cast("long")), path, ["version"])
+        slot = batch_id % KEPT_VERSIONS
+        sinks.replace_partitions(batch.select("*", F.lit(batch_id).cast("long").alias("version"), F.lit(slot).alias("slot")),
+                                 path, ["slot"])
 
     return write
 
 
-def read_latest_version(spark: SparkSession, path: str, schema: StructType,
-                        version: int | None = None) -> DataFrame:
-    """The newest committed version of a view written by ``_versioned_writer``.
+def _changes_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: the changed rows of a trigger become version ``batch_id``."""
 
-    ``version`` is the last batch id of the query that wrote it, when known;
-    otherwise the committed versions are listed.
-    """
-    full = StructType(schema.fields + [StructField("version", LongType())])
-    if version is None:
-        versions = sinks.existing_partition_values(spark, path, "version", full)
-        if not versions:
-            return spark.createDataFrame([], schema)
-        version = max(versions)
-    return sinks.read_partitioned(spark, path, full, version=version).drop("version")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.replace_partitions(batch.withColumn("version", F.lit(batch_id).cast("long")), path, ["version"])
+
+    return write
+
+
+def read_latest_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest version of a complete view; no rows before the first one is written."""
+    full = StructType([*schema.fields, StructField("version", LongType()), StructField("slot", IntegerType())])
+    rows = sinks.read_if_exists(spark, path, full)
+    newest = rows.agg(F.max("version")).first()[0]
+    return rows.where(F.col("version") == F.lit(newest)).select(*schema.names)
 
 
-def last_batch_id(query: StreamingQuery) -> int | None:
-    """Batch id of the query's last micro-batch in this run, if it ran one."""
-    progress = query.lastProgress
-    return None if not progress else int(progress["batchId"])
+def _triggered(writer: DataStreamWriter, continuous: bool) -> StreamingQuery:
+    """Start a query that keeps running, or one that stops when it has caught up."""
+    writer = writer.trigger(processingTime="30 seconds") if continuous else writer.trigger(availableNow=True)
+    return writer.start()
 
 
-def run_view(view: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Run a streaming view over all available input, publishing the complete result per trigger."""
-    return (view.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-            .foreachBatch(_versioned_writer(output)).trigger(availableNow=True).start())
+def run_view(view: DataFrame, output: str, checkpoint: str, continuous: bool = False) -> StreamingQuery:
+    """Run a streaming view, publishing the complete result per trigger."""
+    return _triggered(view.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+                      .foreachBatch(_latest_writer(output)), continuous)
 
 
-def run_changelog(view: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def run_changelog(view: DataFrame, output: str, checkpoint: str, continuous: bool = False) -> StreamingQuery:
     """Run a streaming view whose keys grow without bound, writing only changed keys per trigger.
 
     Each micro-batch appends the rows it updated as version ``batch_id`` (a
     replay replaces its own version); ``read_changelog`` keeps, per key, the
     row of the newest version.
     """
-    return (view.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(_versioned_writer(output)).trigger(availableNow=True).start())
+    return _triggered(view.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                      .foreachBatch(_changes_writer(output)), continuous)
 
 
 def read_changelog(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
     """Current view from a change log: per key, the row of its newest version."""
     full = StructType(schema.fields + [StructField("version", LongType())])
-    try:
-        log = spark.read.schema(full).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    log = sinks.read_if_exists(spark, path, full)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("version")).alias("__r"))
     return latest.select(*keys, *[F.col(f"__r.{v}").alias(v) for v in values])
 
 
-def run_append(rows: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def run_append(rows: DataFrame, output: str, checkpoint: str, continuous: bool = False) -> StreamingQuery:
     """Append every row to a Parquet table; the file sink's log makes restarts exactly-once."""
-    return (rows.writeStream.format("parquet").outputMode("append").option("path", output)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _triggered(rows.writeStream.format("parquet").outputMode("append").option("path", output)
+                      .option("checkpointLocation", checkpoint), continuous)
 
 
 def await_queries(*queries: StreamingQuery) -> None:
+    """Wait until every query has ended; a failure is raised only then, so it does not stop the others."""
+    failed = []
     for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
+        try:
+            q.awaitTermination()
+        except StreamingQueryException as error:
+            failed.append(f"stream {q.name or q.id} failed: {error}")
+    if failed:
+        raise RuntimeError("\n".join(failed))
 
 
 def ingest(records: DataFrame, root: str, handler: Callable[[DataFrame, int], None] | None = None,
@@ -342,8 +361,7 @@ def ingest(records: DataFrame, root: str, handler: Callable[[DataFrame, int], No
 
     writer = (records.writeStream.queryName(f"{name}-{os.path.basename(root)}")
               .option("checkpointLocation", os.path.join(root, "_checkpoint")).foreachBatch(per_batch))
-    writer = writer.trigger(processingTime="30 seconds") if continuous else writer.trigger(availableNow=True)
-    return writer.start()
+    return _triggered(writer, continuous)
 
 
 VALID_SCHEMA = StructType([
@@ -401,22 +419,27 @@ def atm_status_handler(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).parquet(events).drop("batch_id")
 
 
-def run_topic_routing(spark: SparkSession, records: DataFrame, root: str,
-                      topics: Iterable[str] = TOPICS) -> dict[str, StreamingQuery]:
-    """One independent query, checkpoint and output per topic."""
+def run_topic_routing(source: Callable[[str], DataFrame], root: str, topics: Iterable[str] = TOPICS,
+                      continuous: bool = False) -> dict[str, StreamingQuery]:
+    """One independent query, checkpoint and output per topic; ``source`` gives the records of one topic."""
     queries = {}
     for topic in topics:
         safe = topic.replace("/", "_")
-        rows = valid_records(records.where(F.col("topic") == F.lit(topic)))
+        rows = valid_records(source(topic))
         queries[topic] = run_append(rows, os.path.join(root, "by_topic", safe),
-                                    os.path.join(root, "_checkpoints", safe))
+                                    os.path.join(root, "_checkpoints", safe), continuous)
     return queries
 
 
+def topic_of_files(spark: SparkSession, tables_dir: str) -> Callable[[str], DataFrame]:
+    """Source of one topic's records out of stored files that hold several topics."""
+    return lambda topic: file_stream(spark, tables_dir).where(F.col("topic") == F.lit(topic))
+
+
 def atm_topic_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each topic routed to its own output by its own query; the union of both outputs."""
     root = new_run_dir(spark, "atm_routing")
-    queries = run_topic_routing(spark, file_stream(spark, tables_dir), root)
+    queries = run_topic_routing(topic_of_files(spark, tables_dir), root)
     await_queries(*queries.values())
     schema = StructType(VALID_SCHEMA.fields[:-1])
     parts = [spark.read.schema(schema).parquet(os.path.join(root, "by_topic", t.replace("/", "_")))
@@ -443,6 +466,21 @@ def atm_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(AUDIT_SCHEMA).parquet(os.path.join(root, "audit"))
 
 
+#: Running views by name, and whether they log changes by key instead of being complete.
+VIEWS: dict[str, tuple[Callable[[DataFrame], DataFrame], bool]] = {
+    "latest-state": (latest_state_view, False), "status-counts": (status_counts_view, False),
+    "offline-sessions": (offline_sessions_view, False), "late-report": (late_report_view, False),
+    "active-atms": (active_atms_view, False), "low-cash": (low_cash_view, True), "dedup": (dedup_view, True),
+}
+
+
+def start_view(name: str, records: DataFrame, root: str, continuous: bool = False) -> StreamingQuery:
+    """Start the running view ``name`` over raw records; its table is ``<root>/view``."""
+    build, logs_changes = VIEWS[name]
+    run = run_changelog if logs_changes else run_view
+    return run(build(messages(records)), os.path.join(root, "view"), os.path.join(root, "_checkpoint"), continuous)
+
+
 def _view_job(spark: SparkSession, tables_dir: str, name: str,
               build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     root = new_run_dir(spark, name)
@@ -450,7 +488,7 @@ def _view_job(spark: SparkSession, tables_dir: str, name: str,
     output = os.path.join(root, "view")
     query = run_view(view, output, os.path.join(root, "_checkpoint"))
     await_queries(query)
-    return read_latest_version(spark, output, view.schema, last_batch_id(query))
+    return read_latest_version(spark, output, view.schema)
 
 
 def atm_latest_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

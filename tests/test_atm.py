@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.streaming import atm
 
@@ -213,12 +214,13 @@ def test_changelog_follows_a_copy_that_arrives_later_but_happened_earlier(spark,
         os.path.join(folder, "a"))
     spark.createDataFrame([record(3, 1, early)], atm.RECORD_SCHEMA).coalesce(1).write.parquet(
         os.path.join(folder, "b"))
-    os.makedirs(os.path.join(folder, "all"))
+    table = os.path.join(folder, "atm_messages.parquet")
+    os.makedirs(table)
     for i, sub in enumerate(["a", "b"]):
         part = [f for f in os.listdir(os.path.join(folder, sub)) if f.endswith(".parquet")][0]
-        os.link(os.path.join(folder, sub, part), os.path.join(folder, "all", f"part-{i}.parquet"))
-    os.utime(os.path.join(folder, "all", "part-1.parquet"), (2e9, 2e9))
-    stream = atm.file_stream(spark, os.path.join(folder, "all"), max_files_per_trigger=1, pattern="part-*.parquet")
+        os.link(os.path.join(folder, sub, part), os.path.join(table, f"part-{i}.parquet"))
+    os.utime(os.path.join(table, "part-1.parquet"), (2e9, 2e9))
+    stream = atm.file_stream(spark, folder, max_files_per_trigger=1)
     out = os.path.join(work_dir, "changes")
     query = atm.run_changelog(atm.dedup_view(atm.messages(stream)), out, os.path.join(work_dir, "ck"))
     atm.await_queries(query)
@@ -250,3 +252,48 @@ def test_decode_rejects_bad_bytes_and_nulls(spark):
     with pytest.raises(Exception):
         atm.decode(df, strict=True).collect()
     assert atm.decode(df.where("offset = 3"), strict=True).count() == 1
+
+
+def test_only_whole_objects_with_full_times_and_numbers_are_messages(spark):
+    # Made-up messages, most of them deliberately broken.
+    def body(time='"2024-03-05T10:00:00Z"', cash="500"):
+        return f'{{"msg_id": "m", "atm_id": "A", "status": "ONLINE", "event_time": {time}, "cash_level": {cash}}}'
+
+    cases = {body(): 500.0, body(cash='"500"'): None, body(cash="true"): None, body(cash="5e2"): 500.0, body(cash="null"): None,
+             body('"2024-03-05T10:00:00.250+02:00"'): 500.0}
+    dropped = [body() + " x", body() + body(), f"[{body()}]", body('"T10:15:22"'), body('"2024-03-05"'), body("5"), body('"soon"')]
+    rows = [(t, 0, i, None, t) for i, t in enumerate([*cases, *dropped])]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, text string")
+    assert {r.topic: r.cash_level for r in atm.parse_messages(df).collect()} == cases
+
+
+def test_a_view_without_new_data_keeps_its_last_version(spark, sf_dir, work_dir):
+    for _ in range(2):
+        atm.await_queries(atm.start_view("latest-state", atm.file_stream(spark, sf_dir), work_dir))
+        view = atm.latest_state_view(atm.messages(atm.file_stream(spark, sf_dir)))
+        rows = atm.read_latest_version(spark, os.path.join(work_dir, "view"), view.schema)
+        assert rows.count() == atm.atm_latest_state_upsert(spark, sf_dir).count() > 0
+
+
+def test_one_failing_topic_leaves_the_other_running(spark, sf_dir, work_dir):
+    source = atm.topic_of_files(spark, sf_dir)
+    good, bad = atm.TOPICS
+
+    def broken(topic):
+        rows = source(topic)
+        return rows if topic == good else rows.withColumn("value", F.raise_error(F.lit("made to fail")).cast("binary"))
+
+    with pytest.raises(RuntimeError, match="made to fail"):
+        atm.await_queries(*atm.run_topic_routing(broken, work_dir, [bad, good]).values())
+    written = spark.read.parquet(os.path.join(work_dir, "by_topic", good)).count()
+    assert written == atm.valid_records(spark.read.parquet(os.path.join(sf_dir, "atm_messages.parquet"))
+                                        .where(F.col("topic") == good)).count()
+
+
+@pytest.mark.parametrize("name", ["atm_message_decode", "atm_message_audit", "atm_message_ingestion", "atm_status_handler",
+                                  "atm_topic_routing", "atm_latest_state_upsert", "atm_message_dedup"])
+def test_a_table_of_several_files_gives_the_same_rows_as_one_file(spark, sf_dir, work_dir, name):
+    spark.read.parquet(os.path.join(sf_dir, "atm_messages.parquet")).repartition(3).write.parquet(
+        os.path.join(work_dir, "atm_messages.parquet"))
+    job = getattr(atm, name)
+    assert sorted(map(str, job(spark, work_dir).collect())) == sorted(map(str, job(spark, sf_dir).collect()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import importlib.util
 import os
 import unicodedata
 
@@ -200,9 +201,9 @@ def test_daily_job_replaces_its_date_and_failed_publish_changes_nothing(spark, s
 
 def test_backfill_restart_finishes_missing_dates_only(spark, sf_dir, work_dir):
     target = os.path.join(work_dir, "backfill")
-    cm.run_scoring_backfill(spark, sf_dir, target, "2024-01-02", "2024-01-05", days_per_job=2)
+    cm.run_scoring_backfill(spark, sf_dir, target, "2024-01-02", "2024-01-05", days_per_job=2, run_id="a")
     stamp = {p: os.path.getmtime(os.path.join(target, p)) for p in os.listdir(target) if p.startswith("run_date=")}
-    full = cm.run_scoring_backfill(spark, sf_dir, target, "2024-01-02", "2024-01-08", days_per_job=2)
+    full = cm.run_scoring_backfill(spark, sf_dir, target, "2024-01-02", "2024-01-08", days_per_job=2, run_id="a")
     for p, t in stamp.items():
         assert os.path.getmtime(os.path.join(target, p)) == t
     con = duck(sf_dir)
@@ -220,11 +221,14 @@ def test_late_catchup_never_overlaps_daily_rows(spark, sf_dir):
         assert all(r.DATE < start and r.run_date == dt.date.fromisoformat(day) for r in late)
 
 
-def test_full_transliteration_is_ascii(spark, sf_dir):
-    for r in cm.comment_full_transliteration(spark, sf_dir).collect():
-        assert r.comment_clean.isascii()
-    df = spark.createDataFrame([("Ωμέγα Straße привет",)], "t string")
-    assert df.select(transliterate_text(F.col("t"))).first()[0] == "omega strasse privit"
+def test_transliteration_uses_the_given_function_and_says_what_is_missing(spark):
+    made_up = {"п": "p", "р": "r", "и": "i", "в": "v", "е": "e", "т": "t", "中": "zhong ", "国": "guo "}
+    df = spark.createDataFrame([("Straße привет 中国 x",), ("Ángel",), (None,)], "t string")
+    got = df.select(transliterate_text(F.col("t"), lambda t: "".join(made_up.get(c, c) for c in t).replace("ß", "ss"))).collect()
+    assert [r[0] for r in got] == [f"strasse privet zhong guo {CHAT.get('x', 'x')}", "angel", ""]
+    if importlib.util.find_spec("unidecode") is None:
+        with pytest.raises(ImportError, match="unidecode"):
+            transliterate_text(F.col("t"))
 
 
 def test_day_bounds_do_not_depend_on_the_session_zone(spark):
@@ -272,12 +276,12 @@ def test_native_fold_equals_the_rule_on_every_latin_character(spark):
     assert got == [fold_string(w) for w in words]
 
 
-def test_transliteration_native_path_equals_the_python_rule(spark, sf_dir):
-    from ledgerline.functions.text import transliterate_string
-
-    rows = spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).select("response_id", "comment")
-    raw = {r.response_id: r.comment for r in rows.collect()}
-    for r in cm.comment_full_transliteration(spark, sf_dir).collect():
-        text = raw[r.response_id]
-        words = transliterate_string(text).split() if text is not None else []
-        assert r.comment_clean == " ".join(CHAT.get(w, w) for w in words)
+def test_rerun_of_an_emptied_day_leaves_no_old_rows(spark, sf_dir, work_dir):
+    target, tables = os.path.join(work_dir, "scored"), os.path.join(work_dir, "tables")
+    assert cm.run_comment_scoring(spark, sf_dir, target, "2024-01-03").count() > 0
+    other = cm.run_comment_scoring(spark, sf_dir, target, "2024-01-04").count()
+    spark.read.parquet(os.path.join(sf_dir, "survey_responses.parquet")).limit(0).write.parquet(
+        os.path.join(tables, "survey_responses.parquet"))
+    assert cm.run_comment_scoring(spark, tables, target, "2024-01-03").count() == 0
+    assert spark.read.schema(cm.SCORED_SCHEMA).parquet(target).count() == other
+    assert cm.run_scoring_backfill(spark, tables, target, "2024-01-03", "2024-01-05").count() == 0

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerline.plans import credit_scoring as cs
+from ledgerline.sources.schemas import CREDIT_INPUTS
 
 from .helpers import assert_same_rows, duck
 
@@ -22,12 +23,24 @@ def test_rerun_replaces_the_cutoff(spark, sf_dir, work_dir):
     assert table.count() == first + other
 
 
+def test_rerun_of_a_cutoff_without_rows_leaves_no_old_scores(spark, sf_dir, work_dir):
+    out, tables = os.path.join(work_dir, "out"), os.path.join(work_dir, "tables")
+    assert cs.run_credit_scoring(spark, sf_dir, out, "2024-03-31").count() > 0
+    os.makedirs(tables)
+    for name in CREDIT_INPUTS:
+        if name != "loan_balances":
+            os.symlink(os.path.join(sf_dir, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
+    spark.read.parquet(os.path.join(sf_dir, "loan_balances.parquet")).where("balance_date < DATE '2024-03-31'").write.parquet(
+        os.path.join(tables, "loan_balances.parquet"))
+    assert cs.run_credit_scoring(spark, tables, out, "2024-03-31").count() == 0
+
+
 def test_backfill_resumes_without_touching_finished_months(spark, sf_dir, work_dir):
-    cs.run_score_backfill(spark, sf_dir, work_dir, "2024-01-31", "2024-02-29")
+    cs.run_score_backfill(spark, sf_dir, work_dir, "2024-01-31", "2024-02-29", run_id="a")
     scores = os.path.join(work_dir, "credit_scores")
     stamps = {p: os.path.getmtime(os.path.join(scores, p)) for p in os.listdir(scores) if p.startswith("score_date=")}
     assert len(stamps) == 2
-    out = cs.run_score_backfill(spark, sf_dir, work_dir, "2024-01-31", "2024-03-31")
+    out = cs.run_score_backfill(spark, sf_dir, work_dir, "2024-01-31", "2024-03-31", run_id="a")
     assert {p: os.path.getmtime(os.path.join(scores, p)) for p in stamps} == stamps
     con = duck(sf_dir)
     sql = " UNION ALL ".join("SELECT * FROM (" + cs.CREDIT_SCORES_SQL_TEMPLATE.format(cutoff=m) + ")"

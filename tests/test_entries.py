@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import entries as en
+from ledgerline.sources import sinks
 
 from .helpers import assert_same_rows, duck
 
@@ -51,7 +52,7 @@ def test_append_doubles_and_replace_does_not(spark, sf_dir, work_dir):
 def test_replace_clears_a_day_the_source_no_longer_has(spark, sf_dir, work_dir):
     target = os.path.join(work_dir, "target")
     old = spark.createDataFrame([(1, dt.date(1999, 1, 1), None, "old")], en.ENTRY_SCHEMA)
-    en.replace_day_slices(spark, old, target, [dt.date(1999, 1, 1)])
+    sinks.replace_partitions(old, target, ["date_ini"], [dt.date(1999, 1, 1)])
     assert _count(spark, target, dt.date(1999, 1, 1)) == 1
     en.run_table_copy_idempotent(spark, sf_dir, target, "19990101")
     assert _count(spark, target, dt.date(1999, 1, 1)) == 0
@@ -59,11 +60,10 @@ def test_replace_clears_a_day_the_source_no_longer_has(spark, sf_dir, work_dir):
 
 def test_range_restart_redoes_only_unfinished_days(spark, sf_dir, work_dir):
     target = os.path.join(work_dir, "range")
-    progress = os.path.join(work_dir, "progress")
-    en.run_table_copy_date_range(spark, sf_dir, target, "20230801", "20230805", days_per_job=2, progress=progress)
+    en.run_table_copy_date_range(spark, sf_dir, target, "20230801", "20230805", days_per_job=2, run_id="a")
     stamps = {p: os.path.getmtime(os.path.join(target, p)) for p in os.listdir(target) if p.startswith("date_ini=")}
     out = en.run_table_copy_date_range(spark, sf_dir, target, "20230801", "20230805", days_per_job=2,
-                                       progress=progress)
+                                       run_id="a")
     assert {p: os.path.getmtime(os.path.join(target, p)) for p in stamps} == stamps
     con = duck(sf_dir)
     want = con.execute("SELECT COUNT(*) FROM source_entries WHERE date_ini BETWEEN '2023-08-01' AND '2023-08-05'").fetchone()[0]
@@ -85,3 +85,16 @@ def test_database_round_trip(spark, sf_dir):
     target = spark.read.format("jdbc").option("url", url).option("dbtable", "TARGET_ENTRIES").options(**props).load()
     n = en.day_slice(spark, sf_dir, "20230822").count()
     assert target.count() == 2 * n
+
+
+def test_a_second_backfill_copies_what_the_source_has_by_then(spark, work_dir):
+    target, tables = os.path.join(work_dir, "range"), os.path.join(work_dir, "tables")
+
+    def copied(*rows):
+        spark.createDataFrame([(i, dt.date(2023, 8, d), None, "made up") for i, d in rows], en.ENTRY_SCHEMA).write.mode(
+            "overwrite").parquet(os.path.join(tables, "source_entries.parquet"))
+        spark.catalog.refreshByPath(tables)
+        return {(r.id, r.date_ini.day) for r in en.run_table_copy_date_range(spark, tables, target, "20230801", "20230803").collect()}
+
+    assert copied((1, 1), (2, 2)) == {(1, 1), (2, 2)}
+    assert copied((1, 1), (3, 1), (4, 3)) == {(1, 1), (3, 1), (4, 3)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 from decimal import ROUND_HALF_UP, Decimal
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.json_orders import enable_last_duplicate_key, map_total, order_amounts, payload_reason
 from ledgerline.plans import orders as od
+from ledgerline.sources.schemas import SCHEMAS
 
 
 def _reject_constant(name):
@@ -36,7 +38,8 @@ def test_edge_payloads(spark):
     # Made-up payloads, several deliberately malformed.
     cases = ['{"1001": 301.27, "1002": 433.21, "1003": 502.22}', "{}", '{"a":1,"a":2}', "{x", None,
              "[1, 2]", "null", '{"a": "3"}', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', "", '{"a": 12.34e1}',
-             '{\n "a": -5.500\n}']
+             '{\n "a": -5.500\n}', '{"a":1} trailing', '{"a":1},', '{"a":1}{"b":2}', '1], [2', '{"a":1}  \n',
+             '{"a": 1234567890123456.78e0}', '{"a": 1, "a": 123456789012345678.9e-1}']
     df = spark.createDataFrame([(c,) for c in cases], "p string")
     got = df.select(payload_reason(F.col("p")).alias("r"), map_total(order_amounts(F.col("p"))).alias("t")).collect()
     for case, row in zip(cases, got):
@@ -93,3 +96,21 @@ def test_daily_totals_and_top_k(spark, any_dir):
     want = sorted(lines, key=lambda x: (-x[0], x[1], x[2].encode()))[:20]
     top = [(r.amount, r.batch_id, r.order_id) for r in od.largest_orders_top_k(spark, sf_dir).orderBy("rank").collect()]
     assert top == want
+
+
+def test_a_run_replaces_its_own_batches_only(spark, work_dir):
+    # Made-up batches; the second run corrects batch 1 and brings batch 3, both of the first day.
+    tables, out = os.path.join(work_dir, "tables"), os.path.join(work_dir, "out")
+
+    def run(*rows):
+        made = dt.datetime(2024, 1, 1)
+        spark.createDataFrame([(i, dt.date(2024, 1, d), p, made) for i, d, p in rows], SCHEMAS["order_batches"]).write.mode(
+            "overwrite").parquet(os.path.join(tables, "order_batches.parquet"))
+        spark.catalog.refreshByPath(tables)
+        got = {r.batch_id: r.total_order_value for r in od.run_order_totals(spark, tables, out).collect()}
+        stored = {r.batch_id: r.total_order_value for r in spark.read.schema(od.TOTALS_SCHEMA).parquet(f"{out}/order_totals").collect()}
+        bad = {r.batch_id for r in spark.read.schema(od.QUARANTINE_SCHEMA).parquet(f"{out}/order_quarantine").collect()}
+        return got, stored, bad
+
+    assert run((1, 1, "broken"), (2, 1, '{"a": 2}')) == ({1: None, 2: 2}, {1: None, 2: 2}, {1})
+    assert run((1, 1, '{"a": 1}'), (3, 1, '{"a": 3}')) == ({1: 1, 3: 3}, {1: 1, 2: 2, 3: 3}, set())
