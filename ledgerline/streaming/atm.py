@@ -26,7 +26,7 @@ import os
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import (
@@ -535,6 +535,43 @@ def atm_active_count_hourly_approx(spark: SparkSession, tables_dir: str) -> Data
     return _view_job(spark, tables_dir, "atm_active_hourly", active_atms_view)
 
 
+def availability(msgs: DataFrame) -> DataFrame:
+    """Observed and down seconds of every ATM per UTC day; a status holds until the ATM's next message.
+
+    The next message is looked up within the ATM's day, and only for the last
+    message of a day among the first messages of its days, so a chatty ATM is
+    spread over its days.
+    """
+    day = 86_400_000_000
+    at = msgs.groupBy("atm_id", F.unix_micros("event_time").alias("start")).agg(
+        F.max_by("status", F.struct("timestamp", "topic", "partition", "offset")).alias("status")).withColumn(
+        "day", F.floor(F.col("start") / day))
+    within = at.withColumn("next", F.lead("start").over(Window.partitionBy("atm_id", "day").orderBy("start")))
+    firsts = at.groupBy("atm_id", "day").agg(F.min("start").alias("first"))
+    next_day = F.lead("first").over(Window.partitionBy("atm_id").orderBy("day")).alias("next_first")
+    spans = within.join(firsts.select("atm_id", "day", next_day), ["atm_id", "day"]).withColumn(
+        "end", F.coalesce("next", "next_first")).where(F.col("end").isNotNull())
+    split = spans.withColumn("on", F.explode(F.sequence(F.col("day"), F.floor((F.col("end") - 1) / day))))
+    seconds = (F.least("end", (F.col("on") + 1) * day) - F.greatest("start", F.col("on") * day)) / 1_000_000
+    down = F.when(F.col("status").isin(*OFFLINE_STATUSES), seconds).otherwise(0.0)
+    return split.groupBy("atm_id", F.date_from_unix_date(F.col("on").cast("int")).alias("day")).agg(
+        F.sum(seconds).alias("observed_seconds"), F.sum(down).alias("down_seconds")).withColumn(
+        "availability", 1 - F.col("down_seconds") / F.col("observed_seconds"))
+
+
+def atm_daily_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long every ATM was observed and how long it was offline or out of service, per UTC day.
+
+    The stream appends its messages to a table; the report reads that table, so
+    late messages count in full.
+    """
+    root = new_run_dir(spark, "atm_availability")
+    msgs = messages(file_stream(spark, tables_dir))
+    output = os.path.join(root, "messages")
+    await_queries(run_append(msgs, output, os.path.join(root, "_checkpoint")))
+    return availability(sinks.read_if_exists(spark, output, msgs.schema))
+
+
 # ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 _RECORDS_SQL = """
@@ -604,3 +641,18 @@ marked AS (
 numbered AS (SELECT *, SUM(starts) OVER (PARTITION BY atm_id ORDER BY event_time, msg_id) AS session FROM marked)
 SELECT atm_id, MIN(event_time) AS session_start, MAX(event_time) AS session_end, COUNT(*) AS messages
 FROM numbered GROUP BY atm_id, session"""
+
+ATM_DAILY_AVAILABILITY_SQL = _MESSAGES_SQL + """,
+held AS (
+  SELECT atm_id, event_time, arg_max(status, ("timestamp", topic, "partition", "offset")) AS status FROM msg GROUP BY 1, 2),
+span AS (
+  SELECT *, LEAD(event_time) OVER (PARTITION BY atm_id ORDER BY event_time) AS until FROM held),
+cut AS (
+  SELECT atm_id, status, d, greatest(event_time, d) AS s, least(until, d + INTERVAL 1 DAY) AS e
+  FROM (SELECT *, unnest(range(date_trunc('day', event_time), until, INTERVAL 1 DAY)) AS d FROM span WHERE until IS NOT NULL))
+SELECT atm_id, CAST(d AS DATE) AS day, SUM(epoch_us(e) - epoch_us(s)) / 1e6 AS observed_seconds,
+  COALESCE(SUM(epoch_us(e) - epoch_us(s)) FILTER (WHERE status IN ('OFFLINE', 'OUT_OF_SERVICE')), 0) / 1e6 AS down_seconds,
+  1 - COALESCE(SUM(epoch_us(e) - epoch_us(s)) FILTER (WHERE status IN ('OFFLINE', 'OUT_OF_SERVICE')), 0)
+    / CAST(SUM(epoch_us(e) - epoch_us(s)) AS DOUBLE) AS availability
+FROM cut GROUP BY 1, 2
+"""
