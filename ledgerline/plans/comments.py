@@ -26,6 +26,7 @@ from ledgerline.functions.text import (
     canonical_text, normalize_text, normalize_words, split_words, transliterate_text,
 )
 from ledgerline.operators.ranking import top_k
+from ledgerline.operators.distilbert import latest_release
 from ledgerline.operators.text_models import (
     DEFAULT_VOCABULARY, STANDIN_VERSION, STATUS_MISSING, STATUS_OK, StandInLoader, argmax,
     classify_with_model, standin_logits, word_token_ids,
@@ -187,6 +188,14 @@ def comment_scoring(spark: SparkSession, tables_dir: str,
     return run_comment_scoring(spark, tables_dir, target, run_date)
 
 
+def comment_scoring_fine_tuned_model(spark: SparkSession, tables_dir: str,
+                                     run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The daily comment scoring with the latest release of the bank's own fine-tuned classifier."""
+    target = os.path.join(new_run_dir(spark, "comment_scoring_fine_tuned"), "scored_comments")
+    release = latest_release(read_table(spark, tables_dir, "comment_model_files"))
+    return run_comment_scoring(spark, tables_dir, target, run_date, release)
+
+
 def run_scoring_backfill(spark: SparkSession, tables_dir: str, target: str,
                          first: dt.date | str, last: dt.date | str,
                          loader: Callable[[], object] = StandInLoader(),

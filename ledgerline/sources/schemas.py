@@ -111,6 +111,13 @@ SCHEMAS: dict[str, StructType] = {
         ("channel", StringType()),
         ("loaded_at", TimestampNTZType()),
     ),
+    "comment_model_files": _schema(
+        ("file_id", LongType()),
+        ("model_version", StringType()),
+        ("released_on", DateType()),
+        ("path", StringType()),
+        ("content", BinaryType()),
+    ),
     "source_entries": _schema(
         ("id", LongType()),
         ("date_ini", DateType()),
