@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import month_end
 from ledgerline.operators.quantiles import exact_median
 
 AggFunc = str | Callable[[Column], Column]
@@ -84,6 +85,17 @@ def _aggregate(m: Measure, value: Column, in_window: Column) -> Column:
     raise ValueError(f"measure {m.name!r}: unsupported function {func!r}")
 
 
+#: Measures that can be put together from months: what to keep of each month, and how to merge it.
+MONTHLY_PARTS = {
+    "sum": (lambda v: [F.sum(v)], lambda s: F.coalesce(F.sum(s), F.lit(0))),
+    "count": (lambda v: [F.count(v)], lambda n: F.coalesce(F.sum(n), F.lit(0))),
+    "size": (lambda v: [F.count(F.lit(1))], lambda n: F.coalesce(F.sum(n), F.lit(0))),
+    "min": (lambda v: [F.min(v)], lambda x: F.min(x)),
+    "max": (lambda v: [F.max(v)], lambda x: F.max(x)),
+    "mean": (lambda v: [F.sum(v.cast("double")), F.count(v)], lambda s, n: F.try_divide(F.sum(s), F.sum(n))),
+}
+
+
 def _validate(keys: Sequence[str], measures: Sequence[Measure]) -> None:
     if not keys:
         raise ValueError("measures need at least one key column")
@@ -194,11 +206,13 @@ def multi_cutoff_measures(
     """``multi_window_measures`` for many cut-offs at once, keyed by (keys, cut-off).
 
     ``window_months`` maps a window name to how many months before the
-    cut-off's month it starts; every window ends at its cut-off.  Each row is
-    expanded to the cut-offs whose widest window contains its date (an array
-    filter over the literal cut-offs, no join), so one scan of the fact serves
-    every cut-off; the result equals running ``multi_window_measures`` per
-    cut-off.  Medians are not supported here.
+    cut-off's month it starts; every window ends at its cut-off.  One scan of
+    the fact serves every cut-off, and the result equals running
+    ``multi_window_measures`` per cut-off.  With cut-offs on month ends, whole
+    months lie in a window or outside it: rows are first summed up by key and
+    month, and only these few are expanded to the cut-offs.  Other cut-offs, and
+    measures that cannot be put together from months, expand the rows.  Medians
+    are not supported here.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     _validate(keys, measures)
@@ -219,6 +233,12 @@ def multi_cutoff_measures(
         base = base.where(F.col(k).isNotNull())
     base = base.where(date.isNotNull() & (date >= F.lit(scan_lo)) & (date <= F.lit(max(cutoffs))))
     candidates = F.array(*[F.lit(c) for c in sorted(set(cutoffs))])
+    monthly = all(m.func in MONTHLY_PARTS for m in measures) and all(c == month_end(c) for c in cutoffs)
+    if monthly:
+        base = base.groupBy(*keys, F.trunc(date, "MM").alias("__month")).agg(
+            *(part.alias(f"__{i}_{k}") for i, m in enumerate(measures)
+              for k, part in enumerate(MONTHLY_PARTS[m.func][0](F.col(m.column) if m.column is not None else F.lit(1)))))
+        date = F.col("__month")
     matching = F.filter(candidates, lambda c: (date <= c) & (date >= start(c, widest)))
     expanded = base.withColumn(cutoff_col, F.explode(matching))
     cut = F.col(cutoff_col)
@@ -226,8 +246,14 @@ def multi_cutoff_measures(
     for w, months in window_months.items():
         flag = (date >= start(cut, months)) & (date <= cut)
         present = F.count_if(flag) > 0
-        for m in measures:
-            value = F.when(flag, F.col(m.column)) if m.column is not None else F.when(flag, F.lit(1))
-            aggs.append(F.when(present, _aggregate(m, value, flag)).alias(
-                name_pattern.format(measure=m.name, window=w)))
+        for i, m in enumerate(measures):
+            if monthly:
+                parts = [F.when(flag, F.col(c)) for c in base.columns if c.startswith(f"__{i}_")]
+                merged = MONTHLY_PARTS[m.func][1](*parts)
+                if m.func != "mean":
+                    merged = merged.cast(base.schema[f"__{i}_0"].dataType)
+            else:
+                value = F.when(flag, F.col(m.column)) if m.column is not None else F.when(flag, F.lit(1))
+                merged = _aggregate(m, value, flag)
+            aggs.append(F.when(present, merged).alias(name_pattern.format(measure=m.name, window=w)))
     return expanded.groupBy(*keys, cutoff_col).agg(*aggs)

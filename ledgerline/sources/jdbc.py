@@ -4,11 +4,13 @@ Reads name the columns and the row predicate so that Spark sends them to the
 database as the ``SELECT`` list and ``WHERE`` clause; large tables are read in
 parallel slices of a numeric column.  Appends use Spark's JDBC writer, which
 commits per task: a rerun appends the rows again, and errors propagate.
+Results that must appear all at once go through a staging table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -38,3 +40,32 @@ def jdbc_append(df: DataFrame, url: str, table: str, columns: Sequence[str],
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def jdbc_replace(df: DataFrame, url: str, table: str, columns: Sequence[str], replaced: str, connect: Callable[[], object],
+                 properties: Mapping[str, str] | None = None) -> None:
+    """Replace the rows of ``table`` that meet the SQL condition ``replaced`` by ``df``, all at once.
+
+    Spark writes a staging table in parallel; one transaction then deletes the
+    old rows and moves the new ones in, so readers see either the old or the new
+    result, and a failure leaves the old one.  ``connect`` opens a DB-API
+    connection to the same database.  ``table`` must exist.
+    """
+    staging = f"{table}_STAGING_{uuid.uuid4().hex[:12].upper()}"
+    jdbc_append(df, url, staging, columns, properties)
+    names = ", ".join(f'"{c}"' for c in columns)
+    connection = connect()
+    try:
+        cursor = connection.cursor()
+        try:
+            cursor.execute(f"DELETE FROM {table} WHERE {replaced}")
+            cursor.execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            cursor.execute(f"DROP TABLE {staging}")
+            connection.commit()
+    finally:
+        connection.close()
