@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date
@@ -112,19 +112,19 @@ def arrears_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     The next month end is the calendar one; the table's last month end has no
     following month and gives no rows.
     """
-    monthly = monthly_balances(read_table(spark, tables_dir, "loan_balances")).select(
-        "account_id", "balance_date", arrears_bucket(F.col("days_past_due")).alias("bucket"))
-    last = monthly.agg(F.max("balance_date")).first()[0]
+    balances = read_table(spark, tables_dir, "loan_balances")
+    last = balances.agg(F.max("balance_date")).first()[0]
     if last is None:
         return spark.createDataFrame([], "balance_date date, from_bucket string, to_bucket string, accounts bigint")
-    current = monthly.where(F.col("balance_date") < F.lit(last)).select(
-        "account_id", "balance_date", F.col("bucket").alias("from_bucket"),
-        F.last_day(F.add_months("balance_date", 1)).alias("next_date"))
-    following = monthly.select("account_id", F.col("balance_date").alias("next_date"),
-                               F.col("bucket").alias("to_bucket"))
-    moves = current.join(following, ["account_id", "next_date"], "left")
-    return moves.groupBy("balance_date", "from_bucket",
-                         F.coalesce("to_bucket", F.lit("closed")).alias("to_bucket")).agg(
+    # Dealt by account once: the copies of a row, and an account's months, then lie together.
+    monthly = monthly_balances(balances.select("account_id", "balance_date", "principal_balance", "days_past_due")
+                               .repartition("account_id"))
+    months = Window.partitionBy("account_id").orderBy("balance_date")
+    following = F.lead(F.struct("balance_date", arrears_bucket(F.col("days_past_due")).alias("bucket"))).over(months)
+    moves = monthly.select("balance_date", arrears_bucket(F.col("days_past_due")).alias("from_bucket"), following.alias("next"))
+    stayed = F.col("next.balance_date") == F.last_day(F.add_months("balance_date", 1))
+    return moves.where(F.col("balance_date") < F.lit(last)).groupBy(
+        "balance_date", "from_bucket", F.when(stayed, F.col("next.bucket")).otherwise("closed").alias("to_bucket")).agg(
         F.count(F.lit(1)).alias("accounts"))
 
 
