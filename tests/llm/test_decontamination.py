@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 
 from ledgerline.llm import decontamination as dc
 from tests.llm.conftest import prose
@@ -10,7 +11,9 @@ from tests.llm.conftest import prose
 ITEMS = [(i, prose(1000 + i, 8 + i % 50)) for i in range(80)] + [(80, "two words"), (81, None), (82, " "), (0, prose(1000, 8))]
 
 
-def test_finds_exactly_the_documents_that_hold_an_item(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("at_once", [dc.ITEMS_AT_ONCE, 30])
+def test_finds_exactly_the_documents_that_hold_an_item(spark, odd_docs, no_docs, monkeypatch, at_once):
+    monkeypatch.setattr(dc, "ITEMS_AT_ONCE", at_once)
     docs = [(i, f"{prose(i, i * 5)} {ITEMS[i % 81][1].upper()}! {prose(i + 500, 200)}" if i % 2 else prose(i, 300)) for i in range(1, 160)]
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in dc.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
