@@ -29,8 +29,14 @@ def parse_payload(payload: Column) -> Column:
     both in an array and as a field of an object.
     """
     items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
-    field = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
-    return F.when((F.size(items) == 1) & field.isNotNull(), F.get(items, F.lit(0)))
+    # Filtering a list of the one array names it once, so the payload is not parsed again for each use.
+    single = F.get(F.filter(F.array(items), lambda a: F.size(a) == 1), F.lit(0))
+    return F.when(stands_as_field(payload), F.get(single, F.lit(0)))
+
+
+def stands_as_field(payload: Column) -> Column:
+    """Whether the payload can be the value of a field of a JSON object."""
+    return F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}"))).isNotNull()
 
 
 def payload_entries(parsed: Column) -> Column:

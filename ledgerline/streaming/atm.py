@@ -33,7 +33,7 @@ from pyspark.sql.types import (
     BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from ledgerline.functions.json_orders import NUMERIC_TYPES, enable_last_duplicate_key, parse_payload
+from ledgerline.functions.json_orders import NUMERIC_TYPES, enable_last_duplicate_key, stands_as_field
 from ledgerline.session import new_run_dir
 from ledgerline.sources import sinks
 from ledgerline.sources.schemas import SCHEMAS
@@ -124,6 +124,9 @@ def valid_records(records: DataFrame, strict: bool = False) -> DataFrame:
 #: Fields of a status message, each read as a ``VARIANT`` so its JSON type can be checked.
 MESSAGE_FIELDS: tuple[str, ...] = ("msg_id", "atm_id", "status", "event_time", "cash_level", "site")
 
+#: Strict JSON: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 #: ISO-8601 with date and time; without a zone the time is UTC.
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
@@ -146,9 +149,11 @@ def parse_messages(decoded_rows: DataFrame) -> DataFrame:
     number or null.  Other records are not messages and drop out.
     """
     enable_last_duplicate_key(decoded_rows.sparkSession)
-    whole = decoded_rows.withColumn("__v", parse_payload(F.col("text")))
-    parsed = whole.withColumn("__m", F.struct(*(
-        F.try_variant_get(F.col("__v"), f"$.{n}", "variant").alias(n) for n in MESSAGE_FIELDS)))
+    # Read inside brackets, as a text with more than one value is no message (see ``parse_payload``).
+    schema = f"array<struct<{', '.join(f'{n}: variant' for n in MESSAGE_FIELDS)}>>"
+    read = F.from_json(F.concat(F.lit("["), F.col("text"), F.lit("]")), schema, STRICT_JSON)
+    single = F.get(F.filter(F.array(read), lambda a: F.size(a) == 1), F.lit(0))
+    parsed = decoded_rows.where(stands_as_field(F.col("text"))).withColumn("__m", F.get(single, F.lit(0)))
     fields = parsed.select(
         "topic", "partition", "offset", "timestamp",
         _text(F.col("__m.msg_id")).alias("msg_id"),
