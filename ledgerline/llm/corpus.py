@@ -11,6 +11,8 @@ from ledgerline.session import new_run_dir
 
 #: Characters that separate words: space and the ASCII controls tab to carriage return.
 WORD_SEPARATORS = " \t\n\x0b\f\r"
+#: Least number of splits of a table's files; by default the cores of the moment.
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,14 +27,24 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """(``doc``, ``row_address``): whole rows as one column, so that added names cannot clash with theirs.
+def row_address(docs: DataFrame) -> Column:
+    """A number for every row of a stored table that tells repeated rows apart and stays the same when read again.
 
-    ``row_address`` follows from the row's place in the stored table: it tells
-    repeated rows apart, and reading the same table again gives the same value.
+    It follows from the row's place in its file split.  Spark cuts files by the
+    cores at hand unless told a number of splits, so a lost or added executor
+    would renumber the rows between two reads.  The first use in a session
+    therefore fixes that number, unless the session already has one.
     """
+    spark = docs.sparkSession
+    if spark.conf.get(SPLITS_SETTING, None) is None:
+        spark.conf.set(SPLITS_SETTING, str(spark.sparkContext.defaultParallelism))
+    return F.monotonically_increasing_id()
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """(``doc``, ``row_address``): whole rows as one column, so that added names cannot clash with theirs."""
     return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
-                       F.monotonically_increasing_id().alias("row_address"))
+                       row_address(docs).alias("row_address"))
 
 
 def select_rows(docs: DataFrame, addresses: DataFrame, how: str) -> DataFrame:

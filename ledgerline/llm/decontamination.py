@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import column_batches, read, select_rows
+from ledgerline.llm.corpus import column_batches, read, row_address, select_rows
 
 WORD = re.compile(r"\w+")
 ITEMS_AT_ONCE = 20_000
@@ -181,8 +181,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, question: str = "text", answer
     rows = items.select("item_id", F.col(question).alias("question"),
                         (F.col(answer) if answer else F.lit(None).cast("string")).alias("answer"))
     parts = max(1, -(-rows.count() // ITEMS_AT_ONCE))
-    part = F.pmod(F.xxhash64("item_id", "question", F.monotonically_increasing_id()), F.lit(parts))
-    bodies = docs.select(F.monotonically_increasing_id().alias("row_address"), F.col("doc_id").cast("long").alias("doc_id"),
+    part = F.pmod(F.xxhash64("item_id", "question", row_address(items)), F.lit(parts))
+    bodies = docs.select(row_address(docs).alias("row_address"), F.col("doc_id").cast("long").alias("doc_id"),
                          F.col(text).alias("body"))
 
     def search(number: int) -> DataFrame:

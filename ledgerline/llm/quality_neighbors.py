@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import column_batches, one_label_each, read, select_rows, training_fold
+from ledgerline.llm.corpus import column_batches, one_label_each, read, row_address, select_rows, training_fold
 
 #: Character classes by their characters; bytes outside ASCII count as small letters, the rest as class 0.
 CLASSES = (b"", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n\r", b".,;:",
@@ -128,7 +128,7 @@ def score_documents(docs: DataFrame, model: NeighborModel, text: str = "text", b
             yield pa.record_batch([pa.array(rows, pa.int64()), pa.array(ids, pa.int64()), pa.array(scores)],
                                   ["row_address", "doc_id", "score"])
 
-    return docs.select(F.monotonically_increasing_id().alias("row_address"), F.col("doc_id").cast("long").alias("doc_id"),
+    return docs.select(row_address(docs).alias("row_address"), F.col("doc_id").cast("long").alias("doc_id"),
                        F.col(text).cast("binary").alias("body")).mapInArrow(
         run, "row_address long, doc_id long, score double")
 

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import packed, read, small_table, stored
+from ledgerline.llm.corpus import packed, read, row_address, small_table, stored
 
 CODE_BITS = 62
 #: Most counts by prefix that one pass brings to the driver, as a power of two.
@@ -90,7 +90,7 @@ def with_shards(docs: DataFrame, limit: int = SHARD_BYTES, text: str = "text") -
     """
     if limit < 1:
         raise ValueError("the byte limit must be positive")
-    code = row_code(F.col("doc_id"), F.monotonically_increasing_id())
+    code = row_code(F.col("doc_id"), row_address(docs))
     directory = shard_directory(stored(docs.select(
         code.alias("code"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("size")), "shard-codes"), limit)
     starts = docs.sparkSession.sparkContext.broadcast(np.array(directory, np.int64).reshape(-1, 3))

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import column_batches, read, select_rows, stored
+from ledgerline.llm.corpus import column_batches, read, row_address, select_rows, stored
 from ledgerline.operators.components import component_labels
 
 FINGERPRINT_BYTES = 8
@@ -52,11 +52,7 @@ def fingerprint(text: bytes | None, shingle_words: int = 3, seed: int = 42) -> i
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3, text: str = "text") -> DataFrame:
-    """(``doc_id``, ``row_address``, ``fp``): each row's fingerprint as a signed 64-bit number.
-
-    ``row_address`` tells repeated rows apart.  It follows from the row's place
-    in the stored table, so reading the same table again gives the same value.
-    """
+    """(``doc_id``, ``row_address``, ``fp``): each row's fingerprint as a signed 64-bit number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, rows, texts in column_batches(batches, "doc_id", "row_address", "body"):
             prints = np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64)
@@ -64,7 +60,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3, text: str = "text
                                    pa.array(prints.view(np.int64))], ["doc_id", "row_address", "fp"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.monotonically_increasing_id().alias("row_address"), F.col(text).cast("binary").alias("body"))
+                        row_address(docs).alias("row_address"), F.col(text).cast("binary").alias("body"))
             .mapInArrow(run, "doc_id long, row_address long, fp long"))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import read, stored
+from ledgerline.llm.corpus import read, row_address, stored
 from ledgerline.session import new_run_dir
 
 #: Payloads below this many bytes are always responses: a revisit record would save nothing.
@@ -58,7 +58,7 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = "2024-01-01T00
     response.  An empty table gives an empty archive.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    captures = pages.select("page_id", "url", F.monotonically_increasing_id().alias("address"), payload.alias("payload"))
+    captures = pages.select("page_id", "url", row_address(pages).alias("address"), payload.alias("payload"))
     digests = stored(captures.select(
         "page_id", "url", "address", F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"), F.sha2("payload", 256).alias("payload_key")), "payload-digests")
