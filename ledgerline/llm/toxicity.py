@@ -5,15 +5,17 @@ letters repeated.  A disguised word is a noisy copy of a plain one, so it is
 read as a lattice of possible letters, and the Viterbi path that a character
 language model finds most likely is taken as the word.  The language model
 counts runs of four letters over the whole corpus.  The restored text is then
-scored by word forms and word beginnings that labelled toxic documents use and
-others do not.
+scored by word forms, word beginnings and word families that labelled toxic
+documents use and others do not.  A family is a beginning that several words of
+one text share, as an insult and its inflected forms do.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from math import log
@@ -41,7 +43,9 @@ ANY_GAPS = re.compile(r"[ .*_-]\S[ .*_-]\S[ .*_-]")
 
 #: Codes of the language model: 0 between words, 1 to 26 for a to z, 27 for any other letter.
 ALPHABET = 28
+#: Lengths of the beginnings that count by themselves, and of those that count if several words share them.
 PREFIXES = (4, 5, 6)
+FAMILY_PREFIXES = (4, 5, 6, 7, 8)
 
 
 def letter_codes(text: str) -> np.ndarray:
@@ -134,9 +138,12 @@ def word_set(text: str) -> set[str]:
     return set(re.findall(r"[^\W\d_]+", text))
 
 
-def features(word: str) -> list[str]:
-    """The word form (marked by a blank) and its beginnings."""
-    return [word + " ", *(word[:n] for n in PREFIXES if len(word) >= n)]
+def features(words: Iterable[str]) -> Iterator[list[str]]:
+    """Of each distinct word its form (marked by a blank), its beginnings, and its families (marked by a star)."""
+    families = [(word, [word[:n] for n in FAMILY_PREFIXES if len(word) >= n]) for word in words]
+    members = Counter(f for _, own in families for f in own)
+    for word, own in families:
+        yield [word + " ", *(word[:n] for n in PREFIXES if len(word) >= n), *(f + "*" for f in own if members[f] > 1)]
 
 
 @dataclass(frozen=True)
@@ -154,9 +161,8 @@ class ToxicityModel:
     def score(self, text: str | None) -> float:
         """Chance that at least one marked word makes the text toxic."""
         clean = 1 - self.base
-        for word in word_set(restore(text or "", self.letters)):
-            if word[:PREFIXES[0]] in self.heads:
-                clean *= 1 - max(self.marks.get(f, 0.0) for f in features(word))
+        for found in features(w for w in word_set(restore(text or "", self.letters)) if w[:PREFIXES[0]] in self.heads):
+            clean *= 1 - max(self.marks.get(f, 0.0) for f in found)
         return 1 - clean
 
 
@@ -201,7 +207,7 @@ def toxic_marks(sample: DataFrame, letters: LetterModel) -> dict[str, float]:
             for t in texts:
                 words = restore(t or "", shared.value).split()
                 keys.append(min((zlib.crc32(" ".join(x).encode()) for x in zip(words, words[1:], words[2:])), default=0))
-                found.append(sorted({f for w in word_set(" ".join(words)) for f in features(w)}))
+                found.append(sorted({f for one in features(word_set(" ".join(words))) for f in one}))
             yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(labels, pa.int32()),
                                    pa.array(found, pa.list_(pa.string()))], ["sketch", "label", "features"])
 
@@ -216,7 +222,9 @@ def toxic_marks(sample: DataFrame, letters: LetterModel) -> dict[str, float]:
         chance = totals[1] / max(1, totals[0] + totals[1])
         # A mark needs so many toxic documents that pure chance would hardly give one such feature among millions.
         least = max(3, int(np.ceil(16 / max(0.05, -log(max(chance, 1e-9))))))
-        picked = per_feature.where((F.col("toxic") >= least) & (F.col("toxic") >= 0.97 * F.col("n"))).collect()
+        # A family says more than a single word, so a few clean documents with it are no objection.
+        sure = F.when(F.endswith("feature", F.lit("*")), 0.9).otherwise(0.97)
+        picked = per_feature.where((F.col("toxic") >= least) & (F.col("toxic") >= sure * F.col("n"))).collect()
     finally:
         one_each.unpersist()
     return {r.feature: r.toxic / (r.n + 0.5) for r in picked}

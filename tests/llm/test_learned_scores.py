@@ -63,6 +63,23 @@ def test_toxicity_on_held_out_documents(labelled):
         assert tx.restore(f"such {disguised} here", model.letters) == f"such {word} here"
 
 
+def test_words_of_one_family_count_together():
+    found = {w[0]: set(w[1:]) for w in tx.features(["blorgface", "blorgfish", "blo"])}
+    both = {"blor", "blorg", "blorgf"}
+    assert found == {"blorgface ": both | {f + "*" for f in both}, "blorgfish ": both | {f + "*" for f in both}, "blo ": set()}
+
+
+def test_insults_with_ever_new_endings_are_found(spark):
+    """No form of the invented insult is frequent enough to learn, and clean texts hold single words that begin alike."""
+    ends = ["".join(e) for e in product("aeiou", "bdlmn", "aeiou")]
+    rows = [(i, prose(i, 60) + (f" blorgen{ends[i % 125]} and blorgen{ends[(i * 7 + 1) % 125]}" if i % 5 == 0 else
+                                f" blorgen{ends[i % 125]}" if i % 15 == 1 else ""),
+             int(i % 5 == 0)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = tx.train(docs, docs)
+    assert held_out_accuracy(tx.score_documents(docs, model), docs, "toxic", 0.5) > 0.99
+
+
 def test_viterbi_finds_the_best_of_all_readings(labelled):
     letters = tx.letter_model(labelled)
     for word in ("t1m0n", "aaarb", "5ot7e1"):
