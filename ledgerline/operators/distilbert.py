@@ -88,8 +88,17 @@ class DistilBertClassifier:
         return self._linear(np.maximum(self._linear(x[:, 0], "pre_classifier"), 0), "classifier")
 
     def predict(self, texts: Sequence[str]) -> np.ndarray:
-        """Logits of every text, cut to the tokens the model takes; texts of like length share a batch."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch(list(texts))]
+        """Logits of every text; those of a text longer than the model takes are the mean over its windows, by tokens."""
+        windows = [(i, w) for i, e in enumerate(self.tokenizer.encode_batch(list(texts))) for w in (e, *e.overflowing)]
+        of = np.array([i for i, _ in windows], np.int64)
+        # Tokens that frame every window do not count, except in a text without any other.
+        weights = np.array([max(1, len(w.ids) - sum(w.special_tokens_mask)) for _, w in windows], np.float32)
+        total = np.zeros((len(texts), len(self.weights["classifier.bias"])), np.float32)
+        np.add.at(total, of, self._window_logits([w.ids for _, w in windows]) * weights[:, None])
+        return total / np.bincount(of, weights, len(texts)).astype(np.float32)[:, None]
+
+    def _window_logits(self, encoded: list[list[int]]) -> np.ndarray:
+        """Logits of token ids that the model takes at once; those of like length share a batch."""
         order = sorted(range(len(encoded)), key=lambda i: -len(encoded[i]))
         out = np.empty((len(encoded), len(self.weights["classifier.bias"])), np.float32)
         while order:

@@ -58,6 +58,16 @@ def test_logits_equal_the_plain_reading(files):
     assert model.predict(["x " * 5000]).shape == (1, 11)
 
 
+def test_long_comments_are_scored_to_their_end(files):
+    model = DistilBertClassifier(files)
+    # Each word is one token, and two more frame a window of 512.
+    start, end = "cajero " * 510, "espera " * 510
+    first, last = model.predict([start, end])
+    got = model.predict([start + end * 10])[0]
+    assert got == pytest.approx((first + 10 * last) / 11, abs=1e-4)
+    assert got.argmax() == last.argmax() != first.argmax()
+
+
 def test_daily_job_uses_the_latest_release(spark, sf_dir, files):
     rows = cm.comment_scoring_fine_tuned_model(spark, sf_dir).collect()
     standin = cm.comment_scoring(spark, sf_dir).collect()
