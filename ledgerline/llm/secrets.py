@@ -35,10 +35,10 @@ HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 #: Weak parts: who (account names), what (words that look random), where (addresses of services).
 WEAK_PATTERNS = (
     ("identifier", re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?id)["']?\x20*[:=]\x20*["']?"""
-                              r"""([A-Za-z0-9@._-]{3,64})""", re.IGNORECASE | re.ASCII)),
-    ("material", re.compile(r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_-]{16,128}={0,2})(?![A-Za-z0-9+/_=-])")),
+                              r"""([A-Za-z0-9@._-]{3,})""", re.IGNORECASE | re.ASCII)),
+    ("material", re.compile(r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_-]{16,}={0,2})(?![A-Za-z0-9+/_=-])")),
     ("endpoint", re.compile(r"\b((?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3|ftp)://"
-                            r"[^\s\"'<>]{4,256})", re.ASCII)),
+                            r"[^\s\"'<>]{4,})", re.ASCII)),
 )
 SCOPE = 200
 LEAST_BITS_PER_CHARACTER = 3.5
