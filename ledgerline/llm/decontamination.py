@@ -6,7 +6,7 @@ itself, so one threshold serves short and long items.  Most passages are ruled
 out early: first by the largest score each of their words could add to any
 item, then by the largest it could add within a block of items.  Only blocks
 that can pass are scored.  A retrieved item is reported if the passage repeats
-both its question and its answer.
+both its question and its answer, be it with a few words changed.
 
 The index goes to all tasks.  Item tables beyond ``ITEMS_AT_ONCE`` rows are
 indexed and searched in parts, so its size stays bounded.
@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 from itertools import repeat
 from math import log
 
@@ -48,6 +49,33 @@ def question_and_answer(words: list[str]) -> tuple[list[str], list[str]]:
     return words[:cut], words[cut:]
 
 
+def words_in_order(part: list[str], passage: list[str], places: dict[str, list[int]]) -> int:
+    """How many words of ``part`` stand in order where ``passage``, with words at ``places``, repeats it best."""
+    offsets = Counter(j - i for i, w in enumerate(part) for j in places.get(w, ()))
+    if not offsets:
+        return 0
+    at, slack = offsets.most_common(1)[0][0], len(part) // SHINGLE_WORDS + 1
+    here = passage[max(0, at - slack):max(0, at + len(part) + slack)]
+    return sum(b.size for b in SequenceMatcher(None, part, here, autojunk=False).get_matching_blocks())
+
+
+def nearly_repeated(parts: tuple[list[str], ...], passage: list[str], places: dict[str, list[int]],
+                    overlap: float) -> tuple[float, ...] | None:
+    """Shares of the words of question and answer that ``passage`` repeats in order, if it repeats enough.
+
+    That is the share ``overlap`` of all words and of each part, where one
+    changed word is never too much for a part of several words.
+    """
+    def enough(found: list[int]) -> bool:
+        return (sum(found) >= overlap * sum(map(len, parts))
+                and all(not p or n and len(p) - n <= max(1, (1 - overlap) * len(p) + 1e-9) for p, n in zip(parts, found)))
+
+    if not enough([sum(w in places for w in p) for p in parts]):
+        return None
+    found = [words_in_order(p, passage, places) for p in parts]
+    return tuple(n / len(p) if p else 1.0 for p, n in zip(parts, found)) if enough(found) else None
+
+
 def entries(starts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Places of all postings of the given words."""
     sizes = starts[words + 1] - starts[words]
@@ -87,12 +115,13 @@ class Postings:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """BM25 index of test items: numbers of their words, postings by length class, ids, question and answer shingles."""
+    """BM25 index of test items: numbers of their words, postings by length class, ids, shingles and words of question and answer."""
 
     words: dict[str, int]
     classes: list[Postings]
     ids: list
     parts: list[tuple[frozenset, frozenset]]
+    texts: list[tuple[list[str], list[str]]]
 
 
 def build_index(items: list[tuple[int, str | None, str | None]], k1: float = 1.2, b: float = 0.75) -> ItemIndex:
@@ -103,7 +132,7 @@ def build_index(items: list[tuple[int, str | None, str | None]], k1: float = 1.2
         if not a:
             q, a = question_and_answer(q)
         if q or a:
-            read_items.append((len(q + a), Counter(q + a), item, frozenset(shingles(q)), frozenset(shingles(a))))
+            read_items.append((len(q + a), Counter(q + a), item, frozenset(shingles(q)), frozenset(shingles(a)), (q, a)))
     read_items.sort(key=lambda x: x[0])
     holds = Counter(w for _, t, *_ in read_items for w in t)
     words = {w: i for i, w in enumerate(sorted(holds))}
@@ -130,7 +159,7 @@ def build_index(items: list[tuple[int, str | None, str | None]], k1: float = 1.2
         np.maximum.at(block_most, of, share)
         classes.append(Postings(np.searchsorted(word, every), item, share, most, np.searchsorted(cells // width, every),
                                 cells % width, block_most, read_items[numbers[-1]][0]))
-    return ItemIndex(words, classes, [x[2] for x in read_items], [x[3:] for x in read_items])
+    return ItemIndex(words, classes, [x[2] for x in read_items], [x[3:5] for x in read_items], [x[5] for x in read_items])
 
 
 def leaks(text: str | None, index: ItemIndex, least: float, overlap: float) -> list[tuple[int, float, float]]:
@@ -159,9 +188,14 @@ def leaks(text: str | None, index: ItemIndex, least: float, overlap: float) -> l
                 continue
             lengths = {len(next(iter(p))) for c in candidates for p in index.parts[c] if p}
             here = {tuple(words[i:i + n]) for n in lengths for i in range(s, e - n + 1)}
+            places: dict[str, list[int]] = {}
+            for i, w in enumerate(words[s:e]):
+                places.setdefault(w, []).append(i)
             for c in candidates:
                 shares = tuple(len(p & here) / len(p) if p else 1.0 for p in index.parts[c])
-                if min(shares) >= overlap:
+                if min(shares) < overlap:
+                    shares = nearly_repeated(index.texts[c], words[s:e], places, overlap)
+                if shares:
                     best[c] = max(best.get(c, (0.0, 0.0)), shares)
     return [(index.ids[c], *shares) for c, shares in sorted(best.items())]
 
@@ -173,7 +207,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, question: str = "text", answer
     Returns ``row_address`` (the row's place in the stored table), ``doc_id``,
     ``item_id``, ``question_share`` and ``answer_share``.  ``least`` is the share
     of an item's own BM25 score a passage must reach, ``overlap`` the share of
-    five-word runs of question and of answer it must repeat.  Null and blank
+    question and of answer it must repeat, in five-word runs or in words that
+    stand in order at one place.  Null and blank
     texts and items match nothing; repeated documents and items are each
     reported.
     """

@@ -32,6 +32,15 @@ def test_question_and_answer_must_both_occur():
     assert dc.leaks(f"{prose(1, 30)} {prose(3, 10)}", index, 0.7, 0.8) == []
 
 
+@pytest.mark.parametrize("length", [15, 37, 59])
+def test_one_changed_word_hides_no_item(length):
+    index = dc.build_index([(i, prose(i, length), None) for i in range(40)])
+    item = prose(7, length).split()
+    for at in range(length):
+        changed = " ".join([*item[:at], "changed", *item[at + 1:]])
+        assert [x[0] for x in dc.leaks(f"{prose(90, 70)} {changed} {prose(91, 70)}", index, 0.7, 0.8)] == [7]
+
+
 def test_retrieval_equals_scoring_every_item():
     index = dc.build_index([(i, t, None) for i, t in ITEMS if t])
     for postings in index.classes:
