@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.corpus import column_batches, read, row_address, stored
 
 #: Bytes of context; at most 6, so that a run and a mark fit into a signed 64-bit number.
-DEPTH = 6
+DEPTH = 5
 #: Stands before and after every text; no UTF-8 text holds it.
 EDGE = b"\xff"
 #: Bytes of text that are turned into runs at once.
@@ -151,18 +151,18 @@ def mixed_chances(counts: DataFrame, depth: int) -> DataFrame:
     ``counts`` has ``run`` and ``n``.  A context without training texts takes over the estimate of the next shorter one.
     """
     one = F.col("d.bit") * F.col("n")
+    own = log_estimate(F.col("zeros"), F.col("ones"))
     level = (counts.select(F.shiftright("run", 8).alias("context"), F.explode(decisions(last_bytes("run", 1))).alias("d"), "n")
              .groupBy("context", "d.node").agg(F.sum(F.col("n") - one).alias("zeros"), F.sum(one).alias("ones"))
-             .withColumn("own", log_estimate(F.col("zeros"), F.col("ones"))).withColumn("longer", F.lit(None).cast("double")))
+             .withColumn("longer", F.lit(None).cast("double")))
     levels = [stored(level, "contexts")]
     for shorter in reversed(range(depth)):
-        both = F.greatest("own", "longer") - log(2) + F.log1p(F.exp(-F.abs(F.col("own") - F.col("longer"))))
+        both = F.greatest(own, "longer") - log(2) + F.log1p(F.exp(-F.abs(own - F.col("longer"))))
         level = (levels[-1].groupBy(last_bytes("context", shorter).alias("context"), "node")
-                 .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum(F.coalesce(both, "own")).alias("longer"))
-                 .withColumn("own", log_estimate(F.col("zeros"), F.col("ones"))))
+                 .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum(F.coalesce(both, own)).alias("longer")))
         levels.append(stored(level, "contexts"))
     seen = F.col("zeros") + F.col("ones") > 0
-    share = F.coalesce(1 / (1 + F.exp(F.col("longer") - F.col("own"))), F.lit(1.0))
+    share = F.coalesce(1 / (1 + F.exp(F.col("longer") - own)), F.lit(1.0))
     estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
     mixed = (levels[-1].withColumn("estimate", estimate).withColumn("rest", 1 - share)
              .select("context", "node", "estimate", "rest", (share * F.col("estimate")).alias("chance")))
