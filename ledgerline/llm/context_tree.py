@@ -9,9 +9,11 @@ texts, against the best that its longer contexts reach together.  The negative
 logarithm of the result is the text's code length.
 
 All counts cover the whole corpus, and there are more of them the larger it is,
-so no task holds the model.  Each file split asks only for the byte runs and
-words that occur in it: it is sent their chances, looks up every position of
-its texts among them, and forgets them again.
+so no task holds the model.  It is dealt into buckets by the last ``TOP`` bytes
+of context: the tree above that depth is small and is worked out with joins,
+each bucket grows the branches below it.  Each file split asks the buckets only
+for the byte runs and words that occur in it: it is sent their code lengths and
+counts, looks up every position of its texts among them, and forgets them again.
 """
 
 from __future__ import annotations
@@ -19,11 +21,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from math import log, log2, pi
+from math import ceil, log, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +39,10 @@ EDGE = b"\xff"
 #: Bytes of text that are turned into runs at once.
 BYTES_AT_ONCE = 1 << 22
 MERGE_ROWS = 1 << 23
-ROWS_AT_ONCE = 1 << 18
+#: Bytes of context that a bucket has in common: at most 256^(DEPTH - TOP + 1) runs share them.
+TOP = 3
+#: Buckets of the model for a table of one file split; they grow with the square root of the splits.
+BUCKETS = 32
 
 
 def byte_runs(texts: Sequence[bytes], depth: int = DEPTH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -79,22 +85,14 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
 
 
-def occurring(docs: DataFrame, depth: int) -> DataFrame:
-    """Byte runs and words of every file split: (``split``, ``run`` or ``word``, ``n``).
+def occurring(docs: DataFrame, depth: int, buckets: int) -> DataFrame:
+    """Byte runs and words of every file split, packed by bucket: (``split``, ``bucket``, ``words``, ``keys``, ``n``).
 
     ``n`` counts them in training texts and is 0 for those that only other texts
     have.  The empty word stands for the end of a text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, words, known = None, Counter(), []
-
-        def rows(runs: np.ndarray | None, of_words: Sequence[bytes] | None, n: Sequence[int]) -> pa.RecordBatch:
-            nothing = pa.nulls(len(n))
-            return pa.record_batch([
-                pa.array(np.full(len(n), split)), nothing.cast(pa.int64()) if runs is None else pa.array(runs),
-                nothing.cast(pa.binary()) if of_words is None else pa.array(of_words, pa.binary()), pa.array(n, pa.int64()),
-            ], ["split", "run", "word", "n"])
-
         for splits, trained, texts in column_batches(batches, "split", "trained", "text"):
             split, texts = splits[0], [t.lower() for t in texts]
             for text, learn in zip(texts, trained):
@@ -111,15 +109,138 @@ def occurring(docs: DataFrame, depth: int) -> DataFrame:
                 known.append((marked >> 1, n * (marked & 1)))
             if sum(len(k) for k, _ in known) > MERGE_ROWS:
                 known = [summed(*(np.concatenate(c) for c in zip(*known)))]
-        if split is not None:
-            runs, n = summed(*(np.concatenate(c) for c in zip(*known)))
-            for at in range(0, len(runs), ROWS_AT_ONCE):
-                yield rows(runs[at:at + ROWS_AT_ONCE], None, n[at:at + ROWS_AT_ONCE])
-            for at in range(0, len(words), ROWS_AT_ONCE):
-                part = list(words.items())[at:at + ROWS_AT_ONCE]
-                yield rows(None, [w for w, _ in part], [c for _, c in part])
+        if split is None:
+            return
+        runs, n = summed(*(np.concatenate(c) for c in zip(*known)))
+        shared = runs >> 8 & (1 << 8 * min(TOP, depth)) - 1
+        packed = [(False, runs[rows].tobytes(), n[rows].tobytes(), b) for b, rows in grouped(shared * 0x9E3779B1 % 0x7FFFFFFF % buckets)]
+        texts, n = list(words), np.fromiter(words.values(), np.int64, len(words))
+        packed += [(True, b" ".join(texts[i] for i in rows), n[rows].tobytes(), b)
+                   for b, rows in grouped(np.array([xxhash.xxh32_intdigest(w) % buckets for w in texts]))]
+        for of_words, keys, counts, bucket in packed:
+            yield pa.record_batch([pa.array([split]), pa.array([bucket], pa.int64()), pa.array([of_words]), pa.array([keys]),
+                                   pa.array([counts])], ["split", "bucket", "words", "keys", "n"])
+
+    return docs.select("split", "trained", "text").mapInArrow(run, "split long, bucket long, words boolean, keys binary, n binary")
+
+
+def grouped(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(group, places) of every group that occurs."""
+    order = np.argsort(groups, kind="stable")
+    starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+    yield from zip(groups[order][starts].tolist(), np.split(order, starts[1:]))
+
+
+def log_gammas(x: np.ndarray) -> np.ndarray:
+    """As ``log_gamma``, for arrays."""
+    y = x + 8
+    return ((y - .5) * np.log(y) - y + log(2 * pi) / 2 + 1 / (12 * y) - 1 / (360 * y ** 3)
+            - np.log(np.prod([x + k for k in range(8)], axis=0)))
+
+
+class Branches:
+    """The context tree below depth ``top``, for runs that come with all others of their contexts."""
+
+    def __init__(self, runs: np.ndarray, n: np.ndarray, depth: int, top: int):
+        spelled = 256 | runs & 255
+        self.bits = np.array([spelled >> 7 - k & 1 for k in range(8)])
+        nodes = np.concatenate([runs >> 8 << 8 | spelled >> 8 - k for k in range(8)])
+        ones = (self.bits * n).ravel()
+        zeros, longer, self.levels = np.tile(n, 8) - ones, None, []
+        for length in range(depth, top - 1, -1):
+            nodes, of = np.unique(nodes & (1 << 8 * length + 8) - 1, return_inverse=True)
+            zeros, ones = (np.bincount(of, c, len(nodes)) for c in (zeros, ones))
+            longer = None if length == depth else np.bincount(of, longer, len(nodes))
+            own = log_gammas(zeros + .5) + log_gammas(ones + .5) - log_gammas(zeros + ones + 1) - log(pi)
+            share = np.ones(len(nodes)) if longer is None else 1 / (1 + np.exp(np.minimum(longer - own, 700)))
+            self.levels.append((of, zeros, ones, share))
+            self.nodes, self.longer = nodes, longer
+            longer = own if longer is None else np.logaddexp(own, longer) - log(2)
+
+    def run_bits(self, estimate: np.ndarray, rest: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """Code length of each run, given the mix of all depths down to ``top`` for ``nodes``."""
+        for (above, *_), (_, zeros, ones, share) in zip(self.levels[:0:-1], self.levels[-2::-1]):
+            estimate = np.where(zeros + ones > 0, (ones + .5) / (zeros + ones + 1), estimate[above])
+            chance = chance[above] + rest[above] * share * estimate
+            rest = rest[above] * (1 - share)
+        one = chance[self.levels[0][0]].reshape(8, -1)
+        return -np.log2(np.where(self.bits, one, 1 - one)).sum(axis=0)
+
+
+def merged(found: DataFrame, depth: int) -> DataFrame:
+    """One row per bucket and kind of key, with counts over all splits; for runs also the ``nodes`` at depth ``TOP``."""
+    top = min(TOP, depth)
 
-    return docs.select("split", "trained", "text").mapInArrow(run, "split long, run long, word binary, n long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, known, counts = None, [], Counter()
+
+        def row() -> pa.RecordBatch:
+            bucket, of_words = at
+            nodes = []
+            if of_words:
+                keys, n = b" ".join(counts), np.fromiter(counts.values(), np.int64, len(counts))
+            else:
+                keys, n = summed(*(np.concatenate(c) for c in zip(*known)))
+                tree = Branches(keys, n, depth, top)
+                _, zeros, ones, _ = tree.levels[-1]
+                longer = [None] * len(ones) if tree.longer is None else tree.longer.tolist()
+                nodes = [dict(zip(("context", "node", "zeros", "ones", "longer"), v)) for v in zip(
+                    (tree.nodes >> 8).tolist(), (tree.nodes & 255).tolist(), zeros.tolist(), ones.tolist(), longer)]
+                keys = keys.tobytes()
+            kind = pa.list_(pa.struct([("context", pa.int64()), ("node", pa.int32()), ("zeros", pa.float64()),
+                                       ("ones", pa.float64()), ("longer", pa.float64())]))
+            total = (int(n.sum()), int((n > 0).sum())) if of_words else (0, 0)
+            return pa.record_batch([pa.array([bucket]), pa.array([of_words]), pa.array([keys]), pa.array([n.tobytes()]),
+                                    pa.array([total[0]]), pa.array([total[1]]), pa.array([nodes], kind)],
+                                   ["bucket", "words", "keys", "n", "tokens", "distinct", "nodes"])
+
+        for columns in column_batches(batches, "bucket", "words", "keys", "n"):
+            for bucket, of_words, keys, n in zip(*columns):
+                if (bucket, of_words) != at:
+                    if at:
+                        yield row()
+                    at, known, counts = (bucket, of_words), [], Counter()
+                n = np.frombuffer(n, np.int64)
+                if of_words:
+                    counts.update(dict(zip(keys.split(b" "), n.tolist())))
+                else:
+                    known.append((np.frombuffer(keys, np.int64), n))
+                    if sum(len(k) for k, _ in known) > MERGE_ROWS:
+                        known = [summed(*(np.concatenate(c) for c in zip(*known)))]
+        if at:
+            yield row()
+
+    return (found.select("bucket", "words", "keys", "n").repartition("bucket").sortWithinPartitions("bucket", "words")
+            .mapInArrow(run, "bucket long, words boolean, keys binary, n binary, tokens long, distinct long, "
+                             "nodes array<struct<context:long, node:int, zeros:double, ones:double, longer:double>>"))
+
+
+def answered(found: DataFrame, model: DataFrame, mixed: DataFrame, depth: int) -> DataFrame:
+    """For every packed row of ``found`` its keys with their ``values``: code lengths of runs, counts of words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys_of, values_of, counts = None, None, {}
+        for columns in column_batches(batches, "split", "words", "keys", "n", "mixed"):
+            for split, of_words, keys, n, mix in zip(*columns):
+                if split is None and of_words:
+                    counts = dict(zip(keys.split(b" "), np.frombuffer(n, np.int64).tolist()))
+                elif split is None:
+                    keys_of = np.frombuffer(keys, np.int64)
+                    top = np.array([tuple(m.values()) for m in mix])
+                    top = top[np.argsort(top[:, 0].astype(np.int64))]
+                    values_of = Branches(keys_of, np.frombuffer(n, np.int64), depth, min(TOP, depth)).run_bits(*top[:, 1:].T)
+                else:
+                    values = (np.array([counts[w] for w in keys.split(b" ")], float) if of_words
+                              else values_of[np.searchsorted(keys_of, np.frombuffer(keys, np.int64))].astype(np.float32))
+                    yield pa.record_batch([pa.array([split]), pa.array([of_words]), pa.array([keys]), pa.array([values.tobytes()])],
+                                          ["split", "words", "keys", "values"])
+
+    of_bucket = F.collect_list(F.struct((F.shiftleft("context", 8) + F.col("node")).cast("double").alias("key"),
+                                        "estimate", "rest", "chance"))
+    tops = mixed.groupBy(F.col("bucket").alias("of")).agg(of_bucket.alias("mixed"))
+    parts = model.join(tops, (F.col("bucket") == F.col("of")) & ~F.col("words"), "left").select("bucket", "words", "keys", "n", "mixed")
+    both = parts.unionByName(found.drop("n"), allowMissingColumns=True)
+    return (both.repartition("bucket").sortWithinPartitions("bucket", "words", F.col("split").isNotNull())
+            .select("split", "words", "keys", "n", "mixed").mapInArrow(run, "split long, words boolean, keys binary, values binary"))
 
 
 def log_gamma(x: Column) -> Column:
@@ -134,28 +255,19 @@ def log_estimate(zeros: Column, ones: Column) -> Column:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - log(pi)
 
 
-def decisions(byte: Column) -> Column:
-    """The eight (``node``, ``bit``) that spell a byte; a node is the bits already known behind a leading 1."""
-    return F.array(*(F.struct(
-        F.shiftright(byte.bitwiseOR(F.lit(256)), 8 - k).cast("int").alias("node"),
-        F.shiftright(byte, 7 - k).bitwiseAND(F.lit(1)).cast("int").alias("bit")) for k in range(8)))
-
-
 def last_bytes(context: str, n: int) -> Column:
     return F.col(context).bitwiseAND(F.lit((1 << 8 * n) - 1))
 
 
-def mixed_chances(counts: DataFrame, depth: int) -> DataFrame:
-    """(``context``, ``node``, ``chance`` of a one) for every context of full depth, mixed over all depths.
+def mixed_chances(nodes: DataFrame, depth: int) -> DataFrame:
+    """``nodes`` at ``depth`` with the ``chance`` of a one mixed over all depths down to theirs.
 
-    ``counts`` has ``run`` and ``n``.  A context without training texts takes over the estimate of the next shorter one.
+    ``estimate`` is their own and ``rest`` the share that is left to longer
+    contexts.  A context without training texts takes over the estimate of the
+    next shorter one.
     """
-    one = F.col("d.bit") * F.col("n")
     own = log_estimate(F.col("zeros"), F.col("ones"))
-    level = (counts.select(F.shiftright("run", 8).alias("context"), F.explode(decisions(last_bytes("run", 1))).alias("d"), "n")
-             .groupBy("context", "d.node").agg(F.sum(F.col("n") - one).alias("zeros"), F.sum(one).alias("ones"))
-             .withColumn("longer", F.lit(None).cast("double")))
-    levels = [stored(level, "contexts")]
+    levels = [nodes]
     for shorter in reversed(range(depth)):
         both = F.greatest(own, "longer") - log(2) + F.log1p(F.exp(-F.abs(own - F.col("longer"))))
         level = (levels[-1].groupBy(last_bytes("context", shorter).alias("context"), "node")
@@ -171,21 +283,12 @@ def mixed_chances(counts: DataFrame, depth: int) -> DataFrame:
                              F.col("rest").alias("left"), F.col("chance").alias("so_far"))
         mixed = (level.join(above, (last_bytes("context", n) == F.col("short")) & (F.col("node") == F.col("at")))
                  .withColumn("estimate", F.when(seen, estimate).otherwise(F.col("above"))).withColumn("share", share)
-                 .select("context", "node", "estimate", (F.col("left") * (1 - F.col("share"))).alias("rest"),
+                 .select(*(c for c in level.columns if c == "bucket"), "context", "node", "estimate",
+                         (F.col("left") * (1 - F.col("share"))).alias("rest"),
                          (F.col("so_far") + F.col("left") * F.col("share") * F.col("estimate")).alias("chance")))
     return mixed
 
 
-def run_bits(counts: DataFrame, depth: int) -> DataFrame:
-    """(``run``, ``bits``): code length of the last byte of every run behind the bytes before it."""
-    chances = mixed_chances(counts, depth).groupBy(F.col("context").alias("of")).agg(
-        F.map_from_entries(F.collect_list(F.struct("node", "chance"))).alias("chances"))
-    taken = F.aggregate(decisions(last_bytes("run", 1)), F.lit(0.0), lambda bits, d: bits - F.log2(
-        F.abs(1 - d["bit"] - F.element_at("chances", d["node"]))))
-    return (counts.join(chances, F.shiftright("run", 8) == F.col("of"))
-            .select("run", taken.alias("bits")))
-
-
 class Lookup:
     """Values by 64-bit key for whole arrays of keys that are all known.
 
@@ -227,7 +330,7 @@ class Lookup:
 def looked_up(docs: DataFrame, answers: DataFrame, depth: int) -> DataFrame:
     """Per document ``bits``, ``n_bytes``, ``n_tokens``, ``n_known`` and ``log_counts`` (sum of log10(count + 1)).
 
-    ``answers`` has (``split``, ``run`` or ``word``, ``value``) for all that occurs in a split.
+    ``answers`` has the packed ``keys`` and ``values`` of all that occurs in a split.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, bits_of, words, waiting = None, None, {}, []
@@ -239,10 +342,11 @@ def looked_up(docs: DataFrame, answers: DataFrame, depth: int) -> DataFrame:
                     split, bits_of, words, waiting = splits[start], None, {}, []
                 answer = part.filter(pc.is_null(part.column("text")))
                 if answer.num_rows:
-                    of_runs = answer.filter(pc.is_valid(answer.column("run")))
-                    waiting.append((of_runs.column("run").to_numpy(), of_runs.column("value").to_numpy()))
-                    of_words = answer.filter(pc.is_valid(answer.column("word")))
-                    words.update(zip(of_words.column("word").to_pylist(), of_words.column("value").to_pylist()))
+                    for of_words, keys, values in zip(*(answer.column(c).to_pylist() for c in ("words", "keys", "values"))):
+                        if of_words:
+                            words.update(zip(keys.split(b" "), np.frombuffer(values).tolist()))
+                        else:
+                            waiting.append((np.frombuffer(keys, np.int64), np.frombuffer(values, np.float32)))
                 asked = part.filter(pc.is_valid(part.column("text")))
                 if asked.num_rows:
                     if bits_of is None:
@@ -284,14 +388,12 @@ def text_scores(docs: DataFrame, trained: Column, depth: int = DEPTH) -> DataFra
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(trained, F.lit(False)).alias("trained"),
                        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"),
                        F.shiftright(row_address(docs), 33).alias("split"))
-    found = stored(occurring(rows, depth), "byte-runs")
-    counts = stored(found.where("run IS NOT NULL").groupBy("run").agg(F.sum("n").alias("n")), "run-counts")
-    words = found.where("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n"))
-    answers = (found.select("split", "run").where("run IS NOT NULL").join(run_bits(counts, depth), "run")
-               .select("split", "run", F.col("bits").alias("value"))
-               .unionByName(found.select("split", "word").where("word IS NOT NULL").join(words, "word")
-                            .select("split", "word", F.col("n").cast("double").alias("value")), allowMissingColumns=True))
-    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("train_tokens"), F.count_if(F.col("n") > 0).alias("distinct"))
+    splits = rows.agg(F.coalesce(F.max("split"), F.lit(0))).first()[0] + 1
+    found = stored(occurring(rows, depth, BUCKETS * ceil(sqrt(splits))), "byte-runs")
+    model = stored(merged(found, depth), "run-counts")
+    nodes = stored(model.select("bucket", F.inline("nodes")), "contexts")
+    answers = answered(found, model, mixed_chances(nodes, min(TOP, depth)), depth)
+    totals = model.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("train_tokens"), F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct"))
     base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.col("train_tokens") + F.col("distinct") + 1.0)
     return (looked_up(rows, answers, depth).join(F.broadcast(totals))
             .select("doc_id", "trained", "bits", "n_bytes", "n_tokens", "n_known", "train_tokens", base.alias("base_score")))
