@@ -37,7 +37,7 @@ DEPTH = 5
 #: Stands before and after every text; no UTF-8 text holds it.
 EDGE = b"\xff"
 #: Bytes of text that are turned into runs at once.
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 21
 MERGE_ROWS = 1 << 23
 #: Bytes of context that a bucket has in common: at most 256^(DEPTH - TOP + 1) runs share them.
 TOP = 3
@@ -357,12 +357,14 @@ def looked_up(docs: DataFrame, answers: DataFrame, depth: int) -> DataFrame:
                     bits = np.zeros(len(texts))
                     for of, runs in byte_runs(texts, depth):
                         bits += np.bincount(of, bits_of(runs), len(texts))
-                    tokens = [[*t.split(), b""] for t in texts]
+                    counted = []
+                    for text in texts:  # one at a time: the words of a text take many times its memory
+                        tokens = [*text.split(), b""]
+                        counted.append((len(text), len(tokens), len(tokens) - sum(map(unknown.__contains__, tokens)),
+                                        sum(map(logs.__getitem__, tokens))))
                     yield pa.record_batch([
-                        asked.column("doc_id"), asked.column("trained"), pa.array(bits), pa.array([len(t) for t in texts], pa.int64()),
-                        pa.array([len(t) for t in tokens], pa.int64()),
-                        pa.array([len(t) - sum(map(unknown.__contains__, t)) for t in tokens], pa.int64()),
-                        pa.array([sum(map(logs.__getitem__, t)) for t in tokens], pa.float64()),
+                        asked.column("doc_id"), asked.column("trained"), pa.array(bits),
+                        *(pa.array(c) for c in zip(*counted)),
                     ], ["doc_id", "trained", "bits", "n_bytes", "n_tokens", "n_known", "log_counts"])
 
     both = answers.unionByName(docs, allowMissingColumns=True)
