@@ -60,16 +60,20 @@ def payload_reason(payload: Column, parsed: Column | None = None) -> Column:
             .when(~all_numbers, F.lit("non_numeric_value")))
 
 
-def order_amounts(payload: Column) -> Column:
-    """``map<string, decimal(38,2)>`` of order id to amount for a valid payload.
+def order_amounts(payload: Column, parsed: Column | None = None) -> Column:
+    """``map<string, decimal(38,2)>`` of order id to amount for a valid payload; null for amounts that do not fit.
 
     A ``VARIANT`` holds exponent forms as doubles, so amounts are read from the
-    text.  Building the map anew leaves the last value of a repeated key.
+    text.  That gives nothing when any value is no fitting number, also one that
+    a later value of the same order overrules; then the parsed values are used.
+    Building the map anew leaves the last value of a repeated key.
     """
-    return F.map_from_entries(F.map_entries(F.from_json(payload, f"map<string,{AMOUNT_TYPE}>")))
+    exact = F.map_from_entries(F.map_entries(F.from_json(payload, f"map<string,{AMOUNT_TYPE}>")))
+    entries = payload_entries(parse_payload(payload) if parsed is None else parsed)
+    return F.coalesce(exact, F.transform_values(entries, lambda _, v: F.try_variant_get(v, "$", AMOUNT_TYPE)))
 
 
 def map_total(amounts: Column) -> Column:
-    """Sum of the map's values; an empty map gives 0."""
-    return F.aggregate(F.map_values(amounts), F.lit(0).cast(AMOUNT_TYPE), lambda acc, x: acc + x).cast(
-        AMOUNT_TYPE)
+    """Sum of the map's values; an empty map gives 0, a sum or value that does not fit null."""
+    return F.aggregate(F.map_values(amounts), F.lit(0).cast(AMOUNT_TYPE),
+                       lambda total, x: F.try_add(total, x).cast(AMOUNT_TYPE))

@@ -51,6 +51,20 @@ def test_edge_payloads(spark):
     assert got[1].t == Decimal("0") and got[2].t == Decimal("2")
 
 
+def test_only_the_last_amount_of_an_order_has_to_fit(spark):
+    enable_last_duplicate_key(spark)
+    # Made-up payloads: overruled text, and amounts or totals beyond 36 digits before the point.
+    huge = "9" * 36
+    cases = {'{"a":"x","a":1}': ("ok", 1, Decimal(1)), '{"a":1,"a":"x"}': ("invalid", None, None),
+             '{"a":1e999,"a":2}': ("ok", 1, Decimal(2)), '{"a":1e999}': ("invalid", None, None),
+             f'{{"a":{huge}}}': ("ok", 1, Decimal(huge)), f'{{"a":{huge}0}}': ("invalid", None, None),
+             f'{{"a":{huge},"b":{huge}}}': ("invalid", None, None)}
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "batch_id long, payload string")
+    totals = od.totals(od.checked_batches(rows.withColumn("run_date", F.current_date()))).collect()
+    got = {r.batch_id: (r.status, r.orders, r.total_order_value) for r in totals}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
 def _stored_batches(sf_dir, spark):
     rows = spark.read.parquet(os.path.join(sf_dir, "order_batches.parquet")).collect()
     return {r.batch_id: (r.run_date, r.payload) for r in rows}
