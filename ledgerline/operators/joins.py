@@ -1,10 +1,11 @@
-"""Equi-joins that attach per-key features to a fact without adding or dropping fact rows."""
+"""Joins that attach features to a fact, by key or as of a day, without adding or dropping fact rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def attach(fact: DataFrame, features: DataFrame, key: str | Sequence[str], null_safe: bool = False) -> DataFrame:
@@ -40,3 +41,19 @@ def build_snapshot(fact: DataFrame, parts: Sequence[tuple[DataFrame, str | Seque
     for features, key in parts:
         out = attach(out, features, key)
     return out
+
+
+def as_of(rows: DataFrame, facts: DataFrame, key: str, day: str, value: str) -> DataFrame:
+    """``rows`` with the struct ``value`` of the newest fact of their ``key`` up to their own ``day``; null where none is.
+
+    ``facts`` has one row per ``key`` and ``day``.  Facts and the distinct days
+    asked for run past each other in order, so that neither side is multiplied
+    by the other, and a key costs as many steps as it has days.
+    """
+    asked = rows.select(key, day).distinct().withColumn("__asked", F.lit(True))
+    known = facts.select(key, day, value, F.lit(False).alias("__asked"))
+    # On one day facts come before the question.
+    upto = Window.partitionBy(key).orderBy(day, "__asked").rowsBetween(Window.unboundedPreceding, 0)
+    answered = known.unionByName(asked, allowMissingColumns=True).withColumn(
+        value, F.last(value, ignorenulls=True).over(upto)).where("__asked").drop("__asked")
+    return rows.join(answered, [key, day], "left")

@@ -304,6 +304,23 @@ def credit_scoring_stored_stats(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- reports on scores
 
+def credit_score_reasons(spark: SparkSession, tables_dir: str, cutoff: dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
+    """How much each model input raised (above 0) or lowered an account's default risk at ``cutoff``, in order.
+
+    Contributions are in log odds: with the model's intercept they add up to the
+    score.  An input that is the same for all accounts contributes 0.
+    """
+    model = STANDIN_CREDIT_MODEL
+    inputs = model_inputs(credit_feature_snapshot(spark, tables_dir, cutoff), model.features)
+    scaled = standardize(inputs, model.features, column_stats(inputs, model.features))
+    parts = F.array(*(F.struct((-F.lit(w) * F.col(f"z_{f}")).alias("lowered"), F.lit(i).alias("i"), F.lit(f).alias("feature"),
+                               F.col(f).alias("value")) for i, (f, w) in enumerate(zip(model.features, model.weights))))
+    # An account's eight inputs are ordered inside its own row.
+    return scaled.select("account_id", F.posexplode(F.array_sort(parts)).alias("place", "part")).select(
+        "account_id", "part.feature", "part.value", (0.0 - F.col("part.lowered")).alias("contribution"),
+        (F.col("place") + 1).cast("int").alias("reason_rank"))
+
+
 def riskiest_accounts_top_k(spark: SparkSession, tables_dir: str,
                             cutoff: dt.date | str = DEFAULT_CUTOFF, k: int = 100) -> DataFrame:
     """The ``k`` accounts with the highest default probability, ranked; ties to the smaller account."""

@@ -1,4 +1,4 @@
-"""Reports on the loan book over time: what payments cover, and how opening months turn out."""
+"""Reports on the loan book over time: who opened loans, what payments cover, and how opening months turn out."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date
+from ledgerline.operators.joins import as_of
 from ledgerline.plans.credit_features import DEFAULT_CUTOFF
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, read_tables
 
 
 def installment_payment_allocation(spark: SparkSession, tables_dir: str,
@@ -63,6 +64,39 @@ def loan_vintage_default_curves(spark: SparkSession, tables_dir: str, default_da
                          (F.col("defaulted") / F.col("accounts")).alias("default_rate"))
 
 
+def loan_opening_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known of each borrower at the end of the day on which the loan was opened.
+
+    Segment and income, declared assets and the latest bureau debt; later facts
+    play no part.  Every kind of fact is first reduced to one row per person and
+    day.
+    """
+    tables = read_tables(spark, tables_dir, ["loan_balances", "persons", "declared_assets", "bureau_reports"])
+    accounts = tables["loan_balances"].groupBy("account_id").agg(
+        F.max_by(F.struct("person_id", "opened_on"), "balance_date").alias("a")).select("account_id", "a.*")
+
+    income = F.struct(-F.unix_micros(F.col("updated_at").cast("timestamp")), "segment", F.col("monthly_income").isNull(), "monthly_income")
+    versions = tables["persons"].groupBy("person_id", F.to_date("updated_at").alias("opened_on")).agg(
+        F.min_by(F.struct("segment", "monthly_income"), income).alias("person"))
+
+    declared = (tables["declared_assets"].dropDuplicates(["asset_id"])
+                .groupBy("person_id", F.col("declared_on").alias("opened_on"))
+                .agg(F.coalesce(F.sum("asset_value"), F.lit(0)).alias("declared")))
+    so_far = Window.partitionBy("person_id").orderBy("opened_on").rowsBetween(Window.unboundedPreceding, 0)
+    assets = declared.select("person_id", "opened_on", F.struct(
+        F.sum("declared").over(so_far).cast("decimal(28,2)").alias("asset_total")).alias("assets"))
+
+    debts = (tables["bureau_reports"].where(F.col("person_id").isNotNull()).dropDuplicates(["report_id"])
+             .groupBy("person_id", F.col("report_date").alias("opened_on")).agg(F.sum("debt_balance").cast("decimal(28,2)").alias("debt"))
+             .select("person_id", "opened_on", F.struct(F.col("opened_on").alias("bureau_date"), F.col("debt").alias("bureau_debt")).alias("bureau")))
+
+    profile = accounts
+    for facts, value in ((versions, "person"), (assets, "assets"), (debts, "bureau")):
+        profile = as_of(profile, facts, "person_id", "opened_on", value)
+    return profile.select("account_id", "person_id", "opened_on", "person.segment", "person.monthly_income",
+                          "assets.asset_total", "bureau.bureau_date", "bureau.bureau_debt")
+
+
 # ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 INSTALLMENT_PAYMENT_ALLOCATION_SQL = """
@@ -97,3 +131,25 @@ FROM acc JOIN days ON balance_date >= vintage
 WHERE vintage >= (SELECT date_trunc('month', MIN(balance_date)) FROM loan_balances)
 GROUP BY 1, 2, 3
 """
+
+LOAN_OPENING_PROFILE_SQL = """
+WITH accounts AS (
+  SELECT account_id, max_by(person_id, balance_date) AS person_id, max_by(opened_on, balance_date) AS opened_on
+  FROM loan_balances GROUP BY 1),
+versions AS (
+  SELECT a.account_id, p.segment, p.monthly_income, ROW_NUMBER() OVER (PARTITION BY a.account_id
+    ORDER BY p.updated_at DESC, p.segment, p.monthly_income NULLS LAST) AS rn
+  FROM accounts a JOIN persons p ON p.person_id = a.person_id AND p.updated_at < a.opened_on + INTERVAL 1 DAY),
+assets AS (
+  SELECT a.account_id, SUM(coalesce(d.asset_value, 0)) AS asset_total
+  FROM accounts a JOIN (SELECT DISTINCT ON (asset_id) * FROM declared_assets) d
+    ON d.person_id = a.person_id AND d.declared_on <= a.opened_on GROUP BY 1),
+debts AS (
+  SELECT a.account_id, b.report_date, SUM(b.debt_balance) AS debt,
+    ROW_NUMBER() OVER (PARTITION BY a.account_id ORDER BY b.report_date DESC) AS rn
+  FROM accounts a JOIN (SELECT DISTINCT ON (report_id) * FROM bureau_reports) b
+    ON b.person_id = a.person_id AND b.report_date <= a.opened_on GROUP BY 1, 2)
+SELECT a.account_id, a.person_id, a.opened_on, v.segment, v.monthly_income, s.asset_total, d.report_date, d.debt
+FROM accounts a LEFT JOIN versions v ON v.account_id = a.account_id AND v.rn = 1
+LEFT JOIN assets s ON s.account_id = a.account_id LEFT JOIN debts d ON d.account_id = a.account_id AND d.rn = 1
+"""
