@@ -21,7 +21,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.corpus import packed, read, small_table, stored, words
+from ledgerline.llm.corpus import read, row_address, small_table, stored, words
 
 HASH_BITS = 62
 #: Most sums that one pass of the cut-off search brings to the driver, as a power of two.
@@ -120,24 +120,17 @@ def _cut_offs(rows: DataFrame, wanted: dict[str, float]) -> dict[str, int]:
     return cut
 
 
-def mix(docs: DataFrame, sources: Column, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
+def _measured_mix(docs: DataFrame, sources: Column, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
         passes: int = 2, seed: int = 7, text: str = "text") -> DataFrame:
-    """``docs`` with ``size`` (words), ``times`` (how often the mix takes the row) and ``taken`` (words taken).
-
-    ``sources`` is an array of the sources a document belongs to; null is a
-    source of its own, and an array without elements is never taken.  Returns
-    also ``source_size`` and ``target``, summed over the document's sources.
-    Texts without words have size 0 and may be taken or not.  Equal rows are
-    taken alike up to their order in the stored table.  An empty table gives no
-    rows; columns of ``docs`` with the names of the added ones are replaced.
-    """
+    """(``doc``, ``size``, ``source_size``, ``target``, ``times``, ``taken``) with whole rows in ``doc``; see ``mix``."""
     spark = docs.sparkSession
-    added = ("size", "source_size", "target", "times", "taken")
     code = F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc.doc_id", f"doc.{text}"), 22), 20).bitwiseOR(
         F.shiftrightunsigned(F.xxhash64("row_address"), 44))
-    measured = packed(docs.withColumn("_sources", sources)).select(
+    whole_rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), sources.alias("sources"),
+                             row_address(docs).alias("row_address"))
+    measured = whole_rows.select(
         "doc", F.size(words(F.col(f"doc.{text}"))).cast("long").alias("size"),
-        F.to_json(F.array_sort(F.array_distinct("doc._sources"))).alias("pattern"), code.alias("code"))
+        F.to_json(F.array_sort(F.array_distinct("sources"))).alias("pattern"), code.alias("code"))
     rows = stored(measured.select("pattern", "code", "size"), "mix-sizes")
     counted = [(r.pattern, json.loads(r.pattern), float(r.size)) for r in
                rows.where("pattern is not null").groupBy("pattern").agg(F.sum("size").alias("size")).collect()]
@@ -170,15 +163,31 @@ def mix(docs: DataFrame, sources: Column, weights: Sequence[float] = (3, 1, 2),
     times = F.coalesce(F.col("whole") + once_more.cast("int"), F.lit(0))
     return (measured.join(cut_table, "pattern", "left").join(filler_table, "pattern", "left")
             .withColumn("times", F.least(times, F.lit(passes)))
-            .select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in added), "size",
-                    F.coalesce(F.col("source_size"), F.lit(0)).cast("long").alias("source_size"),
+            .select("doc", "size", F.coalesce(F.col("source_size"), F.lit(0)).cast("long").alias("source_size"),
                     F.coalesce("target", F.lit(0.0)).alias("target"), "times",
                     (F.col("size") * F.col("times")).alias("taken")))
 
 
-def repeated(mixed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows of the mix itself: each document as many times as it is taken."""
-    return mixed.where("times > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(*columns)
+def mix(docs: DataFrame, sources: Column, **settings) -> DataFrame:
+    """``docs`` with ``size`` (words), ``times`` (how often the mix takes the row) and ``taken`` (words taken).
+
+    ``sources`` is an array of the sources a document belongs to; null is a
+    source of its own, and an array without elements is never taken.  Returns
+    also ``source_size`` and ``target``, summed over the document's sources.
+    Texts without words have size 0 and may be taken or not.  Equal rows are
+    taken alike up to their order in the stored table.  An empty table gives no
+    rows; columns of ``docs`` with the names of the added ones are replaced.
+    ``settings`` are ``weights``, ``share``, ``passes``, ``seed`` and ``text``.
+    """
+    mixed = _measured_mix(docs, sources, **settings)
+    added = mixed.columns[1:]
+    return mixed.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in added), *added)
+
+
+def training_mix(docs: DataFrame, sources: Column, **settings) -> DataFrame:
+    """The rows of the mix itself: each document as many times as it is taken, with all its columns as they came."""
+    copies = F.explode(F.sequence(F.lit(1), "times"))
+    return _measured_mix(docs, sources, **settings).where("times > 0").select("doc", copies.alias("copy")).select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

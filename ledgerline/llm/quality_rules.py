@@ -1,21 +1,22 @@
 """Quality rules whose cut-offs come with a guarantee against rejecting good documents.
 
 A rule rejects documents that exceed a cut-off in one measure, such as the
-share of symbols.  Cut-offs are proposed from one half of the labelled
-documents and certified on the other half, apart for every language: a cut-off
-may be used only if the exact binomial probability of seeing so few good
-documents rejected, were the true share of rejections at its limit, is small
-enough even after correcting for every cut-off that was tried.  The limits of
-the rules of a language add up to ``false_rejections``.  Of the certified
-cut-offs the one that best parts poor from good documents is used; a language
-with too few labels has none, and its documents pass.
+share of symbols.  For every language, settings of all rules together are put
+in one order from lenient to strict, by the values that a third of the good
+labelled documents reach.  The other labelled documents then test the settings
+in that order: a setting is certified if the exact binomial probability of seeing so few good documents
+rejected, were the true share at its limit, is small enough.  The first failure
+ends the test, so the settings of a language need no correction for each other,
+only the languages do.  Of the certified settings the one that best parts poor
+from good documents is used; a language with too few labels has none, and its
+documents pass.
 
 Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.corpus import WORD_SEPARATORS, one_label_each, read, stored, words
@@ -25,8 +26,12 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WINDOW = 8
 #: Measures that the rules look at; larger is worse.
 RULES = ("symbol_share", "duplicate_line_share", "repeated_word_share", "capital_share")
-#: Where among good documents cut-offs are tried, from strict to lenient.
-TRIED_QUANTILES = (0.95, 0.98, 0.99, 0.995, 0.998, 1.0)
+#: Settings in order: first all cut-offs at these multiples of the largest value of good documents,
+MULTIPLES = (8.0, 4.0, 2.0, 1.4)
+#: then at these quantiles of them.
+QUANTILES = (1.0, 0.998, 0.995, 0.99, 0.98, 0.97, 0.95, 0.93)
+#: Labelled documents that are equal in these count as copies of each other, and as one.
+COPIES = ("n_words", "n_lines", "n_symbols", "n_dup_lines")
 
 
 def count_of(text: Column, characters: str) -> Column:
@@ -50,7 +55,11 @@ def covered_words(places: Column) -> Column:
 
 
 def measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``doc_id``, ``lang`` and the counts and shares of each row's whole text; null texts have no words."""
+    """``doc_id``, ``lang`` and the counts and shares of each row's whole text.
+
+    Null texts have no words and all shares 0.  Repeated rows are measured once
+    each; an empty table gives no rows.
+    """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), body.alias("body"),
                        F.transform(words(F.col(text)), lambda w: F.xxhash64(w)).alias("words"))
@@ -100,44 +109,57 @@ def chance_of_so_few(rejected: str, good: str, limit: float) -> Column:
     return F.expr(f"CASE WHEN {k} >= {n} * {p} THEN 1D ELSE {first} * {terms} END")
 
 
+def base_failed() -> Column:
+    """Texts under 20 words, or with over 30% of their words in repeated windows, fail without regard to the rules."""
+    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+
+
 def certified_cut_offs(measured: DataFrame, labels: DataFrame, false_rejections: float = 0.05,
                        error: float = 0.05) -> DataFrame:
     """(``lang``, ``rule``, ``cut_off``): the rules to apply.
 
     With a chance of at least 1 - ``error``, every language loses at most the
-    share ``false_rejections`` of its good documents to all its rules.
+    share ``false_rejections`` of its good documents to all its rules.  Needs
+    some 130 good labelled documents in each of four languages.  Documents that
+    fail without regard to the rules play no part.
     """
-    long = (measured.join(one_label_each(labels, "quality"), "doc_id")
-            .select("lang", "label", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2).alias("half"),
-                    F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.col(r).alias("value")) for r in RULES))).alias("m"))
-            .select("lang", "label", "half", "m.*"))
-    tried = (long.where("half = 0 AND label = 1").groupBy("lang", "rule")
-             .agg(F.array_distinct(F.percentile_approx("value", list(TRIED_QUANTILES), 10_000)).alias("cut_offs")))
-    counted = (long.where("half = 1").join(tried, ["lang", "rule"])
-               .select("lang", "rule", "label", "value", F.explode("cut_offs").alias("cut_off"))
-               .groupBy("lang", "rule", "cut_off")
-               .agg(F.sum("label").alias("good"), F.expr("count_if(label = 0)").alias("poor"),
-                    F.expr("count_if(label = 1 AND value > cut_off)").alias("good_rejected"),
-                    F.expr("count_if(label = 0 AND value > cut_off)").alias("poor_rejected")))
-    tests = tried.agg(F.coalesce(F.sum(F.size("cut_offs")), F.lit(1)).alias("tests"))
-    chance = chance_of_so_few("good_rejected", "good", false_rejections / len(RULES))
+    labelled = (measured.where(~base_failed()).join(one_label_each(labels, "quality"), "doc_id")
+                .withColumn("part", F.pmod(F.xxhash64(*COPIES), F.lit(3))))
+    cuts = (labelled.where("part = 0 AND label = 1").groupBy("lang")
+            .agg(*(F.concat(F.array(*(F.max(r) * m for m in MULTIPLES)),
+                            F.percentile_approx(r, list(QUANTILES), 10_000)).alias(f"{r}_cuts") for r in RULES)))
+
+    def sparing(rule: str) -> Column:
+        """How many settings spare a document: cut-offs fall, so it is spared by the first few and rejected by the rest."""
+        return F.size(F.filter(f"{rule}_cuts", lambda cut: F.col(rule) <= cut))
+
+    spared = F.least(*map(sparing, RULES))
+    tested = (labelled.where("part > 0").join(F.broadcast(cuts), "lang").withColumn("spared", spared)
+              .groupBy("lang", "label", *COPIES).agg(F.min("spared").alias("spared")))
+    counts = tested.groupBy("lang").agg(
+        F.sum("label").alias("good"), F.count_if(F.col("label") == 0).alias("poor"),
+        F.array(*(F.struct(F.count_if((F.col("label") == 1) & (F.col("spared") <= k)).alias("good_rejected"),
+                           F.count_if((F.col("label") == 0) & (F.col("spared") <= k)).alias("poor_rejected"))
+                  for k in range(len(MULTIPLES) + len(QUANTILES)))).alias("settings"))
+    languages = counts.agg(F.greatest(F.count("*"), F.lit(1)).alias("languages"))
+    chance = chance_of_so_few("good_rejected", "good", false_rejections)
+    failed = F.min(F.when(F.col("chance") > error / F.col("languages"), F.col("setting"))).over(Window.partitionBy("lang"))
     # A good document lost weighs as much as ten poor ones kept.
-    gain = F.col("poor_rejected") / F.col("poor") - 10 * F.col("good_rejected") / F.col("good")
-    return (counted.where("good > 0 AND poor > 0").withColumn("chance", chance).join(F.broadcast(tests))
-            .where(F.col("chance") <= error / F.col("tests")).withColumn("gain", gain).where("gain > 0")
-            .groupBy("lang", "rule").agg(F.max_by("cut_off", F.struct("gain", "cut_off")).alias("cut_off")))
+    gain = F.try_divide("poor_rejected", "poor") - 10 * F.col("good_rejected") / F.col("good")
+    chosen = (counts.where("good > 0").select("lang", "good", "poor", F.posexplode("settings").alias("setting", "counts"))
+              .select("lang", "good", "poor", "setting", "counts.*").join(F.broadcast(languages)).withColumn("chance", chance)
+              .withColumn("failed", failed).where("failed IS NULL OR setting < failed")
+              .withColumn("gain", gain).where("gain > 0")
+              .groupBy("lang").agg(F.max_by("setting", F.struct("gain", -F.col("setting"))).alias("setting")))
+    each = F.array(*(F.struct(F.lit(r).alias("rule"), F.get(f"{r}_cuts", F.col("setting")).alias("cut_off")) for r in RULES))
+    return chosen.join(cuts, "lang").select("lang", F.inline(each))
 
 
 def judge(measured: DataFrame, cut_offs: DataFrame) -> DataFrame:
-    """``measured`` with ``base_failed``, ``broken_rules`` and ``kept``.
-
-    Texts under 20 words, or with over 30% of their words in repeated windows,
-    fail without regard to the rules.
-    """
+    """``measured`` with ``base_failed``, ``broken_rules`` and ``kept``."""
     by_language = cut_offs.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cut_off"))).alias("cuts"))
     broken = F.filter(F.array(*(F.when(F.col(r) > F.col("cuts")[r], F.lit(r)) for r in RULES)), lambda r: r.isNotNull())
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (measured.join(by_language, "lang", "left").withColumn("base_failed", failed)
+    return (measured.join(by_language, "lang", "left").withColumn("base_failed", base_failed())
             .withColumn("broken_rules", broken).withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
             .drop("cuts"))
 

@@ -40,7 +40,7 @@ def test_sources_meet_their_targets_and_reruns_agree(spark, tmp_path):
     assert first.where("taken > 2 * size OR taken <> size * times").count() == 0
     again = mixing.mix(docs.repartition(7), F.array("source"))
     assert {(r.doc_id, r.taken) for r in first.collect()} == {(r.doc_id, r.taken) for r in again.collect()}
-    copies = mixing.repeated(first, docs.columns)
+    copies = mixing.training_mix(docs, F.array("source"))
     assert copies.columns == docs.columns and copies.count() == first.agg(F.sum("times")).first()[0]
 
 
@@ -49,3 +49,10 @@ def test_odd_rows(odd_docs, no_docs):
     assert len(rows) == odd_docs.count()
     assert all(r["size"] == len((r.text or "").encode().split()) and r.taken <= 2 * r["size"] for r in rows)
     assert mixing.mix(no_docs, F.array("source")).count() == 0
+
+
+def test_the_mix_keeps_columns_named_like_its_own(spark, odd_docs):
+    names = ("size", "sources", "_sources", "copy", "times", "taken", "target", "row_address")
+    docs = odd_docs.select("doc_id", "text", "source", *(F.concat(F.lit(f"{n} of "), F.coalesce("doc_id", F.lit(0))).alias(n) for n in names))
+    rows = mixing.training_mix(docs, F.array("source")).collect()
+    assert rows and all(r[n] == f"{n} of {r.doc_id or 0}" for r in rows for n in names)
