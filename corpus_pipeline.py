@@ -32,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix of sources: documents taken twice appear twice, documents not taken are gone."""
-    return mixing.repeated(mixing.mix(docs, F.array("source")), docs.columns)
+    return mixing.training_mix(docs, F.array("source"))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
