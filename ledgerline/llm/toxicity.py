@@ -3,8 +3,10 @@
 Insults are often disguised: digits and signs for letters, letters set apart,
 letters repeated.  A disguised word is a noisy copy of a plain one, so it is
 read as a lattice of possible letters, and the Viterbi path that a character
-language model finds most likely is taken as the word.  The language model
-counts runs of four letters over the whole corpus.  The restored text is then
+language model finds most likely is taken as the word.  A sign may also stand
+for itself and a gap may part two words, so that prices, dates and initials stay
+as they are.  The language model counts runs of four letters over the whole
+corpus.  The restored text is then
 scored by word forms, word beginnings and word families that labelled toxic
 documents use and others do not.  A family is a beginning that several words of
 one text share, as an insult and its inflected forms do.
@@ -31,15 +33,21 @@ from ledgerline.llm.corpus import column_batches, one_label_each, read, training
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 _SIGNS = re.escape("".join(LOOKALIKES))
-#: A sign between letters or before a word, or a letter three times in a row.
-DISGUISED = re.compile(rf"[^\W\d_][{_SIGNS}]+[^\W\d_]|(?<![\w{_SIGNS}])[{_SIGNS}][^\W\d_]{{2}}|([^\W\d_])\1\1")
+#: What it costs to take a sign right after a letter (and "$" or "+" anywhere) for itself, in log-probability.
+SIGN_COSTS = {**dict.fromkeys("01345789", 7.0), **dict.fromkeys("@$|+", 9.0), "!": 0.0}
+#: What it costs to take a gap between single characters for none.
+GAP_COST = 2.0
+#: A sign after a letter or before a word, or a letter three times in a row.
+DISGUISED = re.compile(rf"[^\W\d_][{_SIGNS}]|(?<![\w{_SIGNS}])[{_SIGNS}][^\W\d_]{{2}}|([^\W\d_])\1\1")
 IN_WORD = re.compile(rf"[\w{_SIGNS}]*")
-#: Four or more single characters with one and the same kind of gap between them.
-SPACED = re.compile(rf"(?<![\w{_SIGNS}])[^\W_](?:([ .*_-])[\w{_SIGNS}])(?:\1[\w{_SIGNS}]){{2,}}(?![\w{_SIGNS}])")
+#: Three or more single characters with one and the same kind of gap between them.
+SPACED = re.compile(rf"(?<![\w{_SIGNS}])[^\W_](?:([ .*_-])[\w{_SIGNS}])(?:\1[\w{_SIGNS}])+(?![\w{_SIGNS}])")
 
 #: Cheap signs that a text may hold such words at all.
 ANY_SIGN = re.compile(rf"[{_SIGNS}]")
-ANY_GAPS = re.compile(r"[ .*_-]\S[ .*_-]\S[ .*_-]")
+ANY_GAPS = re.compile(r"[ .*_-]\S[ .*_-]\S(?!\w)")
+#: Restored words that a worker remembers.
+REMEMBERED = 100_000
 
 #: Codes of the language model: 0 between words, 1 to 26 for a to z, 27 for any other letter.
 ALPHABET = 28
@@ -49,14 +57,19 @@ FAMILY_PREFIXES = (4, 5, 6, 7, 8)
 
 
 def letter_codes(text: str) -> np.ndarray:
-    """Letter codes of ``text`` with one 0 between words."""
+    """Letter codes of ``text`` with one 0 between words; single letters in a row are no words and left out."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     codes = np.zeros(len(points), np.int64)
     plain = (points >= 97) & (points <= 122)
     codes[plain] = points[plain] - 96
     codes[(points >= 0xC0) & (points != 0xD7) & (points != 0xF7)] = ALPHABET - 1
     codes = np.r_[0, codes, 0]
-    return codes[np.r_[True, (codes[1:] != 0) | (codes[:-1] != 0)]]
+    codes = codes[np.r_[True, (codes[1:] != 0) | (codes[:-1] != 0)]]
+    if len(codes) < 5:
+        return codes
+    single = np.r_[False, False, False, (codes[1:-1] != 0) & (codes[:-2] == 0) & (codes[2:] == 0), False, False, False]
+    spaced = single[2:-2] & (single[:-4] | single[4:])
+    return codes[~(spaced | np.r_[False, spaced[:-1]])]
 
 
 @dataclass(frozen=True)
@@ -75,50 +88,84 @@ class LetterModel:
             p = (seen + 5 * p) / (seen.sum(-1, keepdims=True) + 5)
         return cls(np.log(p).astype(np.float32))
 
+    @cached_property
+    def known(self) -> dict[str, str]:
+        """Words read before, as disguises and exclamations recur."""
+        return {}
+
+    def word(self, written: str, gaps: bool = False) -> str:
+        """Most likely reading of a disguised word, or of single characters with ``gaps`` between them."""
+        if len(written) > 40:
+            return self.read(lattice(written, gaps))
+        if written not in self.known:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[written] = self.read(lattice(written, gaps))
+        return self.known[written]
+
     def read(self, parts: list[tuple[str, ...]]) -> str:
-        """Most likely word of a lattice: one of the strings of each part, in turn."""
-        best = {(0, 0, 0): (0.0, "")}
+        """Most likely text of a lattice: one of the strings of each part, in turn; of equals the first."""
+        best: dict = {(0, 0, 0): (0.0, None)}
         for options in [*parts, ("\0",)]:
             reached: dict = {}
-            for context, (score, word) in best.items():
+            for context, (score, path) in best.items():
                 for option in options:
-                    (a, b, c), s = context, score
+                    (a, b, c), s = context, score if option else score - GAP_COST
                     for letter in option:
-                        code = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == "\0" else ALPHABET - 1
-                        s += float(self.logp[a, b, c, code])
-                        a, b, c = b, c, code
+                        code = letter_code(letter)
+                        if code == 0 and (c or letter in "$+"):
+                            s -= SIGN_COSTS.get(letter, 0.0)
+                        if code or c:
+                            s += float(self.logp[a, b, c, code])
+                            a, b, c = b, c, code
                     if (a, b, c) not in reached or s > reached[a, b, c][0]:
-                        reached[a, b, c] = (s, word + option)
+                        reached[a, b, c] = (s, (path, option))
             best = reached
-        return max(best.values())[1].rstrip("\0")
+        path, _ = max(best.values(), key=lambda end: end[0])[1]
+        chosen = []
+        while path:
+            path, option = path
+            chosen.append(option)
+        return "".join(reversed(chosen))
+
+
+def letter_code(letter: str) -> int:
+    """The language model's code of one lower-case character."""
+    return ord(letter) - 96 if "a" <= letter <= "z" else ALPHABET - 1 if letter >= "\xc0" else 0
 
 
-def lattice(word: str) -> list[tuple[str, ...]]:
-    """What each character or run of a disguised word may stand for."""
+def lattice(word: str, gaps: bool = False) -> list[tuple[str, ...]]:
+    """What each character or run of a disguised word may stand for, itself first.
+
+    With ``gaps``, every second character is a gap, which may part words or mean nothing.
+    """
+    if gaps:
+        return [(c, "") if i % 2 else (c, *LOOKALIKES.get(c, "")) for i, c in enumerate(word)]
     parts = []
     for run in re.finditer(r"(.)\1*", word, re.DOTALL):
-        letters = LOOKALIKES.get(run[1], run[1])
-        length = len(run[0])
-        parts.append(tuple(c * n for c in letters for n in ((1, 2) if length > 2 else (length,))))
+        if run[1] == "$" and word[run.end():run.end() + 1].isdigit():  # a price
+            parts.append((run[0],))
+            continue
+        length, letters = len(run[0]), LOOKALIKES.get(run[1], run[1])
+        plain = [c * n for c in letters for n in ((1, 2) if length > 2 else (length,))]
+        parts.append((run[0], *plain) if run[1] in LOOKALIKES or length == 3 else tuple(plain))
     return parts
 
 
 def letters_repeat(text: str) -> bool:
-    """Whether any letter from a to z stands three times in a row."""
-    b = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    same = b[1:] == b[:-1]
-    return bool((same[1:] & same[:-1] & (b[2:] >= 97) & (b[2:] <= 122)).any())
+    """Whether any letter stands three times in a row; some other signs beyond ASCII count as letters here."""
+    points = (np.frombuffer(text.encode(), np.uint8) if text.isascii() else
+              np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32))
+    same = points[1:] == points[:-1]
+    return bool((same[1:] & same[:-1] & (points[2:] >= 97)).any())
 
 
 def restore(text: str, model: LetterModel) -> str:
     """``text`` in lower case with disguised words read by the language model."""
     text = text.lower()
 
-    def joined(m: re.Match) -> str:
-        return model.read(lattice(m[0][::2]))
-
     if ANY_GAPS.search(text):
-        text = SPACED.sub(joined, text)
+        text = SPACED.sub(lambda m: model.word(m[0], gaps=True), text)
     if not ANY_SIGN.search(text) and not letters_repeat(text):
         return text
     out, done = [], 0
@@ -128,7 +175,7 @@ def restore(text: str, model: LetterModel) -> str:
         while start > done and IN_WORD.fullmatch(text, start - 1, start):
             start -= 1
         end = IN_WORD.match(text, found.end()).end()
-        out += [text[done:start], model.read(lattice(text[start:end].rstrip("!$|+@")))]
+        out += [text[done:start], model.word(text[start:end])]
         done = end
         found = DISGUISED.search(text, done)
     return "".join(out) + text[done:] if out else text

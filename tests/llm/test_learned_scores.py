@@ -82,14 +82,42 @@ def test_insults_with_ever_new_endings_are_found(spark):
 
 def test_viterbi_finds_the_best_of_all_readings(labelled):
     letters = tx.letter_model(labelled)
-    for word in ("t1m0n", "aaarb", "5ot7e1"):
-        parts = tx.lattice(word)
-        readings = {"".join(p): letters.read([(x,) for x in p]) for p in product(*parts)}
-
-        def score(text):
-            codes = [0, 0, 0, *(ord(c) - 96 for c in text), 0]
-            return sum(letters.logp[tuple(codes[i:i + 4])] for i in range(len(codes) - 3))
-        assert score(letters.read(parts)) == pytest.approx(max(map(score, readings)), abs=1e-4)
+
+    def score(pieces):
+        """Log-probability of a reading; signs that stay and gaps that go have their price."""
+        codes, total = [0, 0, 0], 0.0
+        for piece in [*pieces, "\0"]:
+            total -= tx.GAP_COST * (piece == "")
+            for c in piece:
+                code = ord(c) - 96 if c.isalpha() else 0
+                if code == 0 and (codes[-1] or c in "$+"):
+                    total -= tx.SIGN_COSTS.get(c, 0)
+                if code or codes[-1]:
+                    codes.append(code)
+                    total += letters.logp[tuple(codes[-4:])]
+        return total
+
+    for word, gaps in (("t1m0n", False), ("aaarb", False), ("5ot7e1", False), ("le7!", False), ("b a n 7 e", True)):
+        readings = list(product(*tx.lattice(word, gaps)))
+        best = max(map(score, readings))
+        assert letters.word(word, gaps) in {"".join(r) for r in readings if score(r) > best - 1e-4}
+
+
+def test_disguises_are_undone_and_prose_stays(spark):
+    """The sentences, insults among them, are made up for the test."""
+    text = ("such a moron and an idiot, he said; what an ass. the mass of grass is a class of its own. it was estúpido, "
+            "they owe us money for the hotel at noon, and more on that by and by. some idiot told us about the moron. ")
+    letters = tx.letter_model(spark.createDataFrame([(text * 20,)], "text string"))
+    for disguised, plain in (("what an a$$ he is", "what an ass he is"), ("an idio7", "an idiot"), ("an id10+", "an idiot"), ("an 1d!o+!", "an idiot!"),
+                             ("estúúúúpido", "estúpido"), ("such a m o r o n", "such a moron"), ("the m.o.r.o.n", "the moron")):
+        assert tx.restore(disguised, letters) == plain
+    for clean in ("they owe us $50, or us$50 at noon!", "it was 12/03/2024 or 2024-03-12.", "j. r. r. said more", "1 2 3 4", "$$$"):
+        assert tx.restore(clean, letters) == clean
+
+
+def test_very_long_words_take_time_in_proportion(labelled):
+    word = "t1m0n" * 40_000
+    assert len(tx.letter_model(labelled).word(word)) == len(word)
 
 
 def test_odd_rows(spark, odd_docs, no_docs, labelled):
