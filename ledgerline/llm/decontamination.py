@@ -35,6 +35,8 @@ ITEMS_PER_BLOCK = 32
 SHINGLE_WORDS = 5
 #: Items are kept apart by length, as short ones would loosen the bounds of long ones.
 LENGTH_CLASSES = 4
+#: Least share of either part that a near copy of an item stored as one text repeats: where such a text is cut is a guess.
+GUESSED_PART_OVERLAP = 0.5
 
 
 def shingles(words: list[str]) -> set[tuple[str, ...]]:
@@ -49,30 +51,40 @@ def question_and_answer(words: list[str]) -> tuple[list[str], list[str]]:
     return words[:cut], words[cut:]
 
 
-def words_in_order(part: list[str], passage: list[str], places: dict[str, list[int]]) -> int:
-    """How many words of ``part`` stand in order where ``passage``, with words at ``places``, repeats it best."""
+def words_in_order(part: list[str], passage: list[str], places: dict[str, list[int]]) -> list[int]:
+    """Which words of ``part`` stand in order where ``passage``, with words at ``places``, repeats it best."""
     offsets = Counter(j - i for i, w in enumerate(part) for j in places.get(w, ()))
     if not offsets:
-        return 0
+        return []
     at, slack = offsets.most_common(1)[0][0], len(part) // SHINGLE_WORDS + 1
     here = passage[max(0, at - slack):max(0, at + len(part) + slack)]
-    return sum(b.size for b in SequenceMatcher(None, part, here, autojunk=False).get_matching_blocks())
+    blocks = SequenceMatcher(None, part, here, autojunk=False).get_matching_blocks()
+    return [i for b in blocks for i in range(b.a, b.a + b.size)]
 
 
-def nearly_repeated(parts: tuple[list[str], ...], passage: list[str], places: dict[str, list[int]],
-                    overlap: float) -> tuple[float, ...] | None:
+def nearly_repeated(question: list[str], answer: list[str], one_text: bool, passage: list[str],
+                    places: dict[str, list[int]], overlap: float) -> tuple[float, ...] | None:
     """Shares of the words of question and answer that ``passage`` repeats in order, if it repeats enough.
 
     That is the share ``overlap`` of all words and of each part, where one
-    changed word is never too much for a part of several words.
+    changed word is never too much for a part of several words.  An item stored
+    as ``one_text`` is looked for as a whole, and less of each part is enough.
     """
+    parts = question, answer
+    each = min(overlap, GUESSED_PART_OVERLAP) if one_text else overlap
+
     def enough(found: list[int]) -> bool:
-        return (sum(found) >= overlap * sum(map(len, parts))
-                and all(not p or n and len(p) - n <= max(1, (1 - overlap) * len(p) + 1e-9) for p, n in zip(parts, found)))
+        return (sum(found) >= overlap * sum(map(len, parts)) - 1e-9
+                and all(not p or n and len(p) - n <= max(1, (1 - each) * len(p) + 1e-9) for p, n in zip(parts, found)))
 
     if not enough([sum(w in places for w in p) for p in parts]):
         return None
-    found = [words_in_order(p, passage, places) for p in parts]
+    if one_text:
+        in_order = words_in_order(question + answer, passage, places)
+        in_question = sum(i < len(question) for i in in_order)
+        found = [in_question, len(in_order) - in_question]
+    else:
+        found = [len(words_in_order(p, passage, places)) for p in parts]
     return tuple(n / len(p) if p else 1.0 for p, n in zip(parts, found)) if enough(found) else None
 
 
@@ -115,13 +127,16 @@ class Postings:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """BM25 index of test items: numbers of their words, postings by length class, ids, shingles and words of question and answer."""
+    """BM25 index of test items: numbers of their words, postings by length class, ids, shingles and words of question and answer.
+
+    The words come with whether both parts were cut from one text.
+    """
 
     words: dict[str, int]
     classes: list[Postings]
     ids: list
     parts: list[tuple[frozenset, frozenset]]
-    texts: list[tuple[list[str], list[str]]]
+    texts: list[tuple[list[str], list[str], bool]]
 
 
 def build_index(items: list[tuple[int, str | None, str | None]], k1: float = 1.2, b: float = 0.75) -> ItemIndex:
@@ -129,10 +144,11 @@ def build_index(items: list[tuple[int, str | None, str | None]], k1: float = 1.2
     read_items = []
     for item, question, answer in items:
         q, a = WORD.findall((question or "").lower()), WORD.findall((answer or "").lower())
-        if not a:
+        one_text = not a
+        if one_text:
             q, a = question_and_answer(q)
         if q or a:
-            read_items.append((len(q + a), Counter(q + a), item, frozenset(shingles(q)), frozenset(shingles(a)), (q, a)))
+            read_items.append((len(q + a), Counter(q + a), item, frozenset(shingles(q)), frozenset(shingles(a)), (q, a, one_text)))
     read_items.sort(key=lambda x: x[0])
     holds = Counter(w for _, t, *_ in read_items for w in t)
     words = {w: i for i, w in enumerate(sorted(holds))}
@@ -194,7 +210,7 @@ def leaks(text: str | None, index: ItemIndex, least: float, overlap: float) -> l
             for c in candidates:
                 shares = tuple(len(p & here) / len(p) if p else 1.0 for p in index.parts[c])
                 if min(shares) < overlap:
-                    shares = nearly_repeated(index.texts[c], words[s:e], places, overlap)
+                    shares = nearly_repeated(*index.texts[c], words[s:e], places, overlap)
                 if shares:
                     best[c] = max(best.get(c, (0.0, 0.0)), shares)
     return [(index.ids[c], *shares) for c, shares in sorted(best.items())]
@@ -208,9 +224,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, question: str = "text", answer
     ``item_id``, ``question_share`` and ``answer_share``.  ``least`` is the share
     of an item's own BM25 score a passage must reach, ``overlap`` the share of
     question and of answer it must repeat, in five-word runs or in words that
-    stand in order at one place.  Null and blank
-    texts and items match nothing; repeated documents and items are each
-    reported.
+    stand in order at one place.  Of an item without an answer of its own it must
+    repeat that share as a whole.  Null and blank texts and items match nothing,
+    nor do empty tables; repeated documents and items are each reported.
     """
     spark = docs.sparkSession
     rows = items.select("item_id", F.col(question).alias("question"),

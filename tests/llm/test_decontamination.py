@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -41,6 +42,26 @@ def test_one_changed_word_hides_no_item(length):
         assert [x[0] for x in dc.leaks(f"{prose(90, 70)} {changed} {prose(91, 70)}", index, 0.7, 0.8)] == [7]
 
 
+@pytest.mark.parametrize(("length", "edits"), [(15, 3), (37, 7), (59, 11)])
+def test_a_fifth_of_the_words_changed_hides_few_items(length, edits):
+    index = dc.build_index([(i, prose(i, length), None) for i in range(60)])
+    found = 0
+    for i in range(60):
+        words = prose(i, length).split()
+        for at in random.Random(i).sample(range(length), edits):
+            words[at] = "changed"
+        found += [x[0] for x in dc.leaks(f"{prose(90, 70)} {' '.join(words)} {prose(91, 70)}", index, 0.7, 0.8)] == [i]
+    assert found >= 54
+
+
+def test_half_an_item_is_no_copy():
+    index = dc.build_index([(i, prose(i, 40), None) for i in range(60)])
+    for i in range(60):
+        words = prose(i, 40).split()
+        for part in (words[:26], words[14:], words[::2]):
+            assert dc.leaks(f"{prose(90, 70)} {' '.join(part)} {prose(91, 70)}", index, 0.7, 0.8) == []
+
+
 def test_retrieval_equals_scoring_every_item():
     index = dc.build_index([(i, t, None) for i, t in ITEMS if t])
     for postings in index.classes:
