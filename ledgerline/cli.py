@@ -9,6 +9,7 @@ them unset.
 from __future__ import annotations
 
 import argparse
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--cutoff", required=True)
     p = job("comment-scoring", "clean, classify and publish the comments of the day before the run date")
     p.add_argument("--run-date", required=True)
+    p.add_argument("--database", metavar="JDBC_URL", help="also publish the scores to a table of this database; the "
+                   "environment variables DATABASE_USER and DATABASE_PASSWORD hold the credentials")
+    p.add_argument("--database-table", default="SCORED_COMMENTS")
+    p.add_argument("--database-driver", help="class name of the JDBC driver")
     p = job("comment-backfill", "run the comment scoring for every run date of a range")
     p.add_argument("--first", required=True)
     p.add_argument("--last", required=True)
@@ -106,7 +111,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.job == "comment-scoring":
         from ledgerline.plans import comments
 
-        comments.run_comment_scoring(spark, args.tables, args.output, args.run_date)
+        scored = comments.run_comment_scoring(spark, args.tables, args.output, args.run_date)
+        if args.database:
+            settings = {"driver": args.database_driver, "user": os.environ.get("DATABASE_USER"),
+                        "password": os.environ.get("DATABASE_PASSWORD")}
+            comments.publish_to_database(scored, args.run_date, args.database, args.database_table,
+                                         {k: v for k, v in settings.items() if v})
     elif args.job == "comment-backfill":
         from ledgerline.plans import comments
 

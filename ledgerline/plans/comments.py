@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from ledgerline.operators.text_models import (
 )
 from ledgerline.session import new_run_dir
 from ledgerline.sources import sinks
+from ledgerline.sources.jdbc import SparkConnection, jdbc_append, jdbc_replace, jdbc_scan
 from ledgerline.sources.tables import read_table
 
 DEFAULT_RUN_DATE = dt.date(2024, 1, 3)
@@ -196,6 +197,41 @@ def comment_scoring_fine_tuned_model(spark: SparkSession, tables_dir: str,
     return run_comment_scoring(spark, tables_dir, target, run_date, release)
 
 
+def database_rows(scored: DataFrame, run_date: dt.date | str) -> DataFrame:
+    """Scored comments as a database table holds them: logits as a JSON array, and the run date."""
+    return scored.select(*SCORED_COLUMNS).withColumns(
+        {"output": F.to_json("output"), "run_date": F.lit(as_date(run_date))})
+
+
+def publish_to_database(scored: DataFrame, run_date: dt.date | str, url: str, table: str,
+                        properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace the run date's rows of a database table by ``scored`` in one transaction, and read them back.
+
+    The table is created when absent.  ``properties`` go to the JDBC driver,
+    ``user`` and ``password`` among them.
+    """
+    spark, run_date = scored.sparkSession, as_date(run_date)
+    rows = database_rows(scored, run_date)
+    jdbc_append(rows.limit(0), url, table, rows.columns, properties)
+    jdbc_replace(rows, url, table, rows.columns, f"\"run_date\" = {{d '{run_date}'}}",
+                 lambda: SparkConnection(spark, url, properties), properties)
+    return jdbc_scan(spark, url, table, rows.columns, F.col("run_date") == F.lit(run_date),
+                     {**(properties or {}), "preferTimestampNTZ": "true"})
+
+
+def comment_scores_publish(spark: SparkSession, tables_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE,
+                           url: str | None = None, table: str = "SCORED_COMMENTS",
+                           properties: Mapping[str, str] | None = None) -> DataFrame:
+    """The daily comment scoring with its last step, publication to a database table.
+
+    Returns what the table then holds for the run date; without ``url``, the rows that it would write.
+    """
+    scored = comment_scoring(spark, tables_dir, run_date)
+    if url is None:
+        return database_rows(scored, run_date)
+    return publish_to_database(scored, run_date, url, table, properties)
+
+
 def run_scoring_backfill(spark: SparkSession, tables_dir: str, target: str,
                          first: dt.date | str, last: dt.date | str,
                          loader: Callable[[], object] = StandInLoader(),

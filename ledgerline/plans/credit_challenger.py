@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date
 from ledgerline.operators.models import CREDIT_MODEL_INPUTS
+from ledgerline.operators.stored_pipelines import apply_pipeline, store_pipeline
 from ledgerline.plans.credit_monitoring import TRAINING_CUTOFFS, went_late
 from ledgerline.plans.credit_scoring import credit_inputs, score_snapshots, snapshots_from_inputs
 from ledgerline.session import new_run_dir
 
-CARD_SCHEMA = "version string, features array<string>"
-
 
 def train_trees(examples: DataFrame, features: Sequence[str], label: str, trees: int = 20, depth: int = 4,
                 seed: int = 42) -> PipelineModel:
@@ -42,20 +41,9 @@ def train_trees(examples: DataFrame, features: Sequence[str], label: str, trees:
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="inputs"), boosted]).fit(known)
 
 
-def store_trees(spark: SparkSession, model: PipelineModel, version: str, features: Sequence[str], path: str) -> None:
-    """Keep a model with its version and ordered input names; the card comes last and marks it as complete."""
-    model.write().overwrite().save(f"{path}/pipeline")
-    spark.createDataFrame([(version, list(features))], CARD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/card")
-
-
 def score_with_trees(rows: DataFrame, path: str, column: str = "probability_one") -> DataFrame:
     """``rows`` with the probability of class 1 after the model stored at ``path``; its inputs are checked by name."""
-    spark = rows.sparkSession
-    card = spark.read.schema(CARD_SCHEMA).parquet(f"{path}/card").first()
-    if missing := [f for f in card.features if f not in rows.columns]:
-        raise ValueError(f"model {card.version} needs the inputs {missing}")
-    scored = PipelineModel.load(f"{path}/pipeline").transform(rows)
-    return scored.withColumn(column, vector_to_array("probability")[1]).select(*rows.columns, column)
+    return apply_pipeline(rows, path).withColumn(column, vector_to_array("probability")[1]).select(*rows.columns, column)
 
 
 def ranking_report(scored: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
@@ -91,7 +79,7 @@ def run_credit_challenger(spark: SparkSession, tables_dir: str, output_root: str
 
     model_path = f"{output_root}/challenger"
     trees = train_trees(examples.where(F.col("cutoff") != F.lit(test)), CREDIT_MODEL_INPUTS, "went_late")
-    store_trees(spark, trees, f"trees-{training[0]}-{training[-1]}", CREDIT_MODEL_INPUTS, model_path)
+    store_pipeline(spark, trees, f"trees-{training[0]}-{training[-1]}", CREDIT_MODEL_INPUTS, model_path)
 
     tested = score_with_trees(examples.where(F.col("cutoff") == F.lit(test)), model_path, "challenger_probability")
     current = score_snapshots(stored.where(F.col("cutoff") == F.lit(test))).select(

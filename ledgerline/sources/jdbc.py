@@ -49,7 +49,9 @@ def jdbc_replace(df: DataFrame, url: str, table: str, columns: Sequence[str], re
     Spark writes a staging table in parallel; one transaction then deletes the
     old rows and moves the new ones in, so readers see either the old or the new
     result, and a failure leaves the old one.  ``connect`` opens a DB-API
-    connection to the same database.  ``table`` must exist.
+    connection to the same database.  ``table`` must exist.  A task that Spark
+    repeats after losing an executor may have staged its rows twice; then nothing
+    is replaced and an error tells to run the job again.
     """
     staging = f"{table}_STAGING_{uuid.uuid4().hex[:12].upper()}"
     jdbc_append(df, url, staging, columns, properties)
@@ -58,6 +60,9 @@ def jdbc_replace(df: DataFrame, url: str, table: str, columns: Sequence[str], re
     try:
         cursor = connection.cursor()
         try:
+            staged, wanted = jdbc_scan(df.sparkSession, url, staging, columns, properties=properties).count(), df.count()
+            if staged != wanted:
+                raise RuntimeError(f"{staged} rows were staged for {table} instead of {wanted}; run the job again")
             cursor.execute(f"DELETE FROM {table} WHERE {replaced}")
             cursor.execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
             connection.commit()
@@ -69,3 +74,33 @@ def jdbc_replace(df: DataFrame, url: str, table: str, columns: Sequence[str], re
             connection.commit()
     finally:
         connection.close()
+
+
+class SparkConnection:
+    """The DB-API calls that ``jdbc_replace`` makes, through the JDBC driver that Spark already has."""
+
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> None:
+        settings = spark._jvm.java.util.Properties()
+        for key, value in (properties or {}).items():
+            settings.setProperty(key, value)
+        self._connection = spark._jvm.java.sql.DriverManager.getConnection(url, settings)
+        self._connection.setAutoCommit(False)
+
+    def cursor(self) -> SparkConnection:
+        return self
+
+    def execute(self, sql: str) -> None:
+        statement = self._connection.createStatement()
+        try:
+            statement.execute(sql)
+        finally:
+            statement.close()
+
+    def commit(self) -> None:
+        self._connection.commit()
+
+    def rollback(self) -> None:
+        self._connection.rollback()
+
+    def close(self) -> None:
+        self._connection.close()

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from ledgerline.operators.stored_pipelines import store_pipeline
 from ledgerline.plans import credit_challenger as cc
 
 
@@ -33,7 +34,7 @@ def test_stored_trees_score_as_walked_by_hand(spark, work_dir):
     x = rng.integers(0, 9, (400, 2)).astype(float)
     rows = [(int(i), *map(float, v), int(v[0] > 4) ^ int(rng.random() < .1)) for i, v in enumerate(x)]
     table = spark.createDataFrame(rows, "id long, a double, b double, late int")
-    cc.store_trees(spark, cc.train_trees(table, ["a", "b"], "late", trees=5, depth=3), "v1", ["a", "b"], work_dir)
+    store_pipeline(spark, cc.train_trees(table, ["a", "b"], "late", trees=5, depth=3), "v1", ["a", "b"], work_dir)
     got = {r.id: r.probability_one for r in cc.score_with_trees(table, work_dir).collect()}
     boosted = PipelineModel.load(f"{work_dir}/pipeline").stages[-1]
     for i, a, b, _ in rows[:60]:

@@ -6,34 +6,11 @@ import uuid
 
 import pytest
 
-from ledgerline.sources.jdbc import jdbc_append, jdbc_replace
+from ledgerline.sources.jdbc import SparkConnection, jdbc_append, jdbc_replace
 
 DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
-class Connection:
-    """The few DB-API calls that publishing needs, over the database of the Spark process."""
-
-    def __init__(self, spark, url):
-        self.java = spark._jvm.java.sql.DriverManager.getConnection(url)
-        self.java.setAutoCommit(False)
-
-    def cursor(self):
-        return self
-
-    def execute(self, sql):
-        self.java.createStatement().execute(sql)
-
-    def commit(self):
-        self.java.commit()
-
-    def rollback(self):
-        self.java.rollback()
-
-    def close(self):
-        self.java.close()
-
-
 def test_publishing_replaces_a_day_all_at_once(spark):
     url = f"jdbc:derby:memory:publish{uuid.uuid4().hex[:8]};create=true"
     columns = ["id", "run_date", "score"]
@@ -47,8 +24,8 @@ def test_publishing_replaces_a_day_all_at_once(spark):
 
     jdbc_append(rows((1, "a", 0.1), (2, "a", 0.2), (3, "b", 0.3)), url, "SCORES", columns, DRIVER)
     day = "CAST(\"run_date\" AS VARCHAR(9)) = 'a'"
-    jdbc_replace(rows((1, "a", 0.9)), url, "SCORES", columns, day, lambda: Connection(spark, url), DRIVER)
+    jdbc_replace(rows((1, "a", 0.9)), url, "SCORES", columns, day, lambda: SparkConnection(spark, url), DRIVER)
     assert stored() == [(1, "a", 0.9), (3, "b", 0.3)]
     with pytest.raises(Exception):
-        jdbc_replace(rows((5, "a", 0.5)), url, "SCORES", columns, "no_such_column = 1", lambda: Connection(spark, url), DRIVER)
+        jdbc_replace(rows((5, "a", 0.5)), url, "SCORES", columns, "no_such_column = 1", lambda: SparkConnection(spark, url), DRIVER)
     assert stored() == [(1, "a", 0.9), (3, "b", 0.3)]
