@@ -36,14 +36,15 @@ from pyspark.sql.types import (
 from ledgerline.functions.json_orders import NUMERIC_TYPES, enable_last_duplicate_key, stands_as_field
 from ledgerline.session import new_run_dir
 from ledgerline.sources import sinks
+from ledgerline.sources.keyed_table import KeyedTable
 from ledgerline.sources.schemas import SCHEMAS
 from ledgerline.sources.tables import table_path
 
 TOPICS: tuple[str, ...] = ("atm-status-01", "atm-status-02")
 RECORD_SCHEMA = SCHEMAS["atm_messages"]
 OFFLINE_STATUSES: tuple[str, ...] = ("OFFLINE", "OUT_OF_SERVICE")
-#: Messages at most this far apart belong to one outage session.
-SESSION_GAP = "30 minutes 1 microsecond"
+#: Messages at most this many seconds apart belong to one outage session.
+SESSION_GAP_SECONDS = 1800
 LATE_AFTER_SECONDS = 600
 
 
@@ -178,14 +179,6 @@ def _first_record_order() -> Column:
 
 # ---------------------------------------------------------------- running views
 
-def latest_state_view(msgs: DataFrame) -> DataFrame:
-    """Per ATM, the message with the latest event time (then broker time, topic, partition, offset)."""
-    order = F.struct("event_time", "timestamp", "topic", "partition", "offset")
-    latest = msgs.groupBy("atm_id").agg(
-        F.max_by(F.struct("status", "cash_level", "event_time", "msg_id"), order).alias("s"))
-    return latest.select("atm_id", "s.status", "s.cash_level", "s.event_time", "s.msg_id")
-
-
 def status_counts_view(msgs: DataFrame, minutes: int = 15) -> DataFrame:
     """Distinct message ids per event-time window and status; late messages count too.
 
@@ -199,16 +192,6 @@ def status_counts_view(msgs: DataFrame, minutes: int = 15) -> DataFrame:
     return counted.select(F.col("w.start").alias("window_start"), "status", "messages")
 
 
-def offline_sessions_view(msgs: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Outage sessions per ATM: offline or out-of-service messages at most 30 minutes apart."""
-    offline = msgs.where(F.col("status").isin(*OFFLINE_STATUSES) & F.col("msg_id").isNotNull())
-    unique = offline.dropDuplicates(["msg_id"])
-    sessions = unique.groupBy("atm_id", F.session_window("event_time", gap).alias("s")).agg(
-        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("messages"))
-    return sessions.select("atm_id", "session_start", "session_end", "messages")
-
-
 def low_cash_view(msgs: DataFrame, threshold: float = 20000.0) -> DataFrame:
     """One alert per message id reporting low cash, with the fields of its first record."""
     alerts = msgs.where(F.col("msg_id").isNotNull() & (
@@ -245,6 +228,62 @@ def active_atms_view(msgs: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("atm_id", rsd).cast("double").alias("active_atms_estimate"))
 
 
+# ---------------------------------------------------------------- states by ATM
+
+LATEST_SCHEMA = StructType([
+    StructField("atm_id", StringType()), StructField("status", StringType()), StructField("cash_level", DoubleType()),
+    StructField("event_time", TimestampType()), StructField("msg_id", StringType()), StructField("timestamp", TimestampType()),
+    StructField("topic", StringType()), StructField("partition", IntegerType()), StructField("offset", LongType()),
+])
+
+SESSIONS_SCHEMA = StructType([
+    StructField("atm_id", StringType()), StructField("session_start", TimestampType()),
+    StructField("session_end", TimestampType()), StructField("messages", LongType()),
+])
+
+
+def latest_states(rows: DataFrame) -> DataFrame:
+    """Per ATM, the message with the latest event time (then broker time, topic, partition, offset)."""
+    order = F.struct("event_time", *FIRST_RECORD)
+    latest = rows.groupBy("atm_id").agg(F.max_by(F.struct(*LATEST_SCHEMA.names[1:]), order).alias("s"))
+    return latest.select("atm_id", "s.*")
+
+
+def outage_messages(msgs: DataFrame) -> DataFrame:
+    """Offline and out-of-service messages, each message id once."""
+    return msgs.where(F.col("status").isin(*OFFLINE_STATUSES) & F.col("msg_id").isNotNull()).dropDuplicates(["msg_id"])
+
+
+def short_sessions(outages: DataFrame) -> DataFrame:
+    """Messages of an ATM within one stretch of the clock as long as the gap: they always belong together.
+
+    This leaves few rows to put in order, however many messages an ATM sends.
+    """
+    return outages.groupBy("atm_id", F.floor(F.unix_seconds("event_time") / SESSION_GAP_SECONDS).alias("stretch")).agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).alias("messages")).drop("stretch")
+
+
+def joined_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions of an ATM with no gap between them put together, also where a late one closes the gap."""
+    in_order = Window.partitionBy("atm_id").orderBy("session_start", "session_end")
+    end_before = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("session_start") - F.unix_micros(end_before) > SESSION_GAP_SECONDS * 1_000_000
+    numbered = sessions.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+        "session", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("atm_id", "session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("messages").alias("messages")).drop("session")
+
+
+def latest_state_table(root: str) -> KeyedTable:
+    return KeyedTable(os.path.join(root, "view"), LATEST_SCHEMA, "atm_id", latest_states)
+
+
+def outage_session_table(root: str) -> KeyedTable:
+    return KeyedTable(os.path.join(root, "view"), SESSIONS_SCHEMA, "atm_id", joined_sessions)
+
+
 # ---------------------------------------------------------------- running queries
 
 #: Complete views keep this many versions, so that a reader of one is not cut off by the next.
@@ -311,6 +350,13 @@ def read_changelog(spark: SparkSession, path: str, schema: StructType, keys: lis
     return latest.select(*keys, *[F.col(f"__r.{v}").alias(v) for v in values])
 
 
+def run_keyed(rows: DataFrame, condense: Callable[[DataFrame], DataFrame], table: KeyedTable, checkpoint: str,
+              continuous: bool = False) -> StreamingQuery:
+    """Merge the rows of every micro-batch, condensed by key, into a keyed table."""
+    return _triggered(rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                      .foreachBatch(lambda batch, batch_id: table.update(condense(batch), batch_id)), continuous)
+
+
 def run_append(rows: DataFrame, output: str, checkpoint: str, continuous: bool = False) -> StreamingQuery:
     """Append every row to a Parquet table; the file sink's log makes restarts exactly-once."""
     return _triggered(rows.writeStream.format("parquet").outputMode("append").option("path", output)
@@ -473,14 +519,30 @@ def atm_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 #: Running views by name, and whether they log changes by key instead of being complete.
 VIEWS: dict[str, tuple[Callable[[DataFrame], DataFrame], bool]] = {
-    "latest-state": (latest_state_view, False), "status-counts": (status_counts_view, False),
-    "offline-sessions": (offline_sessions_view, False), "late-report": (late_report_view, False),
+    "status-counts": (status_counts_view, False), "late-report": (late_report_view, False),
     "active-atms": (active_atms_view, False), "low-cash": (low_cash_view, True), "dedup": (dedup_view, True),
 }
 
 
+def run_latest_state(records: DataFrame, root: str, continuous: bool = False) -> StreamingQuery:
+    """Keep the current state of every ATM in ``latest_state_table(root)``."""
+    return run_keyed(messages(records), latest_states, latest_state_table(root), os.path.join(root, "_checkpoint"), continuous)
+
+
+def run_outage_sessions(records: DataFrame, root: str, continuous: bool = False) -> StreamingQuery:
+    """Keep every ATM's outage sessions in ``outage_session_table(root)``."""
+    return run_keyed(outage_messages(messages(records)), short_sessions, outage_session_table(root),
+                     os.path.join(root, "_checkpoint"), continuous)
+
+
+#: Running tables that are updated by ATM.
+KEYED_VIEWS = {"latest-state": run_latest_state, "offline-sessions": run_outage_sessions}
+
+
 def start_view(name: str, records: DataFrame, root: str, continuous: bool = False) -> StreamingQuery:
     """Start the running view ``name`` over raw records; its table is ``<root>/view``."""
+    if name in KEYED_VIEWS:
+        return KEYED_VIEWS[name](records, root, continuous)
     build, logs_changes = VIEWS[name]
     run = run_changelog if logs_changes else run_view
     return run(build(messages(records)), os.path.join(root, "view"), os.path.join(root, "_checkpoint"), continuous)
@@ -498,7 +560,9 @@ def _view_job(spark: SparkSession, tables_dir: str, name: str,
 
 def atm_latest_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of every ATM; late messages never overwrite newer state."""
-    return _view_job(spark, tables_dir, "atm_latest_state", latest_state_view)
+    root = new_run_dir(spark, "atm_latest_state")
+    await_queries(run_latest_state(file_stream(spark, tables_dir), root))
+    return latest_state_table(root).rows(spark).select("atm_id", "status", "cash_level", "event_time", "msg_id")
 
 
 def atm_status_counts_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -508,7 +572,9 @@ def atm_status_counts_15min(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def atm_offline_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outage sessions per ATM from offline and out-of-service messages."""
-    return _view_job(spark, tables_dir, "atm_offline_sessions", offline_sessions_view)
+    root = new_run_dir(spark, "atm_offline_sessions")
+    await_queries(run_outage_sessions(file_stream(spark, tables_dir), root))
+    return outage_session_table(root).rows(spark)
 
 
 def _changelog_job(spark: SparkSession, tables_dir: str, name: str,

@@ -270,8 +270,7 @@ def test_only_whole_objects_with_full_times_and_numbers_are_messages(spark):
 def test_a_view_without_new_data_keeps_its_last_version(spark, sf_dir, work_dir):
     for _ in range(2):
         atm.await_queries(atm.start_view("latest-state", atm.file_stream(spark, sf_dir), work_dir))
-        view = atm.latest_state_view(atm.messages(atm.file_stream(spark, sf_dir)))
-        rows = atm.read_latest_version(spark, os.path.join(work_dir, "view"), view.schema)
+        rows = atm.latest_state_table(work_dir).rows(spark)
         assert rows.count() == atm.atm_latest_state_upsert(spark, sf_dir).count() > 0
 
 
