@@ -10,7 +10,7 @@ failing texts are marked as model errors.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -195,7 +195,8 @@ class OnnxTextModel:
     ``model_path`` is the ONNX graph taking ``input_ids`` and
     ``attention_mask``; ``tokenizer_path`` a saved ``tokenizers`` tokenizer;
     ``version_path`` the version file.  Texts are encoded without truncation
-    unless ``max_length`` is set.  Calling the loader returns an object with
+    unless ``max_length`` is set, and given to the model in batches of at most
+    ``most_tokens`` tokens, padding included.  Calling the loader returns an object with
     ``predict(texts)`` and ``version``, as ``classify_with_model`` expects.
     """
 
@@ -203,6 +204,7 @@ class OnnxTextModel:
     tokenizer_path: str
     version_path: str
     max_length: int | None = None
+    most_tokens: int = 1 << 16
 
     def __call__(self):
         try:
@@ -210,23 +212,40 @@ class OnnxTextModel:
         except ImportError as exc:
             raise RuntimeError("scoring an ONNX model needs onnxruntime") from exc
         return _OnnxRunner(onnxruntime.InferenceSession(self.model_path), _tokenizer(self.tokenizer_path),
-                           read_model_version(self.version_path), self.max_length)
+                           read_model_version(self.version_path), self.max_length, self.most_tokens)
+
+
+def padded_batches(lengths: Sequence[int], most_tokens: int) -> Iterator[list[int]]:
+    """Places of all texts, longest first, in batches that hold at most ``most_tokens`` once padded to their longest text.
+
+    A text beyond that is a batch of its own, so it does not widen the others.
+    """
+    order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
+    start = 0
+    while start < len(order):
+        end = start + max(1, most_tokens // max(1, lengths[order[start]]))
+        yield order[start:end]
+        start = end
 
 
 class _OnnxRunner:
-    def __init__(self, session, tokenizer, version: str, max_length: int | None):
+    def __init__(self, session, tokenizer, version: str, max_length: int | None, most_tokens: int = 1 << 16):
         self.session, self.tokenizer, self.version, self.max_length = session, tokenizer, version, max_length
+        self.most_tokens = most_tokens
         self.inputs = {i.name for i in session.get_inputs()}
 
     def predict(self, texts: Sequence[str]) -> np.ndarray:
         encoded = [e.ids for e in self.tokenizer.encode_batch(list(texts))]
         if self.max_length is not None:
             encoded = [ids[: self.max_length] for ids in encoded]
-        width = max((len(ids) for ids in encoded), default=0) or 1
-        ids = np.zeros((len(encoded), width), dtype="int64")
-        mask = np.zeros((len(encoded), width), dtype="int64")
-        for i, row in enumerate(encoded):
-            ids[i, : len(row)] = row
-            mask[i, : len(row)] = 1
-        feeds = {"input_ids": ids, "attention_mask": mask}
-        return np.asarray(self.session.run(None, {k: v for k, v in feeds.items() if k in self.inputs})[0])
+        logits: dict[int, np.ndarray] = {}
+        for places in padded_batches([len(ids) for ids in encoded], self.most_tokens):
+            width = len(encoded[places[0]]) or 1
+            ids, mask = np.zeros((2, len(places), width), dtype="int64")
+            for row, i in enumerate(places):
+                ids[row, : len(encoded[i])] = encoded[i]
+                mask[row, : len(encoded[i])] = 1
+            feeds = {"input_ids": ids, "attention_mask": mask}
+            found = self.session.run(None, {k: v for k, v in feeds.items() if k in self.inputs})[0]
+            logits.update(zip(places, np.asarray(found)))
+        return np.array([logits[i] for i in range(len(encoded))])

@@ -15,19 +15,69 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 
+def slice_starts(low: int, high: int, most: int, count_cells: Callable[[int, int, int], Mapping[int, int]],
+                 cells: int = 256) -> list[int]:
+    """First numbers of slices that cover ``low`` to ``high`` with at most ``most`` rows each.
+
+    ``count_cells(low, high, width)`` counts the rows in each stretch of
+    ``width`` numbers from ``low``.  Crowded stretches are counted again in finer
+    ones; only a single number can stay above ``most``.
+    """
+    width = -(-(high - low + 1) // cells)
+    starts, held = [low], 0
+    for cell, rows in sorted(count_cells(low, high, width).items()):
+        first = low + cell * width
+        if held and held + rows > most:
+            starts.append(first)
+            held = 0
+        held += rows
+        if rows > most and width > 1:
+            starts += slice_starts(first, min(high, first + width - 1), most, count_cells, cells)[1:]
+    return starts
+
+
+def slice_conditions(column: str, starts: Sequence[int]) -> list[str]:
+    """SQL conditions of which every row meets exactly one; nulls go with the first slice."""
+    if len(starts) < 2:
+        return ["1 = 1"]
+    inner = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(starts[1:], starts[2:])]
+    return [f"{column} < {starts[1]} OR {column} IS NULL", *inner, f"{column} >= {starts[-1]}"]
+
+
+def even_slices(spark: SparkSession, url: str, table: str, column: str, parts: int,
+                properties: Mapping[str, str] | None = None) -> list[str]:
+    """Conditions that cut ``table`` by a whole-number column into slices of like size; the database counts."""
+    def ask(query: str) -> list:
+        return spark.read.format("jdbc").options(**(properties or {})).option("url", url).option("query", query).load().collect()
+
+    def count_cells(low: int, high: int, width: int) -> dict[int, int]:
+        cell = f"SELECT FLOOR(({column} - {low}) / {width}) AS cell FROM {table} WHERE {column} BETWEEN {low} AND {high}"
+        return {int(c): int(n) for c, n in ask(f"SELECT cell, COUNT(*) AS n FROM ({cell}) cells GROUP BY cell")}
+
+    low, high, rows = ask(f"SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT({column}) AS n FROM {table}")[0]
+    return slice_conditions(column, slice_starts(int(low), int(high), -(-int(rows) // parts), count_cells) if rows else [])
+
+
 def jdbc_scan(spark: SparkSession, url: str, table: str, columns: Sequence[str],
               predicate: Column | None = None, properties: Mapping[str, str] | None = None,
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
-    """Listed columns of ``table`` with ``predicate`` pushed down to the database."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
-                  .option("numPartitions", str(num_partitions or 8)))
-    df = reader.load()
+    """Listed columns of ``table`` with ``predicate`` pushed down to the database.
+
+    With ``partition_column``, about ``num_partitions`` slices are read in
+    parallel: of equal width between the two bounds, or without bounds of like
+    size, so that crowded ranges are split.
+    """
+    slices = num_partitions or 8
+    if partition_column is not None and (lower_bound is None or upper_bound is None):
+        df = spark.read.jdbc(url, table, predicates=even_slices(spark, url, table, partition_column, slices, properties),
+                             properties=dict(properties or {}))
+    else:
+        reader = spark.read.format("jdbc").options(**(properties or {})).option("url", url).option("dbtable", table)
+        if partition_column is not None:
+            reader = (reader.option("partitionColumn", partition_column).option("numPartitions", str(slices))
+                      .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound)))
+        df = reader.load()
     if predicate is not None:
         df = df.where(predicate)
     return df.select(*columns)

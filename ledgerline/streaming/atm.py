@@ -9,15 +9,18 @@ same columns.  Every job is a checkpointed Structured Streaming query:
 * ``foreachBatch`` handlers write each micro-batch to a folder named by its
   batch id, replacing it on a replay, so handlers are idempotent on
   (topic, partition, offset);
-* running views (latest state, counts, sessions, alerts, de-duplication) are
-  streaming aggregations.  Their state lives in the state store (RocksDB at
-  scale) and is pre-aggregated per task before the shuffle, so a chatty ATM
-  does not overload one task.  No watermark is set, because late messages
-  must never be dropped.  Views with a bounded number of keys (per ATM, per
-  window, per hour, per day and topic, per outage session) publish the
-  complete view per trigger as a new version folder; views keyed by message
-  id grow with the stream and append only the keys a trigger changed to a
-  change log, which readers reduce to the newest row per key.
+* the latest state and the outage sessions of ATMs are keyed tables: a
+  micro-batch merges its messages into the buckets of the ATMs it names;
+* other running views (counts, alerts, de-duplication, reports) are streaming
+  aggregations.  Their state lives in the state store (RocksDB at scale) and is
+  pre-aggregated per task before the shuffle, so a chatty ATM does not overload
+  one task.  Views with a bounded number of keys (per window, per hour, per day
+  and topic) publish the complete view per trigger as a new version folder;
+  views keyed by message id grow with the stream and append only the keys a
+  trigger changed to a change log, which readers reduce to the newest row per
+  key.
+
+No watermark is set, because late messages must never be dropped.
 """
 
 from __future__ import annotations
