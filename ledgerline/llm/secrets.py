@@ -12,9 +12,10 @@ looks at neighbours only.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -69,9 +70,10 @@ def linked_spans(text: str, sure: list[tuple[int, int, int]]) -> list[tuple[int,
     for order, (kind, pattern) in enumerate(WEAK_PATTERNS, start=len(SURE_PATTERNS)):
         weak += [(m.start(1), order, m.end(1)) for m in pattern.finditer(text)
                  if kind != "material" or looks_random(m[1])]
-    taken = [(s, e) for s, _, e in sure]
-    weak = sorted(w for w in weak if not any(s < w[2] and w[0] < e for s, e in
-                                             taken[max(0, bisect_left(taken, (w[0],)) - 2):bisect_right(taken, (w[2],))]))
+    starts, ends = [s for s, _, _ in sure], list(accumulate((e for *_, e in sure), max))
+    # Of the sure finds that begin before a part ends, the one that reaches furthest tells whether any overlaps it.
+    before = [bisect_left(starts, e) for *_, e in weak]
+    weak = sorted(w for w, n in zip(weak, before) if not n or ends[n - 1] <= w[0])
     if not weak or len(weak) + len(sure) < 2:
         return []
     # What a part stands for: 0 who, 1 with what, 2 where; an access key says who, other sure finds are secrets.
@@ -90,7 +92,7 @@ def linked_spans(text: str, sure: list[tuple[int, int, int]]) -> list[tuple[int,
             at = bisect_left(near, (s, s))
             for a, b in near[max(0, at - 1):at + 1]:
                 low, high = min(b, e), max(a, s)
-                if high - low <= SCOPE and "\n\n" not in text[low:high]:
+                if high - low <= SCOPE and not any(blank in text[low:high] for blank in ("\n\n", "\n\r\n")):
                     return True
         return False
 
