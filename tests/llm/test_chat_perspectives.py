@@ -53,10 +53,24 @@ def test_later_parts_keep_instructions_and_context(spark):
     # Made-up chat turns with gaps in their numbers; conversation 2 has a long run of instructions.
     turns = spark.sql("""SELECT 1L conv_id, id * 100 turn, IF(id = 0, 'system', IF(id % 2 = 0, 'ann', 'bo')) role, concat('t', id) text FROM range(150)
                          UNION ALL SELECT 2L, id, IF(id = 299, 'ann', 'system'), concat('t', id) FROM range(300)""")
-    rows = cp.perspectives(turns).collect()
+    whole = {(r.conv_id, r.speaker): r for r in cp.perspectives(turns).collect()}
+    assert {k: (r.n_turns, re.findall(r"\n(\w+)<", r.text)) for k, r in whole.items()} == {
+        (c, who): (n, [f"t{i}" for i in range(n)]) for c, who, n in ((1, "ann", 150), (1, "bo", 150), (2, "ann", 300))}
+    rows = cp.perspectives(turns, part_turns=64).collect()
     parts = {r.part: r for r in rows if r.conv_id == 1 and r.speaker == "ann"}
     assert [parts[p].n_turns for p in range(3)] == [64, 64 + 9, 22 + 9]
     assert re.findall(r"\n(\w+)<", parts[1].text) == ["t0", *(f"t{i}" for i in range(56, 128))]
     assert [parts[1].text[m.start:m.end].split("<")[0] for m in parts[1].mask] == [f"t{i}" for i in range(64, 128, 2)]
     shown = {t for r in rows if r.conv_id == 2 for t in re.findall(r"\n(\w+)<", r.text)}
     assert shown == {f"t{i}" for i in range(300)}
+
+
+def test_joined_parts_are_the_whole_dialogue_of_every_speaker(spark):
+    # Made-up chat turns: "cy" speaks once, and instructions stand between the others.
+    turns = spark.sql("""SELECT 1L conv_id, id turn, CASE WHEN id = 3 THEN 'cy' WHEN id % 5 = 0 THEN 'system' WHEN id % 2 = 0 THEN 'ann' ELSE 'bo' END role,
+                         concat('t', id) text FROM range(200)""").cache()
+    whole = {r.speaker: r.text for r in cp.perspectives(turns).collect()}
+    joined = dict.fromkeys(whole, "")
+    for r in sorted(cp.perspectives(turns, part_turns=20, instructions=2).collect(), key=lambda r: (r.part, r.piece)):
+        joined[r.speaker] += "".join(r.text[s.start:s.end] for s in r.new)
+    assert set(whole) == {"ann", "bo", "cy"} and joined == whole
