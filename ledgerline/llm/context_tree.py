@@ -11,7 +11,7 @@ logarithm of the result is the text's code length.
 All counts cover the whole corpus, and there are more of them the larger it is,
 so no task holds the model.  It is dealt into buckets by the last ``TOP`` bytes
 of context: the tree above that depth is small and is worked out with joins,
-each bucket grows the branches below it.  Each file split asks the buckets only
+each bucket grows the branches below it.  Each stretch of texts asks the buckets only
 for the byte runs and words that occur in it: it is sent their code lengths and
 counts, looks up every position of its texts among them, and forgets them again.
 """
@@ -37,12 +37,16 @@ DEPTH = 5
 #: Stands before and after every text; no UTF-8 text holds it.
 EDGE = b"\xff"
 #: Bytes of text that are turned into runs at once.
-BYTES_AT_ONCE = 1 << 21
-MERGE_ROWS = 1 << 23
+BYTES_AT_ONCE = 1 << 20
+#: Rows that Python holds as objects at once, and counts of runs that wait at least before they are added up.
+ROWS_AT_ONCE = 256
+MERGE_ROWS = 1 << 20
 #: Bytes of context that a bucket has in common: at most 256^(DEPTH - TOP + 1) runs share them.
 TOP = 3
-#: Buckets of the model for a table of one file split; they grow with the square root of the splits.
+#: Buckets of the model for a table of one stretch; they grow with the square root of the text.
 BUCKETS = 32
+#: Bytes of text, on average, in a stretch of rows that is counted and looked up together; file splits can hold far more.
+SPLIT_BYTES = 1 << 26
 
 
 def byte_runs(texts: Sequence[bytes], depth: int = DEPTH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -85,15 +89,38 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
 
 
+def merged_counts(known: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """``known`` keys and counts, added up once those after the first part outnumber it.
+
+    Memory so stays near that of the distinct keys, and no key is sorted often.
+    """
+    waiting = sum(len(k) for k, _ in known[1:])
+    return [summed(*(np.concatenate(c) for c in zip(*known)))] if waiting > max(MERGE_ROWS, len(known[0][0])) else known
+
+
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS_AT_ONCE``, each of one ``split`` if they have any."""
+    for batch in batches:
+        starts = np.arange(0, batch.num_rows, ROWS_AT_ONCE)
+        if "split" in batch.schema.names and batch.num_rows:
+            splits = pc.fill_null(batch.column("split"), -1).to_numpy()
+            starts = np.union1d(starts, np.flatnonzero(splits[1:] != splits[:-1]) + 1)
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def occurring(docs: DataFrame, depth: int, buckets: int) -> DataFrame:
-    """Byte runs and words of every file split, packed by bucket: (``split``, ``bucket``, ``words``, ``keys``, ``n``).
+    """Byte runs and words of every ``split`` of the texts, packed by bucket: (``split``, ``bucket``, ``words``, ``keys``, ``n``).
 
     ``n`` counts them in training texts and is 0 for those that only other texts
     have.  The empty word stands for the end of a text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, words, known = None, Counter(), []
-        for splits, trained, texts in column_batches(batches, "split", "trained", "text"):
+        for splits, trained, texts in column_batches(few_rows(batches), "split", "trained", "text"):
+            if splits[0] != split:
+                yield from packed(split, words, known)
+                words, known = Counter(), []
             split, texts = splits[0], [t.lower() for t in texts]
             for text, learn in zip(texts, trained):
                 if learn:
@@ -107,17 +134,19 @@ def occurring(docs: DataFrame, depth: int, buckets: int) -> DataFrame:
                 starts = np.flatnonzero(np.r_[True, marked[1:] != marked[:-1]])
                 marked, n = marked[starts], np.diff(np.r_[starts, len(marked)])
                 known.append((marked >> 1, n * (marked & 1)))
-            if sum(len(k) for k, _ in known) > MERGE_ROWS:
-                known = [summed(*(np.concatenate(c) for c in zip(*known)))]
+                known = merged_counts(known)
+        yield from packed(split, words, known)
+
+    def packed(split: int | None, words: Counter, known: list) -> Iterator[pa.RecordBatch]:
         if split is None:
             return
         runs, n = summed(*(np.concatenate(c) for c in zip(*known)))
         shared = runs >> 8 & (1 << 8 * min(TOP, depth)) - 1
-        packed = [(False, runs[rows].tobytes(), n[rows].tobytes(), b) for b, rows in grouped(shared * 0x9E3779B1 % 0x7FFFFFFF % buckets)]
+        rows_of = [(False, runs[rows].tobytes(), n[rows].tobytes(), b) for b, rows in grouped(shared * 0x9E3779B1 % 0x7FFFFFFF % buckets)]
         texts, n = list(words), np.fromiter(words.values(), np.int64, len(words))
-        packed += [(True, b" ".join(texts[i] for i in rows), n[rows].tobytes(), b)
-                   for b, rows in grouped(np.array([xxhash.xxh32_intdigest(w) % buckets for w in texts]))]
-        for of_words, keys, counts, bucket in packed:
+        rows_of += [(True, b" ".join(texts[i] for i in rows), n[rows].tobytes(), b)
+                    for b, rows in grouped(np.array([xxhash.xxh32_intdigest(w) % buckets for w in texts]))]
+        for of_words, keys, counts, bucket in rows_of:
             yield pa.record_batch([pa.array([split]), pa.array([bucket], pa.int64()), pa.array([of_words]), pa.array([keys]),
                                    pa.array([counts])], ["split", "bucket", "words", "keys", "n"])
 
@@ -194,7 +223,7 @@ def merged(found: DataFrame, depth: int) -> DataFrame:
                                     pa.array([total[0]]), pa.array([total[1]]), pa.array([nodes], kind)],
                                    ["bucket", "words", "keys", "n", "tokens", "distinct", "nodes"])
 
-        for columns in column_batches(batches, "bucket", "words", "keys", "n"):
+        for columns in column_batches(few_rows(batches), "bucket", "words", "keys", "n"):
             for bucket, of_words, keys, n in zip(*columns):
                 if (bucket, of_words) != at:
                     if at:
@@ -205,8 +234,7 @@ def merged(found: DataFrame, depth: int) -> DataFrame:
                     counts.update(dict(zip(keys.split(b" "), n.tolist())))
                 else:
                     known.append((np.frombuffer(keys, np.int64), n))
-                    if sum(len(k) for k, _ in known) > MERGE_ROWS:
-                        known = [summed(*(np.concatenate(c) for c in zip(*known)))]
+                    known = merged_counts(known)
         if at:
             yield row()
 
@@ -219,7 +247,7 @@ def answered(found: DataFrame, model: DataFrame, mixed: DataFrame, depth: int) -
     """For every packed row of ``found`` its keys with their ``values``: code lengths of runs, counts of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys_of, values_of, counts = None, None, {}
-        for columns in column_batches(batches, "split", "words", "keys", "n", "mixed"):
+        for columns in column_batches(few_rows(batches), "split", "words", "keys", "n", "mixed"):
             for split, of_words, keys, n, mix in zip(*columns):
                 if split is None and of_words:
                     counts = dict(zip(keys.split(b" "), np.frombuffer(n, np.int64).tolist()))
@@ -333,39 +361,33 @@ def looked_up(docs: DataFrame, answers: DataFrame, depth: int) -> DataFrame:
     ``answers`` has the packed ``keys`` and ``values`` of all that occurs in a split.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, bits_of, words, waiting = None, None, {}, []
-        for batch in batches:
-            splits = batch.column("split").to_numpy()
-            for start in np.flatnonzero(np.r_[True, splits[1:] != splits[:-1]]) if len(splits) else ():
-                part = batch.slice(start, int(np.searchsorted(splits, splits[start], side="right")) - start)
-                if splits[start] != split:
-                    split, bits_of, words, waiting = splits[start], None, {}, []
-                answer = part.filter(pc.is_null(part.column("text")))
-                if answer.num_rows:
-                    for of_words, keys, values in zip(*(answer.column(c).to_pylist() for c in ("words", "keys", "values"))):
-                        if of_words:
-                            words.update(zip(keys.split(b" "), np.frombuffer(values).tolist()))
-                        else:
-                            waiting.append((np.frombuffer(keys, np.int64), np.frombuffer(values, np.float32)))
-                asked = part.filter(pc.is_valid(part.column("text")))
-                if asked.num_rows:
-                    if bits_of is None:
-                        bits_of, waiting = Lookup(*(np.concatenate(c) for c in zip(*waiting))), []
-                        logs = {w: float(np.log10(c + 1)) for w, c in words.items()}
-                        unknown = {w for w, c in words.items() if not c}
-                    texts = [t.lower() for t in asked.column("text").to_pylist()]
-                    bits = np.zeros(len(texts))
-                    for of, runs in byte_runs(texts, depth):
-                        bits += np.bincount(of, bits_of(runs), len(texts))
-                    counted = []
-                    for text in texts:  # one at a time: the words of a text take many times its memory
-                        tokens = [*text.split(), b""]
-                        counted.append((len(text), len(tokens), len(tokens) - sum(map(unknown.__contains__, tokens)),
-                                        sum(map(logs.__getitem__, tokens))))
-                    yield pa.record_batch([
-                        asked.column("doc_id"), asked.column("trained"), pa.array(bits),
-                        *(pa.array(c) for c in zip(*counted)),
-                    ], ["doc_id", "trained", "bits", "n_bytes", "n_tokens", "n_known", "log_counts"])
+        split, bits_of, logs, waiting = None, None, {}, []
+        for part in few_rows(batches):
+            if part.column("split")[0].as_py() != split:
+                split, bits_of, logs, waiting = part.column("split")[0].as_py(), None, {}, []
+            answer = part.filter(pc.is_null(part.column("text")))
+            if answer.num_rows:
+                for of_words, keys, values in zip(*(answer.column(c).to_pylist() for c in ("words", "keys", "values"))):
+                    if of_words:
+                        logs.update(zip(keys.split(b" "), np.log10(np.frombuffer(values) + 1).tolist()))
+                    else:
+                        waiting.append((np.frombuffer(keys, np.int64), np.frombuffer(values, np.float32)))
+            asked = part.filter(pc.is_valid(part.column("text")))
+            if asked.num_rows:
+                if bits_of is None:
+                    bits_of, waiting = Lookup(*(np.concatenate(c) for c in zip(*waiting))), []
+                texts = [t.lower() for t in asked.column("text").to_pylist()]
+                bits = np.zeros(len(texts))
+                for of, runs in byte_runs(texts, depth):
+                    bits += np.bincount(of, bits_of(runs), len(texts))
+                counted = []
+                for text in texts:  # one at a time: the words of a text take many times its memory
+                    found = [logs[w] for w in (*text.split(), b"")]
+                    counted.append((len(text), len(found), len(found) - found.count(0), sum(found)))
+                yield pa.record_batch([
+                    asked.column("doc_id"), asked.column("trained"), pa.array(bits),
+                    *(pa.array(c) for c in zip(*counted)),
+                ], ["doc_id", "trained", "bits", "n_bytes", "n_tokens", "n_known", "log_counts"])
 
     both = answers.unionByName(docs, allowMissingColumns=True)
     return (both.repartition("split").sortWithinPartitions("split", F.col("text").isNotNull())
@@ -389,9 +411,12 @@ def text_scores(docs: DataFrame, trained: Column, depth: int = DEPTH) -> DataFra
         raise ValueError("the depth must lie between 1 and 6 bytes")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(trained, F.lit(False)).alias("trained"),
                        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"),
-                       F.shiftright(row_address(docs), 33).alias("split"))
-    splits = rows.agg(F.coalesce(F.max("split"), F.lit(0))).first()[0] + 1
-    found = stored(occurring(rows, depth, BUCKETS * ceil(sqrt(splits))), "byte-runs")
+                       row_address(docs).alias("split"))
+    n_rows, n_bytes = rows.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    together = max(1, SPLIT_BYTES * n_rows // (n_bytes + 1))
+    place = F.col("split").bitwiseAND(F.lit((1 << 33) - 1))
+    rows = rows.withColumn("split", F.col("split") - place % together)
+    found = stored(occurring(rows, depth, BUCKETS * ceil(sqrt(1 + n_bytes / SPLIT_BYTES))), "byte-runs")
     model = stored(merged(found, depth), "run-counts")
     nodes = stored(model.select("bucket", F.inline("nodes")), "contexts")
     answers = answered(found, model, mixed_chances(nodes, min(TOP, depth)), depth)

@@ -94,3 +94,31 @@ def test_lookup_finds_every_key():
     keys = np.unique(np.r_[r.integers(0, 1 << 56, 50_000), np.arange(3000) << 40])
     asked = r.permutation(np.r_[keys, keys])
     assert np.array_equal(ct.Lookup(keys, keys / 2)(asked), asked / 2)
+
+
+def test_memory_follows_distinct_runs_not_rows():
+    r = np.random.default_rng(5)
+    known, total, most = [], 0, 0
+    for _ in range(80):
+        keys = np.unique(r.integers(0, 200_000, 100_000))
+        known = ct.merged_counts([*known, (keys, np.ones(len(keys), np.int64))])
+        total, most = total + len(keys), max(most, sum(len(k) for k, _ in known))
+    assert most < 1_500_000 < total == sum(n.sum() for _, n in known)
+
+
+def test_stretches_of_one_file_give_the_same_scores(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "docs")
+    spark.createDataFrame([(i, prose(i, 40)) for i in range(600)], "doc_id long, text string").coalesce(1).write.parquet(path)
+    sizes = []
+    occurring = ct.occurring
+    monkeypatch.setattr(ct, "occurring", lambda rows, *a: sizes.append(rows.select("split").distinct().count()) or occurring(rows, *a))
+
+    def scores():
+        rows = ct.text_scores(spark.read.parquet(path), ct.F.col("doc_id") % 3 > 0, 2).collect()
+        return {row.doc_id: (row.bits, row.n_known, row.train_tokens, row.base_score) for row in rows}
+
+    whole = scores()
+    monkeypatch.setattr(ct, "SPLIT_BYTES", 20_000)
+    cut = scores()
+    assert sizes[1] > 4 * sizes[0] and len(cut) == 600
+    assert all(got == pytest.approx(whole[i], rel=1e-6) for i, got in cut.items())
