atm_offline_sessions: parse each ATM message once and drop other statuses early

Symptom: Reading the status messages took most of the JVM time of the outage sessions.
Evidence: The optimizer copied the JSON parse into the filter on the parsed fields, and every field was converted before the status was looked at.
Fix: The parse now gives a row per message, so filters read its fields; field types and the wanted statuses are tested before other fields are converted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 946 -> 494 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.17 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1452 -> 892 s, shuffle 0.25 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.03 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 136 -> 102 MB; with hot keys, at 1 GB of input CPU 1101 -> 497 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.17 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -121,8 +121,8 @@ def audit_rows(records: DataFrame) -> DataFrame:
 def valid_records(records: DataFrame, strict: bool = False) -> DataFrame:
     """Valid records with position, broker time, decoded key and text."""
     cols = decoded_columns(strict)
-    return records.select("topic", "partition", "offset", "timestamp", cols["key"].alias("key"),
-                          cols["text"].alias("text"), cols["valid"].alias("valid")).where("valid").drop("valid")
+    return records.where(cols["valid"]).select("topic", "partition", "offset", "timestamp", cols["key"].alias("key"),
+                                               F.col("value").cast("string").alias("text"))
 
 
 #: Fields of a status message, each read as a ``VARIANT`` so its JSON type can be checked.
@@ -140,37 +140,41 @@ def _text(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
 
 
-def messages(records: DataFrame) -> DataFrame:
+def messages(records: DataFrame, statuses: Iterable[str] | None = None) -> DataFrame:
     """Status messages among raw records (see ``parse_messages``)."""
-    return parse_messages(valid_records(records))
+    return parse_messages(valid_records(records), statuses)
 
 
-def parse_messages(decoded_rows: DataFrame) -> DataFrame:
+def parse_messages(decoded_rows: DataFrame, statuses: Iterable[str] | None = None) -> DataFrame:
     """Status messages: valid records whose text is a JSON object with text atm_id, status, event_time.
 
     A field counts only when its JSON type is right.  ``event_time`` is ISO-8601
     text with date and time, UTC unless it names a zone, and ``cash_level`` a
-    number or null.  Other records are not messages and drop out.
+    number or null.  Other records are not messages and drop out.  With
+    ``statuses`` so do messages of any other status, before more of them is read.
     """
     enable_last_duplicate_key(decoded_rows.sparkSession)
     # Read inside brackets, as a text with more than one value is no message (see ``parse_payload``).
     schema = f"array<struct<{', '.join(f'{n}: variant' for n in MESSAGE_FIELDS)}>>"
     read = F.from_json(F.concat(F.lit("["), F.col("text"), F.lit("]")), schema, STRICT_JSON)
     single = F.get(F.filter(F.array(read), lambda a: F.size(a) == 1), F.lit(0))
-    parsed = decoded_rows.where(stands_as_field(F.col("text"))).withColumn("__m", F.get(single, F.lit(0)))
+    parsed = decoded_rows.where(stands_as_field(F.col("text"))).select(*FIRST_RECORD, F.inline(single))
+    is_text = {name: F.schema_of_variant(name) == "STRING" for name in ("status", "atm_id", "event_time")}
+    if statuses is not None:
+        is_text["status"] &= F.variant_get("status", "$", "string").isin(*statuses)
+    parsed = parsed.where(is_text["status"] & is_text["atm_id"] & is_text["event_time"])
     fields = parsed.select(
         "topic", "partition", "offset", "timestamp",
-        _text(F.col("__m.msg_id")).alias("msg_id"),
-        _text(F.col("__m.atm_id")).alias("atm_id"),
-        _text(F.col("__m.status")).alias("status"),
-        _text(F.col("__m.event_time")).alias("event_time_text"),
-        F.when(F.schema_of_variant("__m.cash_level").rlike(NUMERIC_TYPES),
-               F.try_variant_get(F.col("__m.cash_level"), "$", "double")).alias("cash_level"),
-        _text(F.col("__m.site")).alias("site"),
+        _text(F.col("msg_id")).alias("msg_id"),
+        F.variant_get("atm_id", "$", "string").alias("atm_id"),
+        F.variant_get("status", "$", "string").alias("status"),
+        F.variant_get("event_time", "$", "string").alias("event_time_text"),
+        F.when(F.schema_of_variant("cash_level").rlike(NUMERIC_TYPES),
+               F.try_variant_get(F.col("cash_level"), "$", "double")).alias("cash_level"),
+        _text(F.col("site")).alias("site"),
     ).withColumn("event_time", F.when(F.col("event_time_text").rlike(ISO_TIME),
                                       F.col("event_time_text").try_cast("timestamp")))
-    return fields.where(F.col("atm_id").isNotNull() & F.col("status").isNotNull()
-                        & F.col("event_time").isNotNull()).drop("event_time_text")
+    return fields.where(F.col("event_time").isNotNull()).drop("event_time_text")
 
 
 FIRST_RECORD = ("timestamp", "topic", "partition", "offset")
@@ -534,7 +538,7 @@ def run_latest_state(records: DataFrame, root: str, continuous: bool = False) ->
 
 def run_outage_sessions(records: DataFrame, root: str, continuous: bool = False) -> StreamingQuery:
     """Keep every ATM's outage sessions in ``outage_session_table(root)``."""
-    return run_keyed(outage_messages(messages(records)), short_sessions, outage_session_table(root),
+    return run_keyed(outage_messages(messages(records, OFFLINE_STATUSES)), short_sessions, outage_session_table(root),
                      os.path.join(root, "_checkpoint"), continuous)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.streaming import atm
 
+from .test_plans import plan_of
+
 UTC = dt.timezone.utc
 
 
@@ -267,6 +269,24 @@ def test_only_whole_objects_with_full_times_and_numbers_are_messages(spark):
     assert {r.topic: r.cash_level for r in atm.parse_messages(df).collect()} == cases
 
 
+def test_a_message_is_read_once_and_only_wanted_statuses_are_kept(spark):
+    # Made-up messages: odd texts, repeated rows, a repeated key and missing, null or mistyped fields.
+    def body(**fields):
+        return json.dumps({"msg_id": "m", "atm_id": "A", "status": "OFFLINE", "event_time": "2024-03-05T10:00:00Z"} | fields)
+
+    good = [body(), body(), body(msg_id=None), body(msg_id=7), body(status="ONLINE"), body()[:-1] + ', "status": "ONLINE"}']
+    odd = [None, "", " ", "null", "[]", "{}", "[null]", body(atm_id=None), body(atm_id=5), body(status=["OFFLINE"]), body(event_time=None)]
+    values = [(None, t if t is None else t.encode(), "t", 0, i, dt.datetime(2024, 3, 5)) for i, t in enumerate([*good, *odd])]
+    records = spark.createDataFrame(values, atm.RECORD_SCHEMA)
+    got = {r.offset: (r.msg_id, r.status) for r in atm.messages(records).collect()}
+    assert got == {0: ("m", "OFFLINE"), 1: ("m", "OFFLINE"), 2: (None, "OFFLINE"), 3: (None, "OFFLINE"), 4: ("m", "ONLINE"),
+                   5: ("m", "ONLINE")}
+    offline = atm.messages(records, atm.OFFLINE_STATUSES)
+    assert sorted(r.offset for r in offline.collect()) == [0, 1, 2, 3]
+    for df in (atm.messages(records), offline):
+        assert plan_of(df, "simple").count("from_json") == 1
+
+
 def test_a_view_without_new_data_keeps_its_last_version(spark, sf_dir, work_dir):
     for _ in range(2):
         atm.await_queries(atm.start_view("latest-state", atm.file_stream(spark, sf_dir), work_dir))

@@ -12,10 +12,10 @@ from ledgerline.operators.columns import label_catalogue, sanitize_names, select
 from ledgerline.plans import comments, credit_features, credit_scoring, portfolio
 
 
-def plan_of(df) -> str:
+def plan_of(df, mode: str = "formatted") -> str:
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
-        df.explain("formatted")
+        df.explain(mode)
     return buffer.getvalue()
 
 
