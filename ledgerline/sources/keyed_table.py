atm_offline_sessions: write one file per bucket of the session table

Symptom: Writing and reading back a small table of outage sessions cost more task time than parsing the messages.
Evidence: A stream that keeps state runs without adaptive execution, so the hint that gathers rows before a partitioned write did nothing and every task wrote a file for nearly every bucket, about 700 files for 64 buckets.
Fix: A keyed table now shuffles its merged rows by bucket before writing them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 946 -> 494 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.17 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1452 -> 892 s, shuffle 0.25 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.03 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 136 -> 102 MB; with hot keys, at 1 GB of input CPU 1101 -> 497 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.17 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -61,9 +61,9 @@ class KeyedTable:
             earlier = self._newest(self._stored(spark).where(F.col("bucket").isin(touched) & (F.col("version") < batch_id)))
             following = [(earlier.get(b, -1) + 1) % SLOTS for b in range(self.buckets)]
             merged = self.merge(self._in_slots(spark, earlier).unionByName(changes))
-            sinks.replace_partitions(
-                merged.select(*self.schema.names, F.lit(batch_id).cast("long").alias("version"), bucket.alias("bucket"),
-                              F.get(F.array(*map(F.lit, following)), bucket).alias("slot")),
-                self.path, ["bucket", "slot"])
+            rows = merged.select(*self.schema.names, F.lit(batch_id).cast("long").alias("version"), bucket.alias("bucket"),
+                                 F.get(F.array(*map(F.lit, following)), bucket).alias("slot"))
+            # Streams that keep state run without adaptive execution, where every task would write a file for every bucket.
+            sinks.replace_partitions(rows.repartition("bucket"), self.path, ["bucket", "slot"])
         finally:
             changes.unpersist()

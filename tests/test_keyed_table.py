@@ -55,3 +55,20 @@ def test_batches_in_any_order_give_the_sessions_of_all_messages(spark, work_dir)
         table.update(atm.short_sessions(outages(spark, [])), batch)
     want = sorted((a, *s) for a in "abcde" for s in sessions_of(t for b, t in rows if b == a))
     assert stored(table, spark) == want
+
+
+def test_a_bucket_is_one_file_without_adaptive_execution_too(spark, work_dir):
+    rows = [(f"atm-{n}", START + dt.timedelta(hours=h)) for n in range(40) for h in range(3)] + [(None, START)] * 2
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        table = KeyedTable(f"{work_dir}/few", atm.SESSIONS_SCHEMA, "atm_id", atm.joined_sessions, buckets=3)
+        table.update(atm.short_sessions(outages(spark, rows)), 0)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(glob.glob(f"{work_dir}/few/bucket=*/slot=*/*.parquet")) == 3
+    got = table.rows(spark).collect()
+    assert sorted(map(tuple, (r for r in got if r.atm_id))) == sorted((a, t, t, 1) for a, t in rows if a)
+    assert [tuple(r) for r in got if not r.atm_id] == [(None, START, START, 2)]
