atm_reject_replay: keep each ingested record once while its outputs are written

Symptom: Keeping a micro-batch for its outputs was the second dearest stage of ingestion and replay, and took much memory.
Evidence: Every kept record held its value and its key twice, as bytes and as decoded text, next to the length of the value.
Fix: The kept batch holds the record and its validity; text, key and length are read from the bytes where an output needs them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 448 -> 364 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 3.83 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1303 -> 1179 s, shuffle 3.55 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 38.95 -> 22.96 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 336 -> 391 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 3.83 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -398,19 +398,20 @@ def ingest(records: DataFrame, root: str, handler: Callable[[DataFrame, int], No
     cols = decoded_columns()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.select("*", *[c.alias(f"__{n}") for n, c in cols.items()]).persist()
+        # Texts and keys are read from their bytes again where needed, so that the kept batch holds them once.
+        tagged = batch.withColumn("__valid", cols["valid"]).persist()
         try:
             if strict and tagged.where(~F.col("__valid")).limit(1).count() > 0:
                 raise ValueError(f"invalid ATM record in micro-batch {batch_id}")
             stamp = F.lit(batch_id).cast("long").alias("batch_id")
             sinks.replace_partitions(tagged.select(
-                "topic", "partition", "offset", "timestamp", F.col("__value_bytes").alias("value_bytes"),
+                "topic", "partition", "offset", "timestamp", cols["value_bytes"].alias("value_bytes"),
                 F.col("__valid").alias("valid"), stamp), audit_path, ["batch_id"])
             sinks.replace_partitions(tagged.where(~F.col("__valid")).select(
                 "key", "value", "topic", "partition", "offset", "timestamp", stamp), reject_path, ["batch_id"])
             valid = tagged.where("__valid").select(
-                "topic", "partition", "offset", "timestamp", F.col("__key").alias("key"),
-                F.col("__text").alias("text"))
+                "topic", "partition", "offset", "timestamp", cols["key"].alias("key"),
+                F.col("value").cast("string").alias("text"))
             sinks.replace_partitions(valid.withColumn("batch_id", stamp), valid_path, ["batch_id"])
             if handler is not None:
                 handler(valid, batch_id)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -269,6 +270,26 @@ def test_only_whole_objects_with_full_times_and_numbers_are_messages(spark):
     assert {r.topic: r.cash_level for r in atm.parse_messages(df).collect()} == cases
 
 
+def test_ingestion_keeps_a_batch_once_whatever_its_rows(spark, work_dir):
+    # Made-up records: odd keys and values, two of them not UTF-8, and one record that comes twice.
+    ts = dt.datetime(2024, 3, 5)
+    values = [(b"k", b"ab"), (b"k", b"ab"), (None, "\u00e9".encode()), (b"\xff", b""), (b"k", b"\xff"), (None, None)]
+    rows = [(k, v, "t", 0, max(i, 1), ts) for i, (k, v) in enumerate(values)]
+    spark.createDataFrame(rows, atm.RECORD_SCHEMA).write.parquet(f"{work_dir}/in/atm_messages.parquet")
+    got = []
+
+    def handler(valid, _):
+        kept = re.search(r"InMemoryRelation \[([^]]*)]", plan_of(valid, "simple"))[1]
+        got.append((len(kept.split(",")), sorted((r.offset, r.key, r.text) for r in valid.collect())))
+
+    atm.await_queries(atm.ingest(atm.file_stream(spark, f"{work_dir}/in"), f"{work_dir}/out", handler))
+    assert got == [(len(atm.RECORD_SCHEMA) + 1, [(1, "k", "ab"), (1, "k", "ab"), (2, None, "\u00e9"), (3, None, "")])]
+    audit = spark.read.schema(atm.AUDIT_SCHEMA).parquet(f"{work_dir}/out/audit").collect()
+    assert sorted((r.offset, r.valid, r.value_bytes or 0) for r in audit) == [
+        (1, True, 2), (1, True, 2), (2, True, 2), (3, True, 0), (4, False, 1), (5, False, 0)]
+    assert sorted(r.offset for r in spark.read.parquet(f"{work_dir}/out/rejects").collect()) == [4, 5]
+
+
 def test_a_message_is_read_once_and_only_wanted_statuses_are_kept(spark):
     # Made-up messages: odd texts, repeated rows, a repeated key and missing, null or mistyped fields.
     def body(**fields):
